@@ -17,9 +17,18 @@ from herdbook.schema import SCHEMAS
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table with its declared schema; columns are selected by name."""
+    """Read one table with its declared schema; columns are selected by name.
+
+    ``fmt`` "parquet" reads ``<root>/<name>.parquet``; "parquet_dir", "json",
+    "csv" or "orc" read the folder ``<root>/<name>``.
+    """
     schema = SCHEMAS[name]
-    path = f"{root.rstrip('/')}/{name}.{fmt}" if fmt == "parquet" else f"{root.rstrip('/')}/{name}"
+    if fmt == "parquet":
+        path = f"{root.rstrip('/')}/{name}.parquet"
+    else:
+        # A folder per table, as written by the snapshot and change jobs.
+        path = f"{root.rstrip('/')}/{name}"
+        fmt = "parquet" if fmt == "parquet_dir" else fmt
     reader = spark.read.schema(schema).format(fmt)
     if fmt in ("csv",):
         reader = reader.option("header", "true")
