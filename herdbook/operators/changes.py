@@ -187,19 +187,9 @@ def upsert_counterparties(t: Ranch) -> Changes:
 
 def register_staff(t: Ranch) -> Changes:
     """New staff with a derived username; a username taken before is refused."""
-    posts = V.posts_of(t, "staff_new")
-    name, surname = V.field("name"), V.field("surname")
-    username = F.lower(F.concat(F.substring(name, 1, 1), surname))
-    stored = t.staff.select("username").distinct().withColumn("_stored", F.lit(True))
-    posts = (posts.withColumn("username", username)
-             .withColumn("_eligible", ~is_blank(name) & ~is_blank(surname))
-             .join(stored, "username", "left"))
-    posts = V._claimed_earlier(posts, "username", "_eligible")
-    reason = (F.when(~F.col("_eligible"), F.lit("blank"))
-              .when(F.col("_stored").isNotNull() | F.col("_claimed"), F.lit("taken")))
-    judged = posts.withColumn("reject_reason", reason)
+    judged = V.staff_posts(t)
     accepted = judged.filter(F.col("reject_reason").isNull()).select(
-        "seq", name.alias("name"), surname.alias("surname"), "username")
+        "seq", V.field("name").alias("name"), V.field("surname").alias("surname"), "username")
     result = (_with_new_keys(accepted, ["seq"], "staff_id", t.staff, "staff_id")
               .select("seq", "staff_id", "name", "surname", "username", F.lit(False).alias("is_admin"),
                       F.lit(True).alias("is_active")))

@@ -514,3 +514,53 @@ SELECT seq, form, {_case([
                 "OR COALESCE(fields.kind = 'lot' AND len(animal_ids) >= 2, FALSE))")])}
 FROM p
 """
+
+
+# ----------------------------------------------------------- every form
+
+def target_posts(t: Ranch) -> DataFrame:
+    """Verdicts of the forms that only name a target: deaths, deletions, toggles and voids."""
+    posts = posts_of(t, "animal_dead", "animal_delete", "staff_toggle", "purchase_void", "sale_void")
+    animals = t.animals.select(F.col("animal_id").alias("_id"), F.lit("animal").alias("_kind"))
+    staff = t.staff.select(F.col("staff_id").alias("_id"), F.lit("staff").alias("_kind"))
+    trades = t.trades.select(F.col("trade_id").alias("_id"), F.concat(F.lit("trade_"), F.col("side")).alias("_kind"))
+    kind = (F.when(F.col("form").isin("animal_dead", "animal_delete"), F.lit("animal"))
+            .when(F.col("form") == "staff_toggle", F.lit("staff"))
+            .when(F.col("form") == "purchase_void", F.lit("trade_purchase"))
+            .otherwise(F.lit("trade_sale")))
+    known = animals.unionByName(staff).unionByName(trades).withColumn("_found", F.lit(True))
+    judged = (posts.withColumn("_kind", kind)
+              .join(known, (F.col("target_id") == F.col("_id")) & (posts["form"].isNotNull())
+                    & (F.col("_kind") == known["_kind"]), "left"))
+    return judged.select(posts["seq"], posts["form"],
+                         F.when(F.col("_found").isNull(), F.lit("target")).alias("reject_reason"))
+
+
+def feeding_void_posts(t: Ranch) -> DataFrame:
+    posts = posts_of(t, "feeding_void")
+    counts = iso_day(field("fed_on")).isNotNull() & ~is_empty(field("name"))
+    return posts.select("seq", "form", F.when(~counts, F.lit("invalid")).alias("reject_reason"))
+
+
+def staff_posts(t: Ranch) -> DataFrame:
+    posts = posts_of(t, "staff_new")
+    name, surname = field("name"), field("surname")
+    stored = t.staff.select("username").distinct().withColumn("_stored", F.lit(True))
+    posts = (posts.withColumn("username", F.lower(F.concat(F.substring(name, 1, 1), surname)))
+             .withColumn("_eligible", ~is_blank(name) & ~is_blank(surname))
+             .join(stored, "username", "left"))
+    posts = _claimed_earlier(posts, "username", "_eligible")
+    reason = (F.when(~F.col("_eligible"), F.lit("blank"))
+              .when(F.col("_stored").isNotNull() | F.col("_claimed"), F.lit("taken")))
+    return posts.select(*POST_COLUMNS, "username", reason.alias("reject_reason"))
+
+
+def all_verdicts(t: Ranch) -> DataFrame:
+    """One verdict per distinct seq over every form, judged against the stored tables."""
+    parts = [animal_posts(t), counterparty_posts(t), feed_lot_posts(t), feeding_posts(t), medicine_posts(t),
+             treatment_posts(t), weighing_posts(t), trade_posts(t), staff_posts(t)]
+    verdicts = [_verdicts(p) for p in parts] + [target_posts(t), feeding_void_posts(t)]
+    out = verdicts[0]
+    for v in verdicts[1:]:
+        out = out.unionByName(v)
+    return out
