@@ -524,16 +524,14 @@ def target_posts(t: Ranch) -> DataFrame:
     animals = t.animals.select(F.col("animal_id").alias("_id"), F.lit("animal").alias("_kind"))
     staff = t.staff.select(F.col("staff_id").alias("_id"), F.lit("staff").alias("_kind"))
     trades = t.trades.select(F.col("trade_id").alias("_id"), F.concat(F.lit("trade_"), F.col("side")).alias("_kind"))
-    kind = (F.when(F.col("form").isin("animal_dead", "animal_delete"), F.lit("animal"))
-            .when(F.col("form") == "staff_toggle", F.lit("staff"))
-            .when(F.col("form") == "purchase_void", F.lit("trade_purchase"))
-            .otherwise(F.lit("trade_sale")))
-    known = animals.unionByName(staff).unionByName(trades).withColumn("_found", F.lit(True))
-    judged = (posts.withColumn("_kind", kind)
-              .join(known, (F.col("target_id") == F.col("_id")) & (posts["form"].isNotNull())
-                    & (F.col("_kind") == known["_kind"]), "left"))
-    return judged.select(posts["seq"], posts["form"],
-                         F.when(F.col("_found").isNull(), F.lit("target")).alias("reject_reason"))
+    wanted = (F.when(F.col("form").isin("animal_dead", "animal_delete"), F.lit("animal"))
+              .when(F.col("form") == "staff_toggle", F.lit("staff"))
+              .when(F.col("form") == "purchase_void", F.lit("trade_purchase"))
+              .otherwise(F.lit("trade_sale")))
+    known = (animals.unionByName(staff).unionByName(trades)
+             .select(F.col("_id").alias("target_id"), F.col("_kind").alias("_want"), F.lit(True).alias("_found")))
+    judged = posts.withColumn("_want", wanted).join(known, ["target_id", "_want"], "left")
+    return judged.select("seq", "form", F.when(F.col("_found").isNull(), F.lit("target")).alias("reject_reason"))
 
 
 def feeding_void_posts(t: Ranch) -> DataFrame:
