@@ -24,6 +24,7 @@ from herdbook.functions.ordering import number_rows
 from herdbook.functions.text import is_blank, is_empty, iso_day
 from herdbook.operators import validation as V
 from herdbook.operators.feed import current_feed_lots
+from herdbook.runtime import checkpointed
 from herdbook.schema import AVAILABLE, BOUGHT, DEAD, SCHEMAS, SOLD
 from herdbook.sources.tables import Ranch, conform
 
@@ -80,7 +81,7 @@ def _d(c: str) -> Column:
 
 def register_animals(t: Ranch) -> Changes:
     """Animals of valid registration forms, each with a first weighing on its birth date."""
-    posts = V.animal_posts(t).filter(F.col("form") == "animal_new")
+    posts = checkpointed(V.animal_posts(t).filter(F.col("form") == "animal_new"))
     valid = posts.filter(F.col("reject_reason").isNull())
     keyed = _with_new_keys(valid, ["seq"], "animal_id", t.animals, "animal_id")
     keyed = _with_new_keys(keyed, ["seq"], "weighing_id", t.weighings, "weighing_id")
@@ -99,7 +100,7 @@ def register_animals(t: Ranch) -> Changes:
 
 def update_animals(t: Ranch) -> Changes:
     """Apply valid edits: last post wins; photo and note only when typed."""
-    posts = V.animal_posts(t).filter(F.col("form") == "animal_edit")
+    posts = checkpointed(V.animal_posts(t).filter(F.col("form") == "animal_edit"))
     valid = posts.filter(F.col("reject_reason").isNull()).withColumnRenamed("target_id", "animal_id")
     per = (valid.groupBy("animal_id")
            .agg(_last("name", "born_on", "tag", "color", "size_m", "weight_kg", "breed_id", "origin_id").alias("l"),
@@ -175,7 +176,7 @@ def _upsert(posts: DataFrame, table: DataFrame, key: str, cols: list[str], new_f
 
 
 def upsert_counterparties(t: Ranch) -> Changes:
-    posts = V.counterparty_posts(t)
+    posts = checkpointed(V.counterparty_posts(t))
     cols = ["name", "surname", "phone", "tax_id", "registry_code", "type_id"]
     rows = _upsert(posts, t.counterparties, "counterparty_id", cols, "counterparty_new")
     result = rows.select("seq", "counterparty_id", "is_new", *cols)
@@ -187,7 +188,7 @@ def upsert_counterparties(t: Ranch) -> Changes:
 
 def register_staff(t: Ranch) -> Changes:
     """New staff with a derived username; a username taken before is refused."""
-    judged = V.staff_posts(t)
+    judged = checkpointed(V.staff_posts(t))
     accepted = judged.filter(F.col("reject_reason").isNull()).select(
         "seq", V.field("name").alias("name"), V.field("surname").alias("surname"), "username")
     result = (_with_new_keys(accepted, ["seq"], "staff_id", t.staff, "staff_id")
@@ -215,7 +216,7 @@ def toggle_staff(t: Ranch) -> Changes:
 # -------------------------------------------------------------------- feed
 
 def upsert_feed_lots(t: Ranch) -> Changes:
-    posts = V.feed_lot_posts(t)
+    posts = checkpointed(V.feed_lot_posts(t))
     cols = ["name", "quantity_kg", "unit_price", "bought_on"]
     rows = _upsert(posts, t.feed_lots, "lot_id", cols, "feed_lot_new")
     result = rows.select("seq", "lot_id", "is_new", *cols)
@@ -229,7 +230,7 @@ def allocate_feed(t: Ranch) -> Changes:
     The priced events are few and checked in size before they are broadcast;
     the herd stays partitioned, so the fan-out happens where the herd lies.
     """
-    posts = V.feeding_posts(t)
+    posts = checkpointed(V.feeding_posts(t))
     herd = t.animals.filter(F.col("status_id") == AVAILABLE).select("animal_id")
     n = herd.agg(F.count(F.lit(1)).alias("n"))
     prices = broadcast_if_small(current_feed_lots(t).select("lot_id", F.col("unit_price").alias("price")))
@@ -271,7 +272,7 @@ def receive_medicines(t: Ranch) -> Changes:
     keeps the stored price.  Receipts of a new pair in one batch are merged: the
     first by seq creates the medicine and pack, the later ones restock it.
     """
-    posts = V.medicine_posts(t).filter(F.col("form") == "medicine_new")
+    posts = checkpointed(V.medicine_posts(t).filter(F.col("form") == "medicine_new"))
     valid = posts.filter(F.col("reject_reason").isNull())
     known = (t.medicine_packs.join(t.medicines, "medicine_id")
              .groupBy("name", F.col("content").cast("double").alias("content"))
@@ -305,7 +306,7 @@ def receive_medicines(t: Ranch) -> Changes:
 
 def update_medicines(t: Ranch) -> Changes:
     """Overwrite packs from their last valid edit and rename the parent medicine."""
-    posts = V.medicine_posts(t).filter(F.col("form") == "medicine_edit")
+    posts = checkpointed(V.medicine_posts(t).filter(F.col("form") == "medicine_edit"))
     valid = (posts.filter(F.col("reject_reason").isNull())
              .join(t.medicine_packs.select(F.col("pack_id").alias("target_id"), "medicine_id"), "target_id"))
     per_pack = (valid.groupBy(F.col("target_id").alias("pack_id"), "medicine_id")
@@ -324,7 +325,7 @@ def update_medicines(t: Ranch) -> Changes:
 # ---------------------------------------------------------------- treatments
 
 def upsert_treatments(t: Ranch) -> Changes:
-    posts = V.treatment_posts(t)
+    posts = checkpointed(V.treatment_posts(t))
     cols = ["animal_id", "dose", "treated_on", "diagnosis", "medicine_id", "disease_id"]
     rows = _upsert(posts, t.treatments, "treatment_id", cols, "treatment_new")
     result = rows.select("seq", "treatment_id", "is_new", *cols)
@@ -336,7 +337,7 @@ def upsert_treatments(t: Ranch) -> Changes:
 
 def record_weighings(t: Ranch) -> Changes:
     """Append weighings; the last entered one sets the animal's size and weight."""
-    posts = V.weighing_posts(t).filter(F.col("form") == "weighing_new")
+    posts = checkpointed(V.weighing_posts(t).filter(F.col("form") == "weighing_new"))
     exists = t.animals.select("animal_id", F.lit(True).alias("_exists"))
     judged = (posts.join(exists, "animal_id", "left")
               .withColumn("reject_reason", F.coalesce(
@@ -360,7 +361,7 @@ def record_weighings(t: Ranch) -> Changes:
 
 def update_weighings(t: Ranch) -> Changes:
     """Overwrite date, animal, weight, note and staff of edited weighings; size stays."""
-    posts = V.weighing_posts(t).filter(F.col("form") == "weighing_edit")
+    posts = checkpointed(V.weighing_posts(t).filter(F.col("form") == "weighing_edit"))
     valid = posts.filter(F.col("reject_reason").isNull())
     per = (valid.groupBy(F.col("target_id").alias("weighing_id"))
            .agg(_last("weighed_on", "animal_id", "weight_kg", "note", "staff_id").alias("l")))
@@ -375,7 +376,7 @@ def update_weighings(t: Ranch) -> Changes:
 # -------------------------------------------------------------------- trades
 
 def _record_trades(t: Ranch, form: str, side: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    posts = V.trade_posts(t, (form,))
+    posts = checkpointed(V.trade_posts(t, (form,)))
     valid = posts.filter(F.col("reject_reason").isNull())
     headers = _with_new_keys(valid, ["seq"], "trade_id", t.trades, "trade_id").select(
         "seq", "trade_id", F.lit(side).alias("side"), "traded_on", F.size("animal_ids").cast("int").alias("head_count"),
