@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from herdbook.functions.text import is_blank
+from herdbook.runtime import path_exists
 from herdbook.sources.tables import Ranch
 
 ATTACHMENTS_CONF = "spark.herdbook.attachmentsDir"
@@ -60,7 +61,5 @@ def attachment_catalog(t: Ranch, files: DataFrame | None) -> DataFrame:
 def attachment_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue against the file store named by ``spark.herdbook.attachmentsDir`` (else ``<root>/attachments``)."""
     folder = spark.conf.get(ATTACHMENTS_CONF, None) or f"{root.rstrip('/')}/attachments"
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    present = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    present = path_exists(spark, folder)
     return attachment_catalog(Ranch.open(spark, root), list_files(spark, folder) if present else None)

@@ -25,23 +25,34 @@ from herdbook.operators.health import medical_report
 from herdbook.plans.ingest import snapshot_checks, write_snapshot
 from herdbook.plans.refresh import dashboard_refresh
 from herdbook.plans.reports import animal_dossiers
-from herdbook.runtime import checkpointed, new_run_dir, output_root, report_date
+from herdbook.runtime import checkpointed, new_run_dir, output_root, path_exists, report_date
 from herdbook.schema import SCHEMAS, TABLES
 from herdbook.sources.tables import Ranch
 
+# Stages in order, each with the forms it applies.
 STAGES = [
-    C.register_staff, C.toggle_staff, C.upsert_counterparties, C.upsert_feed_lots, C.receive_medicines,
-    C.update_medicines, C.register_animals, C.update_animals, C.record_weighings, C.update_weighings,
-    C.upsert_treatments, C.allocate_feed, C.void_feedings, C.record_purchases, C.record_sales, C.void_purchases,
-    C.void_sales, C.mark_dead, C.delete_animals,
+    (C.register_staff, ("staff_new",)), (C.toggle_staff, ("staff_toggle",)),
+    (C.upsert_counterparties, ("counterparty_new", "counterparty_edit")),
+    (C.upsert_feed_lots, ("feed_lot_new", "feed_lot_edit")), (C.receive_medicines, ("medicine_new",)),
+    (C.update_medicines, ("medicine_edit",)), (C.register_animals, ("animal_new",)),
+    (C.update_animals, ("animal_edit",)), (C.record_weighings, ("weighing_new",)),
+    (C.update_weighings, ("weighing_edit",)), (C.upsert_treatments, ("treatment_new", "treatment_edit")),
+    (C.allocate_feed, ("feeding_new",)), (C.void_feedings, ("feeding_void",)),
+    (C.record_purchases, ("purchase_new",)), (C.record_sales, ("sale_new",)),
+    (C.void_purchases, ("purchase_void",)), (C.void_sales, ("sale_void",)), (C.mark_dead, ("animal_dead",)),
+    (C.delete_animals, ("animal_delete",)),
 ]
 
 
 def form_posts_apply(t: Ranch) -> tuple[dict[str, DataFrame], DataFrame]:
     """Apply every post of ``t.form_posts``; returns the new tables and one verdict per seq."""
     tables = {name: t.table(name) for name in TABLES}
-    rejects = []
-    for stage in STAGES:
+    # At most one value per form kind: which stages have work.
+    present = {r.form for r in t.form_posts.select("form").distinct().collect()}
+    rejects = [t.spark.createDataFrame([], "seq long, form string, reject_reason string")]
+    for stage, forms in STAGES:
+        if not present.intersection(forms):
+            continue
         changes = stage(Ranch(t.spark, None, frames=tables))
         touched = set(changes.appended) | set(changes.rewritten)
         for name, rows in changes.appended.items():
@@ -50,7 +61,7 @@ def form_posts_apply(t: Ranch) -> tuple[dict[str, DataFrame], DataFrame]:
             tables[name] = table.select(*SCHEMAS[name].fieldNames())
         for name in touched:
             tables[name] = checkpointed(tables[name])
-        rejects.append(checkpointed(changes.rejects))
+        rejects.append(changes.rejects)
     quarantined = reduce(DataFrame.unionByName, rejects).dropDuplicates(["seq"])
     posts = t.form_posts.select("seq", "form").dropDuplicates(["seq"])
     log = posts.join(quarantined.select("seq", "reject_reason"), "seq", "left")
@@ -92,8 +103,8 @@ def nightly_ranch_run(spark: SparkSession, root: str, as_of: str | None = None)
     raw = Ranch.open(spark, root)
     snap = write_snapshot(spark, raw, run_dir)
     snapshot_checks(raw, snap).write.parquet(f"{run_dir}/checks")
-    marks = spark.read.schema("max_seq long, run string").parquet(f"{state}/applied") if _exists(
-        spark, f"{state}/applied") else spark.createDataFrame([], "max_seq long, run string")
+    marks = (spark.read.schema("max_seq long, run string").parquet(f"{state}/applied")
+             if path_exists(spark, f"{state}/applied") else spark.createDataFrame([], "max_seq long, run string"))
     done = marks.agg(F.coalesce(F.max("max_seq"), F.lit(-1)).alias("done"))
     new_posts = snap.form_posts.crossJoin(done).filter(F.col("seq") > F.col("done")).drop("done")
     tables, log = form_posts_apply(snap.with_tables(form_posts=new_posts))
@@ -117,11 +128,5 @@ def nightly_ranch_run(spark: SparkSession, root: str, as_of: str | None = None)
     return reduce(DataFrame.unionByName, parts)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def nightly_ranch_run_job(spark: SparkSession, root: str) -> DataFrame:
     return nightly_ranch_run(spark, root)
