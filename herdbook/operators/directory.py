@@ -51,3 +51,44 @@ SELECT ROW_NUMBER() OVER (ORDER BY name COLLATE "C", staff_id), staff_id, name,
        (SELECT COUNT(*) FROM staff)
 FROM staff WHERE staff_id > 1
 """
+
+
+def lookup_lists(t: Ranch) -> DataFrame:
+    """Code lists for form pick lists as (list, id, label).
+
+    Statuses, origins and counterparty types carry their labels; medicines are
+    listed by name from their table; breed, disease and medicine-form ids are
+    listed as they occur in the records, without labels, as the extracts carry
+    no label tables.
+    """
+    from herdbook.schema import ORIGIN_NAMES, STATUS_NAMES
+
+    spark = t.spark
+    fixed = [("status", k, v) for k, v in STATUS_NAMES.items()] + [("origin", k, v) for k, v in ORIGIN_NAMES.items()]
+    fixed += [("counterparty_type", k, v) for k, v in COUNTERPARTY_TYPE_NAMES.items()]
+    labelled = spark.createDataFrame(fixed, "list string, id long, label string")
+    medicines = t.medicines.select(F.lit("medicine").alias("list"), F.col("medicine_id").alias("id"),
+                                   F.col("name").alias("label"))
+    observed = (t.animals.select(F.lit("breed").alias("list"), F.col("breed_id").alias("id"))
+                .unionByName(t.treatments.select(F.lit("disease").alias("list"), F.col("disease_id").alias("id")))
+                .unionByName(t.medicine_packs.select(F.lit("medicine_form").alias("list"), F.col("form_id").alias("id")))
+                .distinct().withColumn("label", F.lit(None).cast("string")))
+    rows = labelled.unionByName(medicines).unionByName(observed)
+    return number_rows(rows, ["list", "label", "id"]).select("position", "list", "id", "label")
+
+
+def lookup_lists_job(spark: SparkSession, root: str) -> DataFrame:
+    return lookup_lists(Ranch.open(spark, root))
+
+
+LOOKUP_LISTS_SQL = """
+WITH r AS (
+  SELECT * FROM (VALUES ('status', 1, 'available'), ('status', 2, 'sold'), ('status', 3, 'dead'),
+                        ('origin', 1, 'home-bred'), ('origin', 2, 'bought'),
+                        ('counterparty_type', 1, 'person'), ('counterparty_type', 2, 'company')) v(list, id, label)
+  UNION ALL SELECT 'medicine', medicine_id, name FROM medicines
+  UNION ALL SELECT DISTINCT * FROM (SELECT 'breed', breed_id, CAST(NULL AS VARCHAR) FROM animals
+                                    UNION ALL SELECT 'disease', disease_id, NULL FROM treatments
+                                    UNION ALL SELECT 'medicine_form', form_id, NULL FROM medicine_packs))
+SELECT ROW_NUMBER() OVER (ORDER BY list COLLATE "C", label COLLATE "C" NULLS FIRST, id), list, CAST(id AS BIGINT), label FROM r
+"""

@@ -19,10 +19,22 @@ from herdbook.schema import NULLABLE, PRIMARY_KEYS, REFERENCES, SCHEMAS, TABLES
 from herdbook.sources.tables import Ranch, read_table
 
 
+# Fact tables are written clustered by their date, so that the date filters of
+# trailing windows skip whole files and row groups through Parquet statistics.
+CLUSTER_BY = {"weighings": "weighed_on", "feedings": "fed_on", "treatments": "treated_on", "trades": "traded_on",
+              "form_posts": "seq"}
+
+
+def clustered(name: str, df: DataFrame) -> DataFrame:
+    column = CLUSTER_BY.get(name)
+    return df.repartitionByRange(column).sortWithinPartitions(column) if column else df
+
+
 def write_snapshot(spark: SparkSession, source: Ranch, run_dir: str) -> Ranch:
     """Write each table's distinct rows under ``run_dir/snapshot`` and open the snapshot."""
     for name in TABLES:
-        source.table(name).distinct().write.mode("errorifexists").parquet(f"{run_dir}/snapshot/{name}")
+        clustered(name, source.table(name).distinct()).write.mode("errorifexists").parquet(
+            f"{run_dir}/snapshot/{name}")
     return Ranch.open(spark, f"{run_dir}/snapshot", fmt="parquet_dir")
 
 

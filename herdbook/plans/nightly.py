@@ -22,7 +22,7 @@ from herdbook.operators import validation as V
 from herdbook.operators.trade import purchase_ledger, sales_ledger
 from herdbook.operators.feed import feeding_report
 from herdbook.operators.health import medical_report
-from herdbook.plans.ingest import snapshot_checks, write_snapshot
+from herdbook.plans.ingest import clustered, snapshot_checks, write_snapshot
 from herdbook.plans.refresh import dashboard_refresh
 from herdbook.plans.reports import animal_dossiers
 from herdbook.runtime import checkpointed, new_run_dir, output_root, path_exists, report_date
@@ -70,7 +70,7 @@ def form_posts_apply(t: Ranch) -> tuple[dict[str, DataFrame], DataFrame]:
 
 def write_tables(tables: dict[str, DataFrame], path: str) -> None:
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        clustered(name, df).write.mode("errorifexists").parquet(f"{path}/{name}")
 
 
 def form_posts_apply_job(spark: SparkSession, root: str) -> DataFrame:

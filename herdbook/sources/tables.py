@@ -35,6 +35,19 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return reader.load(path).select(*schema.fieldNames())
 
 
+def read_jdbc_table(spark: SparkSession, url: str, name: str, source_table: str, lower: int, upper: int,
+                    partitions: int, properties: dict[str, str] | None = None) -> DataFrame:
+    """Read one table from a database, split into ``partitions`` ranges of its key.
+
+    The key range (``lower`` to ``upper``) spreads the read over that many
+    tasks; the columns are cast to the declared schema.
+    """
+    key = SCHEMAS[name].fields[0].name
+    df = spark.read.jdbc(url, source_table, column=key, lowerBound=lower, upperBound=upper,
+                         numPartitions=partitions, properties=properties or {})
+    return conform(name, df)
+
+
 def conform(name: str, df: DataFrame) -> DataFrame:
     """Cast an in-memory frame to the declared schema of table ``name``."""
     schema = SCHEMAS[name]

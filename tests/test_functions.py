@@ -42,3 +42,13 @@ def test_iso_day_needs_a_real_day(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.d for r in df.select(iso_day("v").alias("d")).collect()]
     assert got == [dt.date(2024, 6, 15), None, None, None, None, None]
+
+
+def test_format_report(spark):
+    from herdbook.functions.display import format_report
+    df = spark.createDataFrame([(1234.5, 350.0, 1.456, dt.date(2024, 6, 15), ""), (None, None, None, None, "ok")],
+                               "amount double, w double, s double, d date, note string")
+    got = format_report(df, {"amount": "money", "w": "kg", "s": "m", "d": "date", "note": "note"}).collect()
+    assert [got[0].amount_shown, got[0].w_shown, got[0].s_shown, got[0].d_shown, got[0].note_shown] == [
+        "C$ 1,234.50", "350.00 kg", "1.46 m", "15 de June 2024", "Sin comentario"]
+    assert [got[1].amount_shown, got[1].d_shown, got[1].note_shown] == [None, None, "ok"]
