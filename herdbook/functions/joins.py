@@ -19,3 +19,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = CATALOGUE_ROWS) -> DataFra
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def with_existing(facts: DataFrame, column: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
+    """Rows of ``facts`` whose ``column`` names an existing ``parent`` row.
+
+    Instead of joining the whole fact table to its parent, the distinct
+    references (a map-side aggregate) are checked against the parent and only
+    the missing ids, normally few, are anti-joined back; adaptive execution
+    broadcasts them when they fit, so the facts are not shuffled for the check.
+    """
+    parent_key = parent_key or column
+    refs = facts.select(column).where(F.col(column).isNotNull()).distinct()
+    missing = refs.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
+    return facts.where(F.col(column).isNotNull()).join(missing, column, "left_anti")

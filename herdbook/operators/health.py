@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.functions.costs import priced
-from herdbook.functions.joins import broadcast_if_small
+from herdbook.functions.joins import broadcast_if_small, with_existing
 from herdbook.functions.ordering import number_rows
 from herdbook.functions.text import dose_amount
 from herdbook.operators.sql_common import TREATMENT_COST_CTE
@@ -16,8 +16,7 @@ from herdbook.sources.tables import Ranch
 def treatment_costs(t: Ranch) -> DataFrame:
     """Price each treatment whose animal and medicine exist and whose medicine has a pack."""
     medicines = broadcast_if_small(t.medicines.select("medicine_id", F.col("name").alias("medicine_name")))
-    known = (t.treatments.join(t.animals.select("animal_id"), "animal_id", "left_semi")
-             .join(medicines, "medicine_id"))
+    known = with_existing(t.treatments, "animal_id", t.animals).join(medicines, "medicine_id")
     return priced(known, t.medicine_packs, keep_unpacked=False).select(
         "treatment_id", "animal_id", "disease_id", "treated_on", "medicine_name", "dose", "diagnosis",
         "dose_amount", "cost")
