@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from herdbook.functions.costs import priced
+from herdbook.functions.text import ascii_integer, iso_day
 from herdbook.operators import validation as V
 from herdbook.runtime import checkpointed
 from herdbook.schema import SCHEMAS
@@ -177,15 +178,31 @@ DELIVERY_SCHEMA = T.StructType([
 PASSED_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("form", T.StringType())])
 
 
+def claim_key():
+    """The key a post claims against lower-seq posts of its form, NULL when it claims none."""
+    f = V.field
+    return (F.when(F.col("form").isin("animal_new", "animal_edit"), F.concat(F.lit("tag:"), f("tag")))
+            .when(F.col("form").isin("counterparty_new", "counterparty_edit"),
+                  F.concat(F.lit("registry:"), f("registry_code")))
+            .when(F.col("form") == "feeding_new",
+                  F.concat_ws("|", F.lit("feeding"), iso_day(f("fed_on")).cast("string"),
+                              ascii_integer(f("lot_id")).cast("string")))
+            .when(F.col("form") == "staff_new",
+                  F.concat(F.lit("user:"), F.lower(F.concat(F.substring(f("name"), 1, 1), f("surname"))))))
+
+
 def form_posts_validation_stream(spark: SparkSession, source: DataFrame, stored: Ranch, checkpoint: str,
                                  home: str) -> DataFrame:
     """Validate posts as they arrive, in seq order against the stored tables.
 
-    Distinct posts are kept in a table partitioned by form; after each batch the
-    forms it touched are judged again over all their posts, so a late post with
-    a lower seq still claims its key first.  Accepted seqs are passed on once,
-    into ``accepted``; deliveries are counted per batch id, so a replayed batch
-    overwrites its own count.
+    Distinct posts are kept in a table partitioned by form.  A verdict depends
+    only on the post and the lower-seq posts of its form that claim the same
+    key (tag, registry code, feeding date and lot, username), so each batch
+    judges its new posts together with the stored posts sharing a key with
+    them: a late post with a lower seq still claims its key first, and the
+    work per batch follows the batch, not all posts seen.  Accepted seqs are
+    passed on once, into ``accepted``; deliveries are counted per batch id, so a
+    replayed batch overwrites its own count.
     """
     posts_path, verdicts_path = f"{home}/posts", f"{home}/verdicts"
     deliveries_path, accepted_path = f"{home}/deliveries", f"{home}/accepted"
@@ -200,16 +217,22 @@ def form_posts_validation_stream(spark: SparkSession, source: DataFrame, stored:
         (batch.groupBy("seq").agg(F.count(F.lit(1)).alias("deliveries")).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(deliveries_path))
-        fresh = batch.dropDuplicates(["seq"]).withColumn("form_part", F.col("form"))
-        touched = touched_filter(fresh, ["form_part"])
+        arrived = batch.dropDuplicates(["seq"]).withColumn("form_part", F.col("form"))
+        touched = touched_filter(arrived, ["form_part"])
         known = read_table(spark, posts_path, POSTS_SCHEMA).filter(touched)
-        fresh.join(known.select("seq"), "seq", "left_anti").write.mode("append").partitionBy("form_part") \
-            .parquet(posts_path)
-        posts = read_table(spark, posts_path, POSTS_SCHEMA).filter(touched).select(*post_cols)
-        verdicts = checkpointed(V.all_verdicts(stored.with_tables(form_posts=posts)))
-        overwrite_partitions(verdicts.select("seq", "reject_reason", "form"), verdicts_path, ["form"])
+        fresh = checkpointed(arrived.join(known.select("seq"), "seq", "left_anti"))
+        fresh.write.mode("append").partitionBy("form_part").parquet(posts_path)
+        keys = fresh.select(claim_key().alias("_key")).where(F.col("_key").isNotNull()).distinct()
+        sharing = known.withColumn("_key", claim_key()).join(keys, "_key", "left_semi").drop("_key")
+        judged_posts = fresh.unionByName(sharing).dropDuplicates(["seq"]).select(*post_cols)
+        judged = checkpointed(V.all_verdicts(stored.with_tables(form_posts=judged_posts)))
+        previous = read_table(spark, verdicts_path, VERDICT_SCHEMA).filter(touched_filter(
+            judged.withColumnRenamed("form", "f").select(F.col("f").alias("form")), ["form"]))
+        merged = checkpointed(previous.join(judged.select("seq"), "seq", "left_anti")
+                              .unionByName(judged.select("seq", "reject_reason", "form")))
+        overwrite_partitions(merged, verdicts_path, ["form"])
         passed = read_table(spark, accepted_path, PASSED_SCHEMA)
-        (verdicts.filter(F.col("reject_reason").isNull()).select("seq", "form")
+        (judged.filter(F.col("reject_reason").isNull()).select("seq", "form")
          .join(passed.select("seq"), "seq", "left_anti").write.mode("append").parquet(accepted_path))
 
     run_available(source.writeStream.foreachBatch(apply_batch), checkpoint)
