@@ -54,14 +54,3 @@ def distinct_shares(feedings: DataFrame, *cols: str) -> DataFrame:
     keep = ["feeding_id", *[c for c in cols if c != "feeding_id"]] if cols else feedings.columns
     return feedings.select(*keep).dropDuplicates(["feeding_id"])
 
-
-def distinct_shares_by_animal(feedings: DataFrame, *cols: str) -> DataFrame:
-    """Distinct shares, hash-partitioned by ``animal_id``.
-
-    A copy of a share carries the same animal, so de-duplicating on
-    (animal_id, feeding_id) inside animal partitions is exact, and a following
-    per-animal aggregate or join reuses the partitioning: one exchange instead
-    of two.
-    """
-    keep = ["feeding_id", "animal_id", *[c for c in cols if c not in ("feeding_id", "animal_id")]]
-    return feedings.select(*keep).repartition("animal_id").dropDuplicates(["animal_id", "feeding_id"])
