@@ -32,11 +32,16 @@ def table_stream(spark: SparkSession, root: str, name: str, fmt: str = "parquet"
     return reader.format("parquet" if fmt == "parquet_dir" else fmt).load(f"{root.rstrip('/')}/{name}")
 
 
+# Bumped whenever a job's state or result layout changes, so that a new layout
+# never resumes from an old checkpoint.
+STATE_LAYOUT = "v1"
+
+
 def stream_home(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
     """(checkpoint folder, table folder) of ``job`` reading from ``root``."""
     key = hashlib.sha1(root.encode()).hexdigest()[:12]
-    ckpt = f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}/source={key}"
-    return ckpt, f"{output_root(spark)}/streams/{job}/source={key}"
+    ckpt = f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}/{STATE_LAYOUT}/source={key}"
+    return ckpt, f"{output_root(spark)}/streams/{job}/{STATE_LAYOUT}/source={key}"
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partitions: list[str]) -> None:
