@@ -64,6 +64,12 @@ def unsigned_decimal(c) -> Column:
     return F.when(c.rlike(UNSIGNED_DECIMAL), _finite(c.try_cast("double")))
 
 
+def is_positive_digits(c) -> Column:
+    """ASCII digits naming a value of at least 1, however long."""
+    c = col(c)
+    return F.coalesce(c.rlike(ASCII_DIGITS) & c.rlike("[1-9]"), F.lit(False))
+
+
 def ascii_integer(c) -> Column:
     """ASCII digits read as a long; NULL when not digits or out of range."""
     c = col(c)

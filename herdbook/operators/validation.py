@@ -26,6 +26,7 @@ from herdbook.functions.text import (
     is_empty,
     is_letters_and_digits,
     is_measure,
+    is_positive_digits,
     iso_day,
     plain_decimal,
     unsigned_decimal,
@@ -190,7 +191,7 @@ def feeding_posts(t: Ranch) -> DataFrame:
              .join(current, F.col("lot_id") == F.col("_lot"), "left").drop("_lot"))
     others = [
         ("fed_on", F.col("fed_on").isNull()),
-        ("lot", ~in_range(F.col("lot_id"), 1, 2 ** 62)),
+        ("lot", ~is_positive_digits(field("lot_id"))),
         ("quantity", F.col("quantity_kg").isNull()),
         ("not_current", F.col("_current").isNull()),
     ]
@@ -214,7 +215,7 @@ def medicine_posts(t: Ranch) -> DataFrame:
         ("name", is_blank(field("name"))),
         ("form", ~in_range(ascii_integer(field("form_id")), *MEDICINE_FORM_RANGE)),
         ("content", ~F.coalesce(field("content").rlike(ASCII_DIGITS), F.lit(False))),
-        ("stock", ~in_range(ascii_integer(field("stock")), 1, 2 ** 31 - 1)),
+        ("stock", ~is_positive_digits(field("stock"))),
         ("price", price.isNull() | (price < 0)),
     ]
     posts = posts.select("*", field("name").alias("name"), ascii_integer(field("form_id")).alias("form_id"),
@@ -234,8 +235,8 @@ def treatment_posts(t: Ranch) -> DataFrame:
         ("tag", is_blank("tag")),
         ("dose", is_blank(field("dose"))),
         ("diagnosis", is_empty(field("diagnosis"))),
-        ("disease", ~in_range(ascii_integer(field("disease_id")), 1, 2 ** 62)),
-        ("medicine", ~in_range(ascii_integer(field("medicine_id")), 1, 2 ** 62)),
+        ("disease", ~is_positive_digits(field("disease_id"))),
+        ("medicine", ~is_positive_digits(field("medicine_id"))),
         ("unknown_tag", F.col("animal_id").isNull()),
         ("treated_on", iso_day(field("treated_on")).isNull()),
     ]
@@ -256,7 +257,7 @@ def weighing_posts(t: Ranch) -> DataFrame:
     rules = [
         ("target", (F.col("form") == "weighing_edit") & F.col("_target_found").isNull()),
         ("weighed_on", iso_day(field("weighed_on")).isNull()),
-        ("animal", ~in_range(ascii_integer(field("animal_id")), 1, 2 ** 62)),
+        ("animal", ~is_positive_digits(field("animal_id"))),
         ("size", (F.col("form") == "weighing_new") & ~F.coalesce(size >= 1, F.lit(False))),
         ("weight", ~F.coalesce(weight >= 1, F.lit(False))),
     ]
@@ -391,6 +392,10 @@ def _measure(x: str) -> str:
             f"AND TRY_CAST({x} AS DOUBLE) >= 1, FALSE)")
 
 
+def _positive(x: str) -> str:
+    return f"COALESCE(regexp_full_match({x}, '[0-9]+') AND regexp_matches({x}, '[1-9]'), FALSE)"
+
+
 def _between(x: str, lo: int, hi: int) -> str:
     return f"COALESCE({x} BETWEEN {lo} AND {hi}, FALSE)"
 
@@ -455,9 +460,9 @@ FROM p
 VALIDATE_FEEDING_POSTS_SQL = f"""
 WITH {_posts("'feeding_new'")},
 cur AS (SELECT MAX(lot_id) AS lot FROM feed_lots GROUP BY name),
-q AS (SELECT p.seq, p.form, {_day('fields.fed_on')} AS d, {_int('fields.lot_id')} AS lot,
+q AS (SELECT p.seq, p.form, {_day('fields.fed_on')} AS d, {_int('fields.lot_id')} AS lot, fields.lot_id AS lot_text,
              {_dec('fields.quantity_kg')} AS qty FROM p),
-r AS (SELECT q.*, d IS NULL AS f0, NOT {_between('lot', 1, 2 ** 62)} AS f1, qty IS NULL AS f2,
+r AS (SELECT q.*, d IS NULL AS f0, NOT {_positive('lot_text')} AS f1, qty IS NULL AS f2,
              lot NOT IN (SELECT lot FROM cur) OR lot IS NULL AS f3 FROM q),
 m AS (SELECT d, lot, MIN(seq) AS first FROM r WHERE d IS NOT NULL AND lot IS NOT NULL
       AND NOT f0 AND NOT f1 AND NOT f2 AND NOT f3 GROUP BY 1, 2),
@@ -475,7 +480,7 @@ SELECT seq, form, {_case([
     ("name", _blank("fields.name")),
     ("form", f"NOT {_between(_int('fields.form_id'), 1, 19)}"),
     ("content", "NOT COALESCE(regexp_full_match(fields.content, '[0-9]+'), FALSE)"),
-    ("stock", f"NOT {_between(_int('fields.stock'), 1, 2 ** 31 - 1)}"),
+    ("stock", f"NOT {_positive('fields.stock')}"),
     ("price", f"{_dec('fields.price')} IS NULL OR {_dec('fields.price')} < 0")])}
 FROM p
 """
@@ -485,8 +490,8 @@ WITH {_posts("'treatment_new', 'treatment_edit'")}
 SELECT seq, form, {_case([
     ("target", "form = 'treatment_edit' AND (target_id IS NULL OR target_id NOT IN (SELECT treatment_id FROM treatments))"),
     ("tag", _blank("fields.tag")), ("dose", _blank("fields.dose")), ("diagnosis", _empty("fields.diagnosis")),
-    ("disease", f"NOT {_between(_int('fields.disease_id'), 1, 2 ** 62)}"),
-    ("medicine", f"NOT {_between(_int('fields.medicine_id'), 1, 2 ** 62)}"),
+    ("disease", f"NOT {_positive('fields.disease_id')}"),
+    ("medicine", f"NOT {_positive('fields.medicine_id')}"),
     ("unknown_tag", "fields.tag NOT IN (SELECT tag FROM animals)"),
     ("treated_on", f"{_day('fields.treated_on')} IS NULL")])}
 FROM p
@@ -497,7 +502,7 @@ WITH {_posts("'weighing_new', 'weighing_edit'")}
 SELECT seq, form, {_case([
     ("target", "form = 'weighing_edit' AND (target_id IS NULL OR target_id NOT IN (SELECT weighing_id FROM weighings))"),
     ("weighed_on", f"{_day('fields.weighed_on')} IS NULL"),
-    ("animal", f"NOT {_between(_int('fields.animal_id'), 1, 2 ** 62)}"),
+    ("animal", f"NOT {_positive('fields.animal_id')}"),
     ("size", f"form = 'weighing_new' AND NOT COALESCE({_dec('fields.size_m')} >= 1, FALSE)"),
     ("weight", f"NOT COALESCE({_dec('fields.weight_kg')} >= 1, FALSE)")])}
 FROM p

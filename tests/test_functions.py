@@ -52,3 +52,11 @@ def test_format_report(spark):
     assert [got[0].amount_shown, got[0].w_shown, got[0].s_shown, got[0].d_shown, got[0].note_shown] == [
         "C$ 1,234.50", "350.00 kg", "1.46 m", "15 de June 2024", "Sin comentario"]
     assert [got[1].amount_shown, got[1].d_shown, got[1].note_shown] == [None, None, "ok"]
+
+
+def test_positive_digits_have_no_upper_bound(spark):
+    from herdbook.functions.text import is_positive_digits
+    values = ["1", "0", "000", "007", "123456789012345678901234567890", "-1", "1.0", "١", "", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.p for r in df.select(is_positive_digits("v").alias("p")).collect()]
+    assert got == [True, False, False, True, True, False, False, False, False, False]
