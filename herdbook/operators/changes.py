@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from herdbook.functions.joins import broadcast_if_small
 from herdbook.functions.ordering import number_rows
-from herdbook.functions.text import is_blank, is_empty, iso_day
+from herdbook.functions.text import is_empty, iso_day
 from herdbook.operators import validation as V
 from herdbook.operators.feed import current_feed_lots
 from herdbook.runtime import checkpointed

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.operators import changes as C
-from herdbook.operators import validation as V
 from herdbook.operators.trade import purchase_ledger, sales_ledger
 from herdbook.operators.feed import feeding_report
 from herdbook.operators.health import medical_report

@@ -297,7 +297,7 @@ def form_posts_stream_apply(spark: SparkSession, source: DataFrame, root: str, c
     version and the same posts, so it rewrites the same version: no post is
     lost or applied twice across stops and restarts.
     """
-    from herdbook.plans.nightly import form_posts_apply, write_tables
+    from herdbook.plans.nightly import form_posts_apply
 
     applied_path = f"{home}/applied"
     ensure_table(spark, applied_path, APPLIED_SCHEMA, ["batch_id"])

@@ -71,3 +71,13 @@ def test_nightly_run_applies_each_post_once(spark, sf_small):
     assert first["dashboard/headline"] == 1
     second = {r.dataset: r.rows for r in nightly.nightly_ranch_run(spark, sf_small).collect()}
     assert second["verdicts"] == 0
+
+
+def test_dashboard_kpis_equal_the_refresh_headline(spark, sf_mid):
+    from herdbook.plans import refresh
+    t = Ranch.open(spark, sf_mid)
+    headline = refresh.dashboard_refresh(t, "2024-06-15", new_run_dir(spark, "test_refresh")).first().asDict()
+    kpis = dashboard.dashboard_kpis(t, "2024-06-15").first().asDict()
+    assert headline.keys() == kpis.keys()
+    for k, v in headline.items():
+        assert kpis[k] == (pytest.approx(v, rel=1e-9) if isinstance(v, float) else v)
