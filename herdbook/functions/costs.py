@@ -49,8 +49,13 @@ def priced(treatments: DataFrame, packs: DataFrame, keep_unpacked: bool = True)
             .drop("usable_packs", "pack_count"))
 
 
-def distinct_shares(feedings: DataFrame, *cols: str) -> DataFrame:
-    """Feed shares with each ``feeding_id`` once (repeated deliveries are copies)."""
+def distinct_shares(feedings: DataFrame, *cols: str, known_distinct: bool = False) -> DataFrame:
+    """Feed shares with each ``feeding_id`` once (repeated deliveries are copies).
+
+    With ``known_distinct`` (tables of a written snapshot) the shares are
+    already distinct and only the columns are projected: no shuffle.
+    """
     keep = ["feeding_id", *[c for c in cols if c != "feeding_id"]] if cols else feedings.columns
-    return feedings.select(*keep).dropDuplicates(["feeding_id"])
+    projected = feedings.select(*keep)
+    return projected if known_distinct else projected.dropDuplicates(["feeding_id"])
 

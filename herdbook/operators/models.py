@@ -119,7 +119,7 @@ def risk_features(t: Ranch) -> DataFrame:
     tr = (t.treatments.groupBy("animal_id")
           .agg(F.count(F.lit(1)).alias("treatments"), F.count_distinct("disease_id").alias("diseases"),
                F.max("treated_on").alias("last_treated")))
-    fe = (distinct_shares(t.feedings, "animal_id", "fed_on", "cost").groupBy("animal_id")
+    fe = (distinct_shares(t.feedings, "animal_id", "fed_on", "cost", known_distinct=t.distinct).groupBy("animal_id")
           .agg(F.count(F.lit(1)).alias("feed_shares"), F.max("fed_on").alias("last_fed"),
                F.sum(F.col("cost").cast("double")).alias("feed_cost")))
     horizon = t.feedings.agg(F.max("fed_on").alias("horizon"))

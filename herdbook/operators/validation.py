@@ -44,7 +44,8 @@ def field(name: str) -> Column:
 
 def posts_of(t: Ranch, *forms: str) -> DataFrame:
     """Distinct posts (one per seq) of the given forms."""
-    return t.form_posts.filter(F.col("form").isin(*forms)).dropDuplicates(["seq"])
+    posts = t.form_posts.filter(F.col("form").isin(*forms))
+    return posts if t.distinct else posts.dropDuplicates(["seq"])
 
 
 def first_failure(rules: list[tuple[str, Column]]) -> Column:

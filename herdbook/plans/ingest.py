@@ -35,7 +35,7 @@ def write_snapshot(spark: SparkSession, source: Ranch, run_dir: str) -> Ranch:
     for name in TABLES:
         clustered(name, source.table(name).distinct()).write.mode("errorifexists").parquet(
             f"{run_dir}/snapshot/{name}")
-    return Ranch.open(spark, f"{run_dir}/snapshot", fmt="parquet_dir")
+    return Ranch.open(spark, f"{run_dir}/snapshot", fmt="parquet_dir", distinct=True)
 
 
 def snapshot_checks(raw: Ranch, kept: Ranch) -> DataFrame:

@@ -52,7 +52,7 @@ def form_posts_apply(t: Ranch) -> tuple[dict[str, DataFrame], DataFrame]:
     for stage, forms in STAGES:
         if not present.intersection(forms):
             continue
-        changes = stage(Ranch(t.spark, None, frames=tables))
+        changes = stage(Ranch(t.spark, None, frames=tables, distinct=t.distinct))
         touched = set(changes.appended) | set(changes.rewritten)
         for name, rows in changes.appended.items():
             tables[name] = tables[name].unionByName(rows.select(*SCHEMAS[name].fieldNames()))
@@ -110,7 +110,7 @@ def nightly_ranch_run(spark: SparkSession, root: str, as_of: str | None = None)
     tables["form_posts"] = snap.form_posts
     write_tables(tables, f"{run_dir}/tables")
     log.write.parquet(f"{run_dir}/verdicts")
-    current = Ranch.open(spark, f"{run_dir}/tables", fmt="parquet_dir")
+    current = Ranch.open(spark, f"{run_dir}/tables", fmt="parquet_dir", distinct=True)
     dashboard_refresh(current, as_of, f"{run_dir}/dashboard")
     reports = {"sales": sales_ledger(current), "purchases": purchase_ledger(current),
                "feeding": feeding_report(current), "medical": medical_report(current),

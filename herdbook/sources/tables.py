@@ -58,15 +58,18 @@ class Ranch:
     """The ranch tables as DataFrames, read on first use."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet",
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None, distinct: bool = False):
         self.spark = spark
         self.root = root
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        # True when every table is known to hold distinct rows (a written
+        # snapshot): repeated deliveries need not be collapsed again.
+        self.distinct = distinct
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Ranch":
-        return cls(spark, root, fmt)
+    def open(cls, spark: SparkSession, root: str, fmt: str = "parquet", distinct: bool = False) -> "Ranch":
+        return cls(spark, root, fmt, distinct=distinct)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Ranch":
@@ -84,11 +87,14 @@ class Ranch:
             self._frames[name] = read_table(self.spark, self.root, name, self.fmt)
         return self._frames[name]
 
-    def with_tables(self, **frames: DataFrame) -> "Ranch":
-        """A ranch where the given tables are replaced, the others shared."""
+    def with_tables(self, distinct: bool | None = None, **frames: DataFrame) -> "Ranch":
+        """A ranch where the given tables are replaced, the others shared.
+
+        It keeps the distinct flag unless ``distinct`` says otherwise.
+        """
         merged = {name: self.table(name) for name in SCHEMAS if name in self._frames or self.root}
         merged.update(frames)
-        return Ranch(self.spark, None, frames=merged)
+        return Ranch(self.spark, None, frames=merged, distinct=self.distinct if distinct is None else distinct)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

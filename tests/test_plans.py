@@ -81,3 +81,25 @@ def test_dashboard_kpis_equal_the_refresh_headline(spark, sf_mid):
     assert headline.keys() == kpis.keys()
     for k, v in headline.items():
         assert kpis[k] == (pytest.approx(v, rel=1e-9) if isinstance(v, float) else v)
+
+
+def test_snapshot_ranch_skips_collapsing_but_gives_the_same_results(spark, sf_small):
+    import contextlib
+    import io
+
+    from herdbook.functions.costs import distinct_shares
+    from herdbook.operators import activity, feed
+    raw = Ranch.open(spark, sf_small)
+    snap = ingest.write_snapshot(spark, raw, new_run_dir(spark, "test_snapshot"))
+    assert snap.distinct
+    for op in (dashboard.monthly_feed_cost, activity.animal_cost_summary, feed.feed_lot_consumption):
+        a = sorted(tuple(r) for r in op(raw).collect())
+        b = sorted(tuple(r) for r in op(snap).collect())
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            for u, v in zip(x, y):
+                assert u == (pytest.approx(v, rel=1e-9) if isinstance(v, float) else v)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        distinct_shares(snap.feedings, "cost", known_distinct=True).explain()
+    assert "Exchange" not in plan.getvalue()
