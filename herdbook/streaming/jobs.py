@@ -305,7 +305,8 @@ def form_posts_stream_apply(spark: SparkSession, source: DataFrame, root: str, c
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         log = read_table(spark, applied_path, APPLIED_SCHEMA).filter(F.col("batch_id") < batch_id)
         last = log.agg(F.max(F.struct("batch_id", "snapshot")).alias("m")).collect()[0].m
-        base = Ranch.open(spark, last.snapshot, fmt="parquet_dir") if last else Ranch.open(spark, root)
+        base = (Ranch.open(spark, last.snapshot, fmt="parquet_dir", distinct=True) if last
+                else Ranch.open(spark, root))
         fresh = checkpointed(batch.dropDuplicates(["seq"]).join(log.select("seq"), "seq", "left_anti"))
         snapshot = f"{home}/snapshots/batch={batch_id}"
         tables, verdicts = form_posts_apply(base.with_tables(form_posts=fresh))
