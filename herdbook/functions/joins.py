@@ -33,3 +33,10 @@ def with_existing(facts: DataFrame, column: str, parent: DataFrame, parent_key:
     refs = facts.select(column).where(F.col(column).isNotNull()).distinct()
     missing = refs.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
     return facts.where(F.col(column).isNotNull()).join(missing, column, "left_anti")
+
+
+def narrowed(df: DataFrame, ids: DataFrame | None, column: str = "animal_id") -> DataFrame:
+    """``df`` restricted to the ids in ``ids`` (its ``column``), by semi join; all rows when ``ids`` is None."""
+    if ids is None:
+        return df
+    return df.join(ids.select(column).where(F.col(column).isNotNull()).distinct(), column, "left_semi")

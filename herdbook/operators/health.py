@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.functions.costs import priced
-from herdbook.functions.joins import broadcast_if_small, with_existing
+from herdbook.functions.joins import broadcast_if_small, narrowed, with_existing
 from herdbook.functions.ordering import number_rows
 from herdbook.functions.text import dose_amount
 from herdbook.operators.sql_common import TREATMENT_COST_CTE
 from herdbook.sources.tables import Ranch
 
 
-def treatment_costs(t: Ranch) -> DataFrame:
-    """Price each treatment whose animal and medicine exist and whose medicine has a pack."""
+def treatment_costs(t: Ranch, ids: DataFrame | None = None) -> DataFrame:
+    """Price each treatment whose animal and medicine exist and whose medicine has a pack.
+
+    ``ids`` (a frame with animal_id) narrows the animals.
+    """
     medicines = broadcast_if_small(t.medicines.select("medicine_id", F.col("name").alias("medicine_name")))
-    known = with_existing(t.treatments, "animal_id", t.animals).join(medicines, "medicine_id")
+    known = with_existing(narrowed(t.treatments, ids), "animal_id", t.animals).join(medicines, "medicine_id")
     return priced(known, t.medicine_packs, keep_unpacked=False).select(
         "treatment_id", "animal_id", "disease_id", "treated_on", "medicine_name", "dose", "diagnosis",
         "dose_amount", "cost")
@@ -47,10 +50,10 @@ def dose_parse_failures(t: Ranch) -> DataFrame:
                  F.min("treated_on").alias("first_on"), F.max("treated_on").alias("last_on")))
 
 
-def medical_report(t: Ranch) -> DataFrame:
-    """Every treatment of an existing animal and medicine, by date then id."""
+def medical_report(t: Ranch, ids: DataFrame | None = None) -> DataFrame:
+    """Every treatment of an existing animal and medicine, by date then id; ``ids`` narrows the animals."""
     medicines = broadcast_if_small(t.medicines.select("medicine_id", F.col("name").alias("medicine_name")))
-    animals = t.animals.select("animal_id", "tag", F.col("name").alias("animal_name"))
+    animals = narrowed(t.animals, ids).select("animal_id", "tag", F.col("name").alias("animal_name"))
     rows = (t.treatments.join(animals, "animal_id").join(medicines, "medicine_id")
             .select("treatment_id", "tag", "animal_name", "disease_id", "treated_on", "medicine_name",
                     "dose", "diagnosis"))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from herdbook.functions.joins import narrowed
 from herdbook.functions.ordering import number_rows
 from herdbook.functions.text import code_label
 from herdbook.runtime import report_date
@@ -71,9 +72,10 @@ def sale_candidates(t: Ranch) -> DataFrame:
     return _candidates(t.animals.filter(F.col("status_id") == AVAILABLE))
 
 
-def animal_profile(t: Ranch, as_of=REPORT_DATE) -> DataFrame:
+def animal_profile(t: Ranch, as_of=REPORT_DATE, ids: DataFrame | None = None) -> DataFrame:
+    """Animal records with status and origin labels and age on ``as_of``; ``ids`` narrows the animals."""
     day = F.lit(dt.date.fromisoformat(str(as_of)))
-    return t.animals.select(
+    return narrowed(t.animals, ids).select(
         "animal_id", "tag", "name", "born_on", F.datediff(day, "born_on").alias("age_days"),
         "breed_id", "color", _d("size_m"), _d("weight_kg"),
         code_label("status_id", STATUS_NAMES).alias("status_name"),

@@ -103,3 +103,18 @@ def test_snapshot_ranch_skips_collapsing_but_gives_the_same_results(spark, sf_sm
     with contextlib.redirect_stdout(plan):
         distinct_shares(snap.feedings, "cost", known_distinct=True).explain()
     assert "Exchange" not in plan.getvalue()
+
+
+def test_ids_narrow_the_per_animal_views(spark, sf_small):
+    from herdbook.operators import activity, health, herd
+    t = Ranch.open(spark, sf_small)
+    ids = t.animals.select("animal_id").orderBy("animal_id").limit(5)
+    wanted = {r.animal_id for r in ids.collect()}
+    for view in (lambda: herd.animal_profile(t, ids=ids), lambda: activity.animal_activity_counts(t, ids),
+                 lambda: activity.animal_cost_summary(t, ids), lambda: reports.animal_dossiers(t, ids)):
+        assert {r.animal_id for r in view().collect()} == wanted
+    full = {r.animal_id: r.total_cost for r in activity.animal_cost_summary(t).collect()}
+    part = {r.animal_id: r.total_cost for r in activity.animal_cost_summary(t, ids).collect()}
+    assert all(part[k] == pytest.approx(full[k]) for k in part)
+    assert {r.animal_id for r in health.treatment_costs(t, ids).collect()} <= wanted
+    assert {r.animal_id for r in activity.weighing_history(t, ids).collect()} <= wanted
