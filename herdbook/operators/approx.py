@@ -54,9 +54,8 @@ def frequent_diagnoses_approx(t: Ranch, share: float = FREQUENT_SHARE) -> DataFr
     is needed; the counts returned are exact, well inside the allowed error.
     """
     counts = t.treatments.groupBy(diagnosis_key().alias("diagnosis_key")).agg(F.count(F.lit(1)).alias("count_est"))
-    total = t.treatments.agg(F.count(F.lit(1)).alias("_n"))
-    return (counts.crossJoin(total).filter(F.col("count_est") >= F.lit(share) * F.col("_n"))
-            .select("diagnosis_key", "count_est"))
+    total = t.treatments.agg(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("count_est") >= F.lit(share) * total).select("diagnosis_key", "count_est")
 
 
 def weight_quantiles_approx_job(spark: SparkSession, root: str) -> DataFrame:

@@ -47,9 +47,8 @@ def _rejected(posts: DataFrame, reason: Column) -> DataFrame:
 
 def _with_new_keys(rows: DataFrame, order: list, key: str, table: DataFrame, table_key: str) -> DataFrame:
     """Number ``rows`` in ``order`` and key them after the largest stored ``table_key``."""
-    base = table.agg(F.coalesce(F.max(table_key), F.lit(0)).alias("_base"))
-    numbered = number_rows(rows, order, name="_k")
-    return (numbered.crossJoin(base).withColumn(key, F.col("_k") + F.col("_base")).drop("_k", "_base"))
+    base = table.agg(F.coalesce(F.max(table_key), F.lit(0))).scalar()
+    return number_rows(rows, order, name="_k").withColumn(key, F.col("_k") + base).drop("_k")
 
 
 def _last(*cols: str) -> Column:
@@ -232,9 +231,9 @@ def allocate_feed(t: Ranch) -> Changes:
     """
     posts = checkpointed(V.feeding_posts(t))
     herd = t.animals.filter(F.col("status_id") == AVAILABLE).select("animal_id")
-    n = herd.agg(F.count(F.lit(1)).alias("n"))
+    n = herd.agg(F.count(F.lit(1))).scalar()
     prices = broadcast_if_small(current_feed_lots(t).select("lot_id", F.col("unit_price").alias("price")))
-    judged = (posts.crossJoin(n).join(prices, "lot_id", "left")
+    judged = (posts.withColumn("n", n).join(prices, "lot_id", "left")
               .withColumn("reject_reason", F.coalesce(
                   F.col("reject_reason"), F.when(F.col("n") == 0, F.lit("no_available_animals")))))
     events = judged.filter(F.col("reject_reason").isNull()).select("seq", "fed_on", "lot_id", "quantity_kg", "price",

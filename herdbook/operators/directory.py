@@ -24,10 +24,10 @@ def counterparty_directory(t: Ranch) -> DataFrame:
 
 def staff_directory(t: Ranch) -> DataFrame:
     """Staff other than the seeded administrator (id 1), with the count of all staff."""
-    total = t.staff.agg(F.count(F.lit(1)).alias("total_staff"))
+    total = t.staff.agg(F.count(F.lit(1))).scalar()
     rows = t.staff.filter(F.col("staff_id") > 1)
-    return number_rows(rows, ["name", "staff_id"]).crossJoin(total).select(
-        "position", "staff_id", "name", "surname", "username", "is_admin", "is_active", "total_staff")
+    return number_rows(rows, ["name", "staff_id"]).select(
+        "position", "staff_id", "name", "surname", "username", "is_admin", "is_active", total.alias("total_staff"))
 
 
 def counterparty_directory_job(spark: SparkSession, root: str) -> DataFrame:

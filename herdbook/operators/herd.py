@@ -86,7 +86,7 @@ def animal_profile(t: Ranch, as_of=REPORT_DATE, ids: DataFrame | None = None) ->
 def herd_page(t: Ranch, page: int = 1, per_page: int = 15) -> DataFrame:
     """One page of available animals, highest id first, with the available count."""
     available = t.animals.filter(F.col("status_id") == AVAILABLE)
-    total = available.agg(F.count(F.lit(1)).alias("total_available"))
+    total = available.agg(F.count(F.lit(1))).scalar()
     first = (page - 1) * per_page
     cols = ["animal_id", "tag", "name", "breed_id", _d("weight_kg"), _d("size_m")]
     if first + per_page <= TOP_K_ROWS:
@@ -96,9 +96,9 @@ def herd_page(t: Ranch, page: int = 1, per_page: int = 15) -> DataFrame:
     else:
         ranked = number_rows(available.select(*cols), [F.desc("animal_id")])
     rows = ranked.filter(F.col("position") > first).filter(F.col("position") <= first + per_page)
-    return rows.crossJoin(total).select(
+    return rows.select(
         F.col("position").cast("bigint"), "animal_id", "tag", "name", "breed_id", "weight_kg", "size_m",
-        "total_available")
+        total.alias("total_available"))
 
 
 def active_roster(t: Ranch) -> DataFrame:

@@ -64,12 +64,13 @@ def predict_weight(curve: DataFrame, rows: DataFrame) -> DataFrame:
     curve = curve.filter(F.col("age_bin").isNotNull())
     breed_median = fallback.filter(F.col("breed_id").isNotNull()).select(F.col("breed_id").alias("_fb"),
                                                                          F.col("w").alias("_wf"))
-    global_median = fallback.filter(F.col("breed_id").isNull()).select(F.col("w").alias("_wg"))
+    global_median = fallback.filter(F.col("breed_id").isNull()).agg(F.max("w")).scalar()
     span = curve.filter(F.col("breed_id").isNotNull()).groupBy("breed_id").agg(
         F.min("age_bin").alias("lo"), F.max("age_bin").alias("hi"))
-    all_span = curve.filter(F.col("breed_id").isNull()).agg(F.min("age_bin").alias("all_lo"),
-                                                            F.max("age_bin").alias("all_hi"))
-    binned = (rows.join(F.broadcast(span), "breed_id", "left").crossJoin(all_span)
+    overall = curve.filter(F.col("breed_id").isNull())
+    binned = (rows.join(F.broadcast(span), "breed_id", "left")
+              .withColumn("all_lo", overall.agg(F.min("age_bin")).scalar())
+              .withColumn("all_hi", overall.agg(F.max("age_bin")).scalar())
               .withColumn("_bin", F.floor(F.col("age_days") / AGE_BIN_DAYS))
               .withColumn("_b", F.least(F.greatest("_bin", F.coalesce("lo", "all_lo")), F.coalesce("hi", "all_hi")))
               .withColumn("_a", F.least(F.greatest("_bin", "all_lo"), "all_hi")))
@@ -80,7 +81,7 @@ def predict_weight(curve: DataFrame, rows: DataFrame) -> DataFrame:
                           "left")
               .join(all_curve, binned["_a"] == all_curve["_a"], "left")
               .join(breed_median, F.col("breed_id") == F.col("_fb"), "left")
-              .crossJoin(global_median))
+              .withColumn("_wg", global_median))
     return joined.select(*rows.columns, F.coalesce("_wb", "_wa", "_wf", "_wg").alias("predicted_weight_kg"))
 
 
@@ -122,10 +123,10 @@ def risk_features(t: Ranch) -> DataFrame:
     fe = (distinct_shares(t.feedings, "animal_id", "fed_on", "cost", known_distinct=t.distinct).groupBy("animal_id")
           .agg(F.count(F.lit(1)).alias("feed_shares"), F.max("fed_on").alias("last_fed"),
                F.sum(F.col("cost").cast("double")).alias("feed_cost")))
-    horizon = t.feedings.agg(F.max("fed_on").alias("horizon"))
+    horizon = t.feedings.agg(F.max("fed_on")).scalar()
     a = (t.animals.select("animal_id", "born_on", "weight_kg", "size_m", "breed_id", "origin_id", "status_id")
          .join(w, "animal_id", "left").join(tr, "animal_id", "left").join(fe, "animal_id", "left")
-         .crossJoin(horizon))
+         .withColumn("horizon", horizon))
 
     def since(c):
         return F.coalesce(F.datediff("horizon", c), F.lit(99999)).cast("double")

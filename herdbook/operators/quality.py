@@ -30,8 +30,8 @@ def _violations_of(name: str, df: DataFrame) -> DataFrame:
         if limit is not None:
             checks.append((field.name, "too_long", F.count_if(F.char_length(field.name) > limit)))
     counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[c.alias(f"_c{i}") for i, (_, _, c) in enumerate(checks)])
-    distinct_keys = df.select(key).distinct().agg(F.count(F.lit(1)).alias("_keys"))
-    row = counts.crossJoin(distinct_keys)
+    distinct_keys = df.select(key).distinct().agg(F.count(F.lit(1))).scalar()
+    row = counts.withColumn("_keys", distinct_keys)
     stacked = [F.struct(F.lit(key).alias("column_name"), F.lit("duplicate_key").alias("kind"),
                         (F.col("_rows") - F.col("_keys")).alias("violations"))]
     stacked += [F.struct(F.lit(col).alias("column_name"), F.lit(kind).alias("kind"),

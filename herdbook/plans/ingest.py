@@ -57,7 +57,7 @@ def snapshot_checks(raw: Ranch, kept: Ranch) -> DataFrame:
                          for child, column, parent, parent_key in REFERENCES if child == name]
         orphans = (reduce(DataFrame.unionByName, orphan_counts).agg(F.sum("n").alias("orphans"))
                    if orphan_counts else kept.spark.range(1).select(F.lit(0).alias("orphans")))
-        parts.append(read.crossJoin(stats).crossJoin(orphans).select(
+        parts.append(stats.select("*", read.scalar().alias("rows_read"), orphans.scalar().alias("orphans")).select(
             F.lit(name).alias("table_name"), "rows_read", "rows_kept",
             (F.col("rows_kept") - F.col("_keys") - F.when(F.col("_null_keys") > 0, 1).otherwise(0))
             .alias("key_conflicts"),

@@ -104,8 +104,8 @@ def nightly_ranch_run(spark: SparkSession, root: str, as_of: str | None = None)
     snapshot_checks(raw, snap).write.parquet(f"{run_dir}/checks")
     marks = (spark.read.schema("max_seq long, run string").parquet(f"{state}/applied")
              if path_exists(spark, f"{state}/applied") else spark.createDataFrame([], "max_seq long, run string"))
-    done = marks.agg(F.coalesce(F.max("max_seq"), F.lit(-1)).alias("done"))
-    new_posts = snap.form_posts.crossJoin(done).filter(F.col("seq") > F.col("done")).drop("done")
+    done = marks.agg(F.coalesce(F.max("max_seq"), F.lit(-1))).scalar()
+    new_posts = snap.form_posts.filter(F.col("seq") > done)
     tables, log = form_posts_apply(snap.with_tables(form_posts=new_posts))
     tables["form_posts"] = snap.form_posts
     write_tables(tables, f"{run_dir}/tables")
