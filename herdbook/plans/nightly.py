@@ -53,12 +53,14 @@ def form_posts_apply(t: Ranch) -> tuple[dict[str, DataFrame], DataFrame]:
         if not present.intersection(forms):
             continue
         changes = stage(Ranch(t.spark, None, frames=tables, distinct=t.distinct))
-        touched = set(changes.appended) | set(changes.rewritten)
-        for name, rows in changes.appended.items():
-            tables[name] = tables[name].unionByName(rows.select(*SCHEMAS[name].fieldNames()))
+        # Rewritten tables are materialised so that later stages do not replay
+        # this one; appended rows already come from checkpointed, numbered
+        # frames, so a table that only grew keeps its short lineage.
         for name, table in changes.rewritten.items():
             tables[name] = table.select(*SCHEMAS[name].fieldNames())
-        for name in touched:
+        for name, rows in changes.appended.items():
+            tables[name] = tables[name].unionByName(rows.select(*SCHEMAS[name].fieldNames()))
+        for name in changes.rewritten:
             tables[name] = checkpointed(tables[name])
         rejects.append(changes.rejects)
     quarantined = reduce(DataFrame.unionByName, rejects).dropDuplicates(["seq"])
