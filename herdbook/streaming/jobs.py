@@ -4,6 +4,12 @@ form validation and continuous form application.
 Each ``*_job(spark, root)`` processes what has arrived under ``root`` since its
 last run (a stopped job resumes from its checkpoint) and returns its result
 table as it stands.
+
+No stream uses a watermark: records are entered weeks or years after their
+date and must still count in their month or day, so no event-time bound may
+drop them.  Instead the sinks keep the rows they have seen in tables
+partitioned by month (or by a hash bucket of the key), so the state a batch
+touches is found by partition pruning and its size follows the batch.
 """
 
 from __future__ import annotations
