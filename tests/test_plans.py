@@ -118,3 +118,31 @@ def test_ids_narrow_the_per_animal_views(spark, sf_small):
     assert all(part[k] == pytest.approx(full[k]) for k in part)
     assert {r.animal_id for r in health.treatment_costs(t, ids).collect()} <= wanted
     assert {r.animal_id for r in activity.weighing_history(t, ids).collect()} <= wanted
+
+
+def test_reports_export_as_json_and_csv(spark, sf_small):
+    from herdbook.operators import feed
+    t = Ranch.open(spark, sf_small)
+    dossiers = reports.animal_dossiers(t)
+    back = spark.read.schema(dossiers.schema).json(reports.export_report(dossiers, spark, "dossiers_json",
+                                                                        fmt="json"))
+    assert back.exceptAll(dossiers).count() == 0 and dossiers.exceptAll(back).count() == 0
+    rows = feed.feeding_report(t)
+    path = reports.export_report(rows.select(*[F.col(c).cast("string") for c in rows.columns]), spark,
+                                 "feeding_csv", fmt="csv")
+    assert spark.read.csv(path).count() == rows.count()
+
+
+def test_applying_every_form_adds_no_duplicate_key(spark, sf_small):
+    from herdbook.operators import quality
+    raw = Ranch.open(spark, sf_small)
+    tables, log = nightly.form_posts_apply(raw)
+    after = Ranch(spark, None, frames=tables)
+
+    def duplicates(t):
+        return {(r.table_name, r.column_name): r.violations
+                for r in quality.constraint_violations(t).filter(F.col("kind") == "duplicate_key").collect()}
+
+    before = duplicates(raw)
+    for key, count in duplicates(after).items():
+        assert count <= before.get(key, 0), key
