@@ -36,6 +36,7 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_part", "_first", "_offset")
+    # One row per partition of the sorted frame: bounded by the partition count.
     numbered = (ordered.join(F.broadcast(offsets), part == F.col("_part"))
                 .withColumn(name, (F.lit(start) + F.col("_offset") + F.col("_rid") - F.col("_first"))
                             .cast("bigint")))

@@ -68,6 +68,7 @@ def predict_weight(curve: DataFrame, rows: DataFrame) -> DataFrame:
     span = curve.filter(F.col("breed_id").isNotNull()).groupBy("breed_id").agg(
         F.min("age_bin").alias("lo"), F.max("age_bin").alias("hi"))
     overall = curve.filter(F.col("breed_id").isNull())
+    # One row per breed of the curve, itself checked to stay under CURVE_ROWS.
     binned = (rows.join(F.broadcast(span), "breed_id", "left")
               .withColumn("all_lo", overall.agg(F.min("age_bin")).scalar())
               .withColumn("all_hi", overall.agg(F.max("age_bin")).scalar())
