@@ -29,6 +29,7 @@ def _d(c):
 
 
 def animals_by_status(t: Ranch, status_id: int = AVAILABLE) -> DataFrame:
+    """Animals in one status with their descriptive columns, assigned or not."""
     return (t.animals.filter(F.col("status_id") == status_id)
             .select("animal_id", "tag", "name", "breed_id", "born_on", "color", _d("size_m"), _d("weight_kg")))
 

@@ -163,6 +163,7 @@ def mortality_risk_scores(t: Ranch) -> DataFrame:
 
 
 def mortality_risk_model(t: Ranch) -> DataFrame:
+    """Risk of death, between 0 and 1, for every animal."""
     return mortality_risk_scores(t).select("animal_id", "risk")
 
 

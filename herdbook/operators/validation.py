@@ -296,34 +296,42 @@ def _verdicts(df: DataFrame) -> DataFrame:
 
 
 def validate_animal_posts(t: Ranch) -> DataFrame:
+    """First broken rule of each animal registration and edit post."""
     return _verdicts(animal_posts(t))
 
 
 def validate_counterparty_posts(t: Ranch) -> DataFrame:
+    """First broken rule of each customer or supplier post."""
     return _verdicts(counterparty_posts(t))
 
 
 def validate_feed_lot_posts(t: Ranch) -> DataFrame:
+    """First broken rule of each feed purchase post."""
     return _verdicts(feed_lot_posts(t))
 
 
 def validate_feeding_posts(t: Ranch) -> DataFrame:
+    """First broken rule of each feeding event post."""
     return _verdicts(feeding_posts(t))
 
 
 def validate_medicine_posts(t: Ranch) -> DataFrame:
+    """First broken rule of each medicine receipt or pack edit post."""
     return _verdicts(medicine_posts(t))
 
 
 def validate_treatment_posts(t: Ranch) -> DataFrame:
+    """First broken rule of each treatment post."""
     return _verdicts(treatment_posts(t))
 
 
 def validate_weighing_posts(t: Ranch) -> DataFrame:
+    """First broken rule of each weighing post."""
     return _verdicts(weighing_posts(t))
 
 
 def validate_trade_posts(t: Ranch) -> DataFrame:
+    """First broken rule of each purchase or sale post."""
     return _verdicts(trade_posts(t))
 
 
