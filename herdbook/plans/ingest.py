@@ -26,8 +26,15 @@ CLUSTER_BY = {"weighings": "weighed_on", "feedings": "fed_on", "treatments": "tr
 
 
 def clustered(name: str, df: DataFrame) -> DataFrame:
+    """``df`` range-partitioned and sorted by its date, ties split by the table key.
+
+    The key keeps a date holding many rows from landing in one task.
+    """
     column = CLUSTER_BY.get(name)
-    return df.repartitionByRange(column).sortWithinPartitions(column) if column else df
+    if column is None:
+        return df
+    order = [column] if column == PRIMARY_KEYS[name] else [column, PRIMARY_KEYS[name]]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def write_snapshot(spark: SparkSession, source: Ranch, run_dir: str) -> Ranch:
