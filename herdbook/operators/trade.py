@@ -248,3 +248,48 @@ SELECT c.counterparty_id, c.name, COALESCE(p, 0), COALESCE(pa, 0), COALESCE(s, 0
        COALESCE(ab, 0), COALESCE(asold, 0), f, l
 FROM counterparties c LEFT JOIN h USING (counterparty_id) LEFT JOIN an USING (counterparty_id)
 """
+
+
+def trade_weights(t: Ranch) -> DataFrame:
+    """Each traded animal's weight at trade time and the price per kg of its share of the amount.
+
+    An as-of join: every line of an existing trade meets the animal's latest
+    weighing dated on or before the trade date (ties to the higher id).  The
+    join is on the animal, so it fans out only over one animal's own
+    weighings; ``max`` over (date, id) then keeps one weighing per line.
+    """
+    lines_per_trade = t.trade_lines.groupBy("trade_id").agg(F.count(F.lit(1)).alias("n"))
+    trades = (t.trades.select("trade_id", "side", "traded_on", F.col("amount").cast("double").alias("amount"))
+              .join(lines_per_trade, "trade_id"))
+    lines = (t.trade_lines.join(trades, "trade_id")
+             .join(t.animals.select("animal_id", F.col("weight_kg").cast("double").alias("current_weight_kg")),
+                   "animal_id")
+             .withColumn("line_amount", F.col("amount") / F.col("n")))
+    weighings = t.weighings.select("animal_id", "weighed_on", "weighing_id",
+                                   F.col("weight_kg").cast("double").alias("w"))
+    at_trade = (lines.select("line_id", "animal_id", "traded_on").join(weighings, "animal_id")
+                .filter(F.col("weighed_on") <= F.col("traded_on"))
+                .groupBy("line_id").agg(F.max(F.struct("weighed_on", "weighing_id", "w")).alias("m")))
+    out = lines.join(at_trade, "line_id", "left").select(
+        "trade_id", "side", "line_id", "animal_id", "traded_on", F.col("m.weighed_on").alias("weighed_on"),
+        F.col("m.w").alias("weight_kg_at_trade"), "current_weight_kg", "line_amount")
+    return out.withColumn("price_per_kg", F.when(F.col("weight_kg_at_trade") > 0,
+                                                  F.col("line_amount") / F.col("weight_kg_at_trade")))
+
+
+def trade_weights_job(spark: SparkSession, root: str) -> DataFrame:
+    return trade_weights(Ranch.open(spark, root))
+
+
+TRADE_WEIGHTS_SQL = """
+WITH n AS (SELECT trade_id, COUNT(*) AS n FROM trade_lines GROUP BY 1),
+l AS (SELECT l.line_id, l.trade_id, l.animal_id, t.side, t.traded_on, CAST(t.amount AS DOUBLE) / n.n AS line_amount,
+             CAST(a.weight_kg AS DOUBLE) AS current_weight_kg
+      FROM trade_lines l JOIN trades t USING (trade_id) JOIN n USING (trade_id) JOIN animals a ON a.animal_id = l.animal_id),
+w AS (SELECT l.line_id, arg_max(w.weighed_on, (w.weighed_on, w.weighing_id)) AS d,
+             arg_max(CAST(w.weight_kg AS DOUBLE), (w.weighed_on, w.weighing_id)) AS wk
+      FROM l JOIN weighings w ON w.animal_id = l.animal_id AND w.weighed_on <= l.traded_on GROUP BY 1)
+SELECT l.trade_id, l.side, l.line_id, l.animal_id, l.traded_on, w.d, w.wk, l.current_weight_kg, l.line_amount,
+       CASE WHEN w.wk > 0 THEN l.line_amount / w.wk END
+FROM l LEFT JOIN w USING (line_id)
+"""
