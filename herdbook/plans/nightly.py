@@ -4,7 +4,9 @@
 counterparties, feed lots, medicines, animals, weighings, treatments,
 feedings, trades, then deaths and deletions.  Within one kind the posts take
 effect in seq order; each kind sees the tables as left by the kinds before it
-(a new animal can be sold in the same batch).  The tables a stage changes are
+(a new animal can be treated by its tag in the same batch).  An animal's
+status and assignment, which several kinds set, end as the highest-seq
+accepted post of any of those kinds leaves them.  The tables a stage changes are
 checkpointed before the next stage, so plans stay short and a lost executor
 never replays earlier stages.
 """
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.operators import changes as C
+from herdbook.operators import validation as V
 from herdbook.operators.trade import purchase_ledger, sales_ledger
 from herdbook.operators.feed import feeding_report
 from herdbook.operators.health import medical_report
@@ -25,7 +28,7 @@ from herdbook.plans.ingest import clustered, snapshot_checks, write_snapshot
 from herdbook.plans.refresh import dashboard_refresh
 from herdbook.plans.reports import animal_dossiers
 from herdbook.runtime import checkpointed, new_run_dir, output_root, path_exists, report_date
-from herdbook.schema import SCHEMAS, TABLES
+from herdbook.schema import AVAILABLE, DEAD, SCHEMAS, SOLD, TABLES
 from herdbook.sources.tables import Ranch
 
 # Stages in order, each with the forms it applies.
@@ -63,12 +66,47 @@ def form_posts_apply(t: Ranch) -> tuple[dict[str, DataFrame], DataFrame]:
         for name in changes.rewritten:
             tables[name] = checkpointed(tables[name])
         rejects.append(changes.rejects)
+    tables["animals"] = checkpointed(_last_post_wins(t, tables["animals"]))
     quarantined = reduce(DataFrame.unionByName, rejects).dropDuplicates(["seq"])
     posts = t.form_posts.select("seq", "form").dropDuplicates(["seq"])
     log = posts.join(quarantined.select("seq", "reject_reason"), "seq", "left")
     return tables, log
 
 
+def _last_post_wins(t: Ranch, animals: DataFrame) -> DataFrame:
+    """Status and assignment of each animal from its highest-seq accepted post of any kind.
+
+    Sales (sold), sale voids (available) and deaths (dead) all set the status,
+    purchases and purchase voids the assignment; stages run kind by kind, so
+    the last word across kinds is settled here by seq.  Only trades stored
+    before the batch can be voided (new trades get new ids).
+    """
+    trades = t.trades.select("trade_id", "side")
+    lines = t.trade_lines.select("trade_id", "animal_id")
+
+    def voided(form: str, side: str, value: int | bool) -> DataFrame:
+        posts = V.posts_of(t, form).join(trades.filter(F.col("side") == side)
+                                         .select(F.col("trade_id").alias("target_id")), "target_id", "left_semi")
+        return (posts.join(lines.withColumnRenamed("trade_id", "target_id"), "target_id")
+                .select("animal_id", "seq", F.lit(value).alias("v")))
+
+    def recorded(form: str, value: int | bool) -> DataFrame:
+        posts = V.trade_posts(t, (form,)).filter(F.col("reject_reason").isNull())
+        return posts.select(F.explode("animal_ids").alias("animal_id"), "seq", F.lit(value).alias("v"))
+
+    deaths = (V.posts_of(t, "animal_dead").join(t.animals.select(F.col("animal_id").alias("target_id")), "target_id",
+                                                "left_semi")
+              .select(F.col("target_id").alias("animal_id"), "seq", F.lit(DEAD).alias("v")))
+    status = (recorded("sale_new", SOLD).unionByName(voided("sale_void", "sale", AVAILABLE)).unionByName(deaths)
+              .groupBy("animal_id").agg(F.max(F.struct("seq", "v"))["v"].cast("bigint").alias("_status")))
+    assigned = (recorded("purchase_new", True).unionByName(voided("purchase_void", "purchase", False))
+                .groupBy("animal_id").agg(F.max(F.struct("seq", "v"))["v"].alias("_assigned")))
+    return (animals.join(status, "animal_id", "left").join(assigned, "animal_id", "left")
+            .withColumn("status_id", F.coalesce("_status", "status_id"))
+            .withColumn("is_assigned", F.coalesce("_assigned", "is_assigned"))
+            .select(*SCHEMAS["animals"].fieldNames()))
+
+
 def write_tables(tables: dict[str, DataFrame], path: str) -> None:
     for name, df in tables.items():
         clustered(name, df).write.mode("errorifexists").parquet(f"{path}/{name}")

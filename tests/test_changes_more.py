@@ -120,3 +120,18 @@ def test_stream_apply_applies_each_post_once_across_restarts(spark):
     assert log == [(1, None, 0), (2, "taken", 1), (3, None, 1)]
     latest = spark.read.parquet(f"{home}/out/snapshots/batch=1/staff")
     assert sorted((r.username, r.is_active) for r in latest.collect()) == [("amin", False), ("aruiz", True)]
+
+
+def test_apply_settles_status_by_the_last_post_of_any_kind(spark):
+    from herdbook.plans import nightly
+    ok = dict(traded_on="2024-01-01", counterparty_id="1", amount="100", document_url="d.pdf")
+    t = ranch(spark, animals=[animal(1, "A1"), animal(2, "A2"), animal(3, "A3", status_id=2)],
+              trades=[(7, "sale", D("2023-01-01"), 1, 50.0, "x.pdf", 1, 1)], trade_lines=[(1, 7, 3)],
+              staff=[(1, "Ad", "Min", "amin", True, True)], counterparties=[(1, "Sub", None, None, "T", "R", 2)],
+              form_posts=[post(1, "animal_dead", target_id=1), post(2, "sale_new", animal_ids=[1], kind="single", **ok),
+                          post(3, "sale_new", animal_ids=[2], kind="single", **ok),
+                          post(4, "animal_dead", target_id=2),
+                          post(5, "animal_dead", target_id=3), post(6, "sale_void", target_id=7)])
+    tables, log = nightly.form_posts_apply(t)
+    assert {r.animal_id: r.status_id for r in tables["animals"].collect()} == {1: 2, 2: 3, 3: 1}
+    assert {r.seq for r in log.filter("reject_reason IS NULL").collect()} == {1, 2, 3, 4, 5, 6}
