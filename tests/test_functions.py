@@ -60,3 +60,20 @@ def test_positive_digits_have_no_upper_bound(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.p for r in df.select(is_positive_digits("v").alias("p")).collect()]
     assert got == [True, False, False, True, True, False, False, False, False, False]
+
+
+def test_number_rows_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = st.tuples(st.integers(0, 5), st.integers(0, 10 ** 6))
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(pairs, min_size=1, max_size=300, unique_by=lambda x: x[1]), st.integers(1, 9))
+    def check(rows, parts):
+        df = spark.createDataFrame(rows, "g long, k long").repartition(parts)
+        got = [(r.position, r.g, r.k) for r in number_rows(df, ["g", "k"]).collect()]
+        want = [(i + 1, g, k) for i, (g, k) in enumerate(sorted(rows))]
+        assert sorted(got) == want
+
+    check()
