@@ -49,7 +49,5 @@ def assign_keys(df: DataFrame, order: list[Column | str], key: str, after: Colum
     ``after`` is usually the largest key already in use; like a database
     sequence, keys never collide with stored ones.
     """
-    numbered = number_rows(df, order, name="_k", start=1)
-    if isinstance(after, int):
-        return numbered.withColumn(key, F.col("_k") + F.lit(after)).drop("_k")
-    return numbered.withColumn(key, F.col("_k") + after).drop("_k")
+    after = F.lit(after) if isinstance(after, int) else after
+    return number_rows(df, order, name="_k", start=1).withColumn(key, F.col("_k") + after).drop("_k")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.joins import broadcast_if_small
-from herdbook.functions.ordering import number_rows
+from herdbook.functions.ordering import assign_keys
 from herdbook.functions.text import is_empty, iso_day
 from herdbook.operators import validation as V
 from herdbook.operators.feed import current_feed_lots
@@ -47,8 +47,7 @@ def _rejected(posts: DataFrame, reason: Column) -> DataFrame:
 
 def _with_new_keys(rows: DataFrame, order: list, key: str, table: DataFrame, table_key: str) -> DataFrame:
     """Number ``rows`` in ``order`` and key them after the largest stored ``table_key``."""
-    base = table.agg(F.coalesce(F.max(table_key), F.lit(0))).scalar()
-    return number_rows(rows, order, name="_k").withColumn(key, F.col("_k") + base).drop("_k")
+    return assign_keys(rows, order, key, table.agg(F.coalesce(F.max(table_key), F.lit(0))).scalar())
 
 
 def _last(*cols: str) -> Column:
