@@ -50,7 +50,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage."""
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    An eager checkpoint computes the plan once, writing the files as it goes,
+    so the frame is not persisted first.
+    """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
