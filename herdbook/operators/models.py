@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from herdbook.functions.costs import distinct_shares
 from herdbook.functions.joins import broadcast_if_small
 from herdbook.schema import AVAILABLE, DEAD
+from herdbook.runtime import report_date
 from herdbook.sources.tables import Ranch
 
 AGE_BIN_DAYS = 30
@@ -168,7 +169,7 @@ def mortality_risk_model(t: Ranch) -> DataFrame:
 
 
 def weight_growth_model_job(spark: SparkSession, root: str) -> DataFrame:
-    return weight_growth_model(Ranch.open(spark, root))
+    return weight_growth_model(Ranch.open(spark, root), report_date(spark, "2024-06-15"))
 
 
 def mortality_risk_model_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdbook.runtime import checkpointed
+from herdbook.runtime import checkpointed, report_date
 from herdbook.sources.tables import Ranch
 
 
@@ -44,7 +44,7 @@ def exposure_tracing(t: Ranch, disease_id: int = 1, as_of="2024-06-15", days: in
 
 
 def exposure_tracing_job(spark: SparkSession, root: str) -> DataFrame:
-    return exposure_tracing(Ranch.open(spark, root))
+    return exposure_tracing(Ranch.open(spark, root), as_of=report_date(spark, "2024-06-15"))
 
 
 EXPOSURE_TRACING_SQL = """
