@@ -85,3 +85,26 @@ def test_trade_posts_kinds(spark):
     ])
     assert verdicts(V.validate_trade_posts(t)) == {1: None, 2: "animals", 3: "animals", 4: None, 5: "animals",
                                                    6: "amount", 7: "document"}
+
+
+def test_one_verdict_per_distinct_post_on_odd_rows(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from herdbook.sources.tables import Ranch
+    t = Ranch.open(spark, odd_dir)
+    posts = t.form_posts.select("seq", "form").distinct()
+    checks = [(V.validate_animal_posts, ("animal_new", "animal_edit")),
+              (V.validate_counterparty_posts, ("counterparty_new", "counterparty_edit")),
+              (V.validate_feed_lot_posts, ("feed_lot_new", "feed_lot_edit")),
+              (V.validate_feeding_posts, ("feeding_new",)),
+              (V.validate_medicine_posts, ("medicine_new", "medicine_edit")),
+              (V.validate_treatment_posts, ("treatment_new", "treatment_edit")),
+              (V.validate_weighing_posts, ("weighing_new", "weighing_edit")),
+              (V.validate_trade_posts, ("purchase_new", "sale_new"))]
+    for validator, forms in checks:
+        got = validator(t)
+        assert got.count() == got.select("seq").distinct().count()
+        want = {r.seq for r in posts.filter(F.col("form").isin(*forms)).collect()}
+        assert {r.seq for r in got.collect()} == want, validator.__name__
+    every = V.all_verdicts(t)
+    assert every.count() == every.select("seq").distinct().count() == posts.select("seq").distinct().count()
