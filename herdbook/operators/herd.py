@@ -238,3 +238,36 @@ WITH typed AS (SELECT DISTINCT fields.tag AS tag FROM form_posts
 own AS (SELECT tag, MIN(animal_id) AS animal_id, COUNT(*) AS n FROM animals GROUP BY tag)
 SELECT typed.tag, own.animal_id, COALESCE(own.n, 0) AS match_count FROM typed LEFT JOIN own USING (tag)
 """
+
+
+# Age bands of the herd profile: (label, first day of age, first day past it).
+AGE_BANDS = [("under_6_months", 0, 183), ("6_to_12_months", 183, 365), ("1_to_2_years", 365, 730),
+             ("2_to_3_years", 730, 1095), ("over_3_years", 1095, None)]
+
+
+def herd_age_profile(t: Ranch, as_of=REPORT_DATE) -> DataFrame:
+    """Head count and mean stored weight per status and age band on ``as_of``.
+
+    Animals born after ``as_of`` fall in the band 'not_born_yet'.
+    """
+    age = F.datediff(F.lit(dt.date.fromisoformat(str(as_of))), "born_on")
+    band = F.when(age < 0, F.lit("not_born_yet"))
+    for label, lo, hi in AGE_BANDS:
+        band = band.when(age < hi, F.lit(label)) if hi is not None else band.otherwise(F.lit(label))
+    return (t.animals.groupBy("status_id", band.alias("age_band"))
+            .agg(F.count(F.lit(1)).alias("head_count"),
+                 F.avg(F.col("weight_kg").cast("double")).alias("avg_weight_kg")))
+
+
+def herd_age_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return herd_age_profile(Ranch.open(spark, root), report_date(spark, REPORT_DATE))
+
+
+HERD_AGE_PROFILE_SQL = """
+WITH a AS (SELECT status_id, DATE '2024-06-15' - born_on AS age, CAST(weight_kg AS DOUBLE) AS w FROM animals)
+SELECT status_id,
+       CASE WHEN age < 0 THEN 'not_born_yet' WHEN age < 183 THEN 'under_6_months' WHEN age < 365 THEN '6_to_12_months'
+            WHEN age < 730 THEN '1_to_2_years' WHEN age < 1095 THEN '2_to_3_years' ELSE 'over_3_years' END,
+       COUNT(*), AVG(w)
+FROM a GROUP BY 1, 2
+"""
