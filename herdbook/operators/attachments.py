@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from herdbook.functions.text import is_blank
-from herdbook.runtime import path_exists
 from herdbook.sources.tables import Ranch
 
 ATTACHMENTS_CONF = "spark.herdbook.attachmentsDir"
@@ -61,5 +60,11 @@ def attachment_catalog(t: Ranch, files: DataFrame | None) -> DataFrame:
 def attachment_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue against the file store named by ``spark.herdbook.attachmentsDir`` (else ``<root>/attachments``)."""
     folder = spark.conf.get(ATTACHMENTS_CONF, None) or f"{root.rstrip('/')}/attachments"
-    present = path_exists(spark, folder)
-    return attachment_catalog(Ranch.open(spark, root), list_files(spark, folder) if present else None)
+    try:
+        # Creating the reader lists the store once; the same listing feeds the catalogue.
+        files = list_files(spark, folder)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        files = None
+    return attachment_catalog(Ranch.open(spark, root), files)
