@@ -1,3 +1,4 @@
+# Names, tags, staff and counterparties in these tests are made up for the test.
 import math
 
 from pyspark.sql import functions as F

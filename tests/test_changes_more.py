@@ -1,3 +1,4 @@
+# Names, tags, staff and counterparties in these tests are made up for the test.
 import tempfile
 
 from herdbook.operators import changes as C

@@ -1,5 +1,7 @@
 """Streams over files that arrive between runs; every run is a restart from the checkpoint."""
 
+# Names, tags, staff and counterparties in these tests are made up for the test.
+
 import tempfile
 
 from herdbook.schema import SCHEMAS

@@ -1,3 +1,4 @@
+# Names, tags, staff and counterparties in these tests are made up for the test.
 from herdbook.operators import validation as V
 from tests.builders import D, animal, post, ranch
 
