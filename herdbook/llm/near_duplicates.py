@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from herdbook.llm.common import read_corpus
 from herdbook.llm.shingles import (SKETCH_BINS, links_within, may_be_similar, shingle_set, signatures, similar, sketch)
@@ -30,18 +31,21 @@ BLOCK_SETS = 1_024
 SENT_IDS = 500_000
 
 
+def _set_id(shingles: np.ndarray) -> int:
+    """A signed 64-bit hash of a whole set; 0 for the empty one."""
+    key = xxh3_64_intdigest(shingles.tobytes()) if len(shingles) else 0
+    return key - (1 << 64) if key >> 63 else key
+
+
 def _sets(docs: DataFrame) -> DataFrame:
     """Per document its set's size, id and sketch; 0 is the empty set's id."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh3_64_intdigest
-
         for batch in batches:
             found = []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py())
-                key = xxh3_64_intdigest(shingles.tobytes()) if len(shingles) else 0
-                found.append((len(shingles), key - (1 << 64) if key >> 63 else key, sketch(shingles)))
+                found.append((len(shingles), _set_id(shingles), sketch(shingles)))
             n, ids, marks = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(marks, pa.binary())],
                                              ["doc_id", "n_shingles", "set_id", "sketch"])
@@ -53,22 +57,20 @@ def _signature_rows(docs: DataFrame, percent: int) -> DataFrame:
     """(signature, set_id) of every set; a task lists equal sets once."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh3_64_intdigest
-
         seen: set[int] = set()
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 keys, found = [], []
                 for text in batch["text"].slice(start, 256):
                     shingles = shingle_set(text.as_py())
-                    key = xxh3_64_intdigest(shingles.tobytes())
+                    key = _set_id(shingles)
                     if len(shingles) and key not in seen:
                         seen.add(key)
                         keys.append(key)
                         found.append(signatures(shingles, percent))
                 if keys:
-                    owner = np.repeat(np.array(keys, np.uint64), [len(f) for f in found])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(owner.view(np.int64))], ["signature", "set_id"])
+                    owner = np.repeat(np.array(keys, np.int64), [len(f) for f in found])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(owner)], ["signature", "set_id"])
 
     return docs.select("text").mapInArrow(sign, "signature long, set_id long")
 
@@ -80,11 +82,12 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame, first: DataFrame) -> DataFr
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["set_id"], pa.array([shingle_set(t.as_py()).tobytes() for t in batch["text"]], pa.binary())], ["set_id", "shingles"])
+            found = [(key, shingles.tobytes()) for key, text in zip(batch["set_id"].to_pylist(), batch["text"])
+                     if _set_id(shingles := shingle_set(text.as_py())) == key]  # a repeated doc_id may have other texts
+            keys, sets = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.binary())], ["set_id", "shingles"])
 
-    # A repeated doc_id may have several texts: the set's own is the one that counts.
-    return picked.select("set_id", "text").mapInArrow(read, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    return picked.select("set_id", "text").mapInArrow(read, "set_id long, shingles binary")
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
@@ -167,7 +170,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     buckets = (_signature_rows(docs, percent)
                .withColumns({"least": F.min("set_id").over(alike), "most": F.max("set_id").over(alike)})
                .where("least < most").select("signature", "set_id").distinct())
-    buckets = checkpointed(buckets.withColumn("size", F.count("*").over(alike)))
+    # Copies share many signatures: buckets with the same sets count once.
+    members = F.xxhash64(F.bit_xor(F.xxhash64("set_id")).over(alike), F.sum(F.lit(1)).over(alike))
+    buckets = checkpointed(buckets.select(members.alias("signature"), "set_id", F.count("*").over(alike).alias("size")).distinct())
 
     meets = buckets.groupBy("set_id").agg(F.sum("size").alias("meets"))
     hub = F.max(F.struct("meets", "set_id")).over(alike)["set_id"]

@@ -96,12 +96,12 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-SKETCH_BINS = 128
+SKETCH_BINS = 256
 
 
 def sketch(shingles: np.ndarray) -> bytes:
     """How many shingles fall in each of SKETCH_BINS bins, 255 at most."""
-    return np.minimum(np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=SKETCH_BINS), 255).astype(np.uint8).tobytes()
+    return np.minimum(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=SKETCH_BINS), 255).astype(np.uint8).tobytes()
 
 
 def may_be_similar(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray, percent: int) -> np.ndarray:
