@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from herdbook.functions.costs import distinct_shares
 from herdbook.functions.joins import broadcast_if_small
 from herdbook.schema import AVAILABLE, DEAD
-from herdbook.runtime import report_date
+from herdbook.runtime import checkpointed, report_date
 from herdbook.sources.tables import Ranch
 
 AGE_BIN_DAYS = 30
@@ -90,7 +90,8 @@ def predict_weight(curve: DataFrame, rows: DataFrame) -> DataFrame:
 def weight_growth_model(t: Ranch, as_of="2024-06-15") -> DataFrame:
     """Predicted weight of every available animal on ``as_of``."""
     rows = growth_training_rows(t)
-    curve = fit_growth_curve(rows.filter(F.col("animal_id") % GROWTH_HOLDOUT != 0))
+    # The prediction uses the curve, a few rows per breed, several times.
+    curve = checkpointed(fit_growth_curve(rows.filter(F.col("animal_id") % GROWTH_HOLDOUT != 0)))
     day = F.lit(dt.date.fromisoformat(str(as_of)))
     herd = t.animals.filter(F.col("status_id") == AVAILABLE).select(
         "animal_id", "breed_id", F.datediff(day, "born_on").alias("age_days"))
@@ -100,7 +101,8 @@ def weight_growth_model(t: Ranch, as_of="2024-06-15") -> DataFrame:
 def growth_holdout_error(t: Ranch) -> DataFrame:
     """Median absolute percentage error on held-out weighings (one row)."""
     rows = growth_training_rows(t)
-    curve = fit_growth_curve(rows.filter(F.col("animal_id") % GROWTH_HOLDOUT != 0))
+    # The prediction uses the curve, a few rows per breed, several times.
+    curve = checkpointed(fit_growth_curve(rows.filter(F.col("animal_id") % GROWTH_HOLDOUT != 0)))
     held = predict_weight(curve, rows.filter(F.col("animal_id") % GROWTH_HOLDOUT == 0))
     ape = F.abs(F.col("predicted_weight_kg") - F.col("weight_kg")) / F.col("weight_kg")
     return held.agg(F.percentile(ape, 0.5).alias("mdape"), F.count(F.lit(1)).alias("weighings"))
