@@ -152,7 +152,9 @@ def delete_animals(t: Ranch) -> Changes:
               .join(weigh, "animal_id", "left")
               .select("animal_id", "outcome", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
                                                  ["feedings_removed", "treatments_removed", "weighings_removed"]]))
-    verdict = posts.join(judged.withColumnRenamed("animal_id", "target_id"), "target_id", "left")
+    # Null-safe: a post without a target is quarantined as unknown, too.
+    outcomes = judged.select(F.col("animal_id").alias("_target"), "outcome")
+    verdict = posts.join(outcomes, F.col("target_id").eqNullSafe(F.col("_target")), "left").drop("_target")
     rejects = _rejected(verdict.filter(F.col("outcome") != "deleted"), F.col("outcome"))
     rewritten = {name: t.table(name).join(deleted, "animal_id", "left_anti")
                  for name in ("animals", "feedings", "treatments", "weighings")}

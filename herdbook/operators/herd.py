@@ -37,9 +37,10 @@ def animals_by_status(t: Ranch, status_id: int = AVAILABLE) -> DataFrame:
 def animal_search(t: Ranch, text: str = "lu", status_id: int = AVAILABLE) -> DataFrame:
     """Animals in a status whose lower-cased name or tag is LIKE ``%text%``.
 
-    ``%`` and ``_`` typed in the text act as wildcards; the text is not trimmed.
+    ``%`` and ``_`` typed in the text act as wildcards, a backslash stands for
+    itself; the text is not trimmed.
     """
-    pattern = F.lower(F.lit("%" + text + "%"))
+    pattern = F.lower(F.lit("%" + text.replace("\\", "\\\\") + "%"))
     hit = F.like(F.lower("name"), pattern) | F.like(F.lower("tag"), pattern)
     return (t.animals.filter((F.col("status_id") == status_id) & hit)
             .select("animal_id", "tag", "name", "breed_id", _d("size_m"), _d("weight_kg")))

@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdbook.functions.text import ascii_integer
 from herdbook.operators import changes as C
 from herdbook.operators import validation as V
 from herdbook.operators.trade import purchase_ledger, sales_ledger
@@ -28,7 +29,7 @@ from herdbook.plans.ingest import clustered, snapshot_checks, write_snapshot
 from herdbook.plans.refresh import dashboard_refresh
 from herdbook.plans.reports import animal_dossiers
 from herdbook.runtime import checkpointed, new_run_dir, output_root, path_exists, report_date
-from herdbook.schema import AVAILABLE, DEAD, SCHEMAS, SOLD, TABLES
+from herdbook.schema import AVAILABLE, BOUGHT, DEAD, PRIMARY_KEYS, SCHEMAS, SOLD, TABLES
 from herdbook.sources.tables import Ranch
 
 # Stages in order, each with the forms it applies.
@@ -77,7 +78,7 @@ def _last_post_wins(t: Ranch, animals: DataFrame) -> DataFrame:
     """Status and assignment of each animal from its highest-seq accepted post of any kind.
 
     Sales (sold), sale voids (available) and deaths (dead) all set the status,
-    purchases and purchase voids the assignment; stages run kind by kind, so
+    purchases, purchase voids and edits to a bought animal the assignment; stages run kind by kind, so
     the last word across kinds is settled here by seq.  Only trades stored
     before the batch can be voided (new trades get new ids).
     """
@@ -99,7 +100,11 @@ def _last_post_wins(t: Ranch, animals: DataFrame) -> DataFrame:
               .select(F.col("target_id").alias("animal_id"), "seq", F.lit(DEAD).alias("v")))
     status = (recorded("sale_new", SOLD).unionByName(voided("sale_void", "sale", AVAILABLE)).unionByName(deaths)
               .groupBy("animal_id").agg(F.max(F.struct("seq", "v"))["v"].cast("bigint").alias("_status")))
-    assigned = (recorded("purchase_new", True).unionByName(voided("purchase_void", "purchase", False))
+    # An animal edited to be a bought one awaits its purchase record again.
+    edited = (V.animal_posts(t).filter((F.col("form") == "animal_edit") & F.col("reject_reason").isNull()
+                                       & (ascii_integer(V.field("origin_id")) == BOUGHT))
+              .select(F.col("target_id").alias("animal_id"), "seq", F.lit(False).alias("v")))
+    assigned = (recorded("purchase_new", True).unionByName(voided("purchase_void", "purchase", False)).unionByName(edited)
                 .groupBy("animal_id").agg(F.max(F.struct("seq", "v"))["v"].alias("_assigned")))
     return (animals.join(status, "animal_id", "left").join(assigned, "animal_id", "left")
             .withColumn("status_id", F.coalesce("_status", "status_id"))
@@ -130,11 +135,30 @@ def _state_dir(spark: SparkSession, job: str, root: str) -> str:
     return f"{output_root(spark)}/{job}/source={key}"
 
 
+def _carried_forward(spark: SparkSession, snap: Ranch, last_run: str) -> Ranch:
+    """The tables the last run left, with the rows that have entered the extracts since.
+
+    An extract's new row takes the place of an applied one with its key: the
+    record system numbers the posts it has applied itself in the same way.
+    """
+    left = Ranch.open(spark, f"{last_run}/tables", fmt="parquet_dir", distinct=True)
+    seen = Ranch.open(spark, f"{last_run}/snapshot", fmt="parquet_dir", distinct=True)
+    tables = {}
+    for name in TABLES:
+        key = PRIMARY_KEYS[name]
+        new = snap.table(name).join(seen.table(name).select(key), key, "left_anti").select(*SCHEMAS[name].fieldNames())
+        kept = left.table(name).join(new.select(key), key, "left_anti").select(*SCHEMAS[name].fieldNames())
+        tables[name] = kept.unionByName(new)
+    return Ranch(spark, None, frames=tables, distinct=True)
+
+
 def nightly_ranch_run(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Ingest, apply posts not applied by earlier runs, refresh the dashboard, write the reports.
 
-    The highest applied seq of each run is recorded beside the runs, so a rerun
-    applies only newer posts.  Returns a manifest: one row per dataset written.
+    Each run starts from the tables the last one left.  The seqs it applies are
+    recorded beside the runs, so every post is applied once, also one that
+    arrives after posts with a higher seq.  Returns a manifest: one row per
+    dataset written.
     """
     as_of = as_of or report_date(spark, "2024-06-15")
     state = _state_dir(spark, "nightly_ranch_run", root)
@@ -142,11 +166,14 @@ def nightly_ranch_run(spark: SparkSession, root: str, as_of: str | None = None)
     raw = Ranch.open(spark, root)
     snap = write_snapshot(spark, raw, run_dir)
     snapshot_checks(raw, snap).write.parquet(f"{run_dir}/checks")
-    marks = (spark.read.schema("max_seq long, run string").parquet(f"{state}/applied")
-             if path_exists(spark, f"{state}/applied") else spark.createDataFrame([], "max_seq long, run string"))
-    done = marks.agg(F.coalesce(F.max("max_seq"), F.lit(-1))).scalar()
-    new_posts = snap.form_posts.filter(F.col("seq") > done)
-    tables, log = form_posts_apply(snap.with_tables(form_posts=new_posts))
+    # One row per applied seq, and one without a seq for each finished run.
+    applied = "seq long, run string"
+    done = (spark.read.schema(applied).parquet(f"{state}/applied_posts") if path_exists(spark, f"{state}/applied_posts")
+            else spark.createDataFrame([], applied))
+    last_run = done.agg(F.max("run").alias("run")).first().run  # their names rise with time
+    new_posts = checkpointed(snap.form_posts.join(done.select("seq"), "seq", "left_anti").select(*snap.form_posts.columns))
+    base = _carried_forward(spark, snap, last_run) if last_run else snap
+    tables, log = form_posts_apply(base.with_tables(form_posts=new_posts))
     tables["form_posts"] = snap.form_posts
     write_tables(tables, f"{run_dir}/tables")
     log.write.parquet(f"{run_dir}/verdicts")
@@ -157,9 +184,8 @@ def nightly_ranch_run(spark: SparkSession, root: str, as_of: str | None = None)
                "animal_dossiers": animal_dossiers(current)}
     for kind, df in reports.items():
         df.write.parquet(f"{run_dir}/reports/{kind}")
-    (spark.read.parquet(f"{run_dir}/verdicts").agg(F.max("seq").alias("max_seq"))
-     .where(F.col("max_seq").isNotNull())
-     .withColumn("run", F.lit(run_dir)).write.mode("append").parquet(f"{state}/applied"))
+    (spark.read.parquet(f"{run_dir}/verdicts").select("seq").union(spark.range(1).select(F.lit(None).cast("long")))
+     .withColumn("run", F.lit(run_dir)).write.mode("append").parquet(f"{state}/applied_posts"))
     datasets = ([f"checks"] + [f"tables/{n}" for n in TABLES] + ["verdicts", "dashboard/headline"]
                 + [f"reports/{k}" for k in reports])
     parts = [spark.read.parquet(f"{run_dir}/{d}").agg(F.count(F.lit(1)).alias("rows"))

@@ -1,9 +1,9 @@
 """Stream sources, state folders and idempotent partition writes.
 
-Every streaming job keeps its checkpoint in the session's shared checkpoint
-folder and its result tables under the output root, both in a folder derived
-from the job name and the source location, so that stopping and restarting a
-job resumes where it stopped.  Sinks are ``foreachBatch`` functions that stay
+Every streaming job keeps its checkpoint and its result tables under the output
+root, in a folder derived from the job name and the source location, so that
+stopping and restarting a job, also in a new application, resumes where it
+stopped.  Sinks are ``foreachBatch`` functions that stay
 correct when Spark replays a micro-batch after a failure: new rows are
 anti-joined with what is already stored, and only the partitions a batch
 touches are recomputed and overwritten.
@@ -17,31 +17,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from herdbook.runtime import checkpoint_dir, output_root
+from herdbook.runtime import output_root
 from herdbook.schema import SCHEMAS
 
 
 def table_stream(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name``: ``<root>/<name>.parquet`` files, or the folder ``<root>/<name>``."""
+    """Stream the files of table ``name``, or those in the folder ``<root>/<name>``.
+
+    The first are ``<root>/<name>.parquet`` and later arrivals beside it, whose
+    names continue with a dot or a dash (``<name>-2024-06-01.parquet``), each a
+    file or a folder of files.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "parquet":
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+        return reader.parquet(f"{root.rstrip('/')}/{name}[.-]*parquet")
     return reader.format("parquet" if fmt == "parquet_dir" else fmt).load(f"{root.rstrip('/')}/{name}")
 
 
 # Bumped whenever a job's state or result layout changes, so that a new layout
 # never resumes from an old checkpoint.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def stream_home(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
-    """(checkpoint folder, table folder) of ``job`` reading from ``root``."""
+    """(checkpoint folder, table folder) of ``job`` reading from ``root``.
+
+    Both lie under the output root, which stays the same from one application
+    to the next; the session's own checkpoint folder does not.
+    """
     key = hashlib.sha1(root.encode()).hexdigest()[:12]
-    ckpt = f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}/{STATE_LAYOUT}/source={key}"
-    return ckpt, f"{output_root(spark)}/streams/{job}/{STATE_LAYOUT}/source={key}"
+    home = f"{output_root(spark)}/streams/{job}/{STATE_LAYOUT}/source={key}"
+    return f"{home}/progress", f"{home}/tables"
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partitions: list[str]) -> None:

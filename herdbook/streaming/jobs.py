@@ -183,9 +183,12 @@ DELIVERY_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType())])
 PASSED_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("form", T.StringType())])
 
+# Forms that claim keys of one kind against each other.
+SISTER_FORMS = (("animal_new", "animal_edit"), ("counterparty_new", "counterparty_edit"))
+
 
 def claim_key():
-    """The key a post claims against lower-seq posts of its form, NULL when it claims none."""
+    """The key a post claims against lower-seq posts of its form and its sister form, NULL when it claims none."""
     f = V.field
     return (F.when(F.col("form").isin("animal_new", "animal_edit"), F.concat(F.lit("tag:"), f("tag")))
             .when(F.col("form").isin("counterparty_new", "counterparty_edit"),
@@ -202,20 +205,23 @@ def form_posts_validation_stream(spark: SparkSession, source: DataFrame, stored:
     """Validate posts as they arrive, in seq order against the stored tables.
 
     Distinct posts are kept in a table partitioned by form.  A verdict depends
-    only on the post and the lower-seq posts of its form that claim the same
-    key (tag, registry code, feeding date and lot, username), so each batch
+    only on the post and the lower-seq posts that claim the same key (tag, registry code, feeding date and lot, username), so each batch
     judges its new posts together with the stored posts sharing a key with
     them: a late post with a lower seq still claims its key first, and the
-    work per batch follows the batch, not all posts seen.  Accepted seqs are
-    passed on once, into ``accepted``; deliveries are counted per batch id, so a
-    replayed batch overwrites its own count.
+    work per batch follows the batch, not all posts seen.  A post is judged
+    until it has a verdict, so a batch replayed after a stop loses none.
+    ``accepted`` and ``quarantine`` hold each seq once, by its verdict as it
+    stands: a seq whose key a late post claims first moves from one to the
+    other.  Deliveries are counted per batch id, so a replayed batch overwrites
+    its own count.
     """
     posts_path, verdicts_path = f"{home}/posts", f"{home}/verdicts"
     deliveries_path, accepted_path = f"{home}/deliveries", f"{home}/accepted"
     ensure_table(spark, posts_path, POSTS_SCHEMA, ["form_part"])
     ensure_table(spark, verdicts_path, VERDICT_SCHEMA, ["form"])
     ensure_table(spark, deliveries_path, DELIVERY_SCHEMA, ["batch_id"])
-    ensure_table(spark, accepted_path, PASSED_SCHEMA, [])
+    ensure_table(spark, accepted_path, PASSED_SCHEMA, ["form"])
+    ensure_table(spark, f"{home}/quarantine", VERDICT_SCHEMA, ["form"])
     post_cols = stored.form_posts.columns
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -224,22 +230,24 @@ def form_posts_validation_stream(spark: SparkSession, source: DataFrame, stored:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(deliveries_path))
         arrived = batch.dropDuplicates(["seq"]).withColumn("form_part", F.col("form"))
-        touched = touched_filter(arrived, ["form_part"])
-        known = read_table(spark, posts_path, POSTS_SCHEMA).filter(touched)
-        fresh = checkpointed(arrived.join(known.select("seq"), "seq", "left_anti"))
-        fresh.write.mode("append").partitionBy("form_part").parquet(posts_path)
+        # A form each: a few values.
+        forms = {r.form_part for r in arrived.select("form_part").distinct().collect()}
+        forms = sorted(forms.union(*[pair for pair in SISTER_FORMS if forms.intersection(pair)]))
+        known = checkpointed(read_table(spark, posts_path, POSTS_SCHEMA).filter(F.col("form_part").isin(forms)))
+        unseen = arrived.join(known.select("seq"), "seq", "left_anti")
+        verdicts = read_table(spark, verdicts_path, VERDICT_SCHEMA).filter(F.col("form").isin(forms))
+        fresh = checkpointed(arrived.join(verdicts.select("seq"), "seq", "left_anti"))
+        unseen.write.mode("append").partitionBy("form_part").parquet(posts_path)
         keys = fresh.select(claim_key().alias("_key")).where(F.col("_key").isNotNull()).distinct()
         sharing = known.withColumn("_key", claim_key()).join(keys, "_key", "left_semi").drop("_key")
         judged_posts = fresh.unionByName(sharing).dropDuplicates(["seq"]).select(*post_cols)
         judged = checkpointed(V.all_verdicts(stored.with_tables(form_posts=judged_posts)))
-        previous = read_table(spark, verdicts_path, VERDICT_SCHEMA).filter(touched_filter(
-            judged.withColumnRenamed("form", "f").select(F.col("f").alias("form")), ["form"]))
-        merged = checkpointed(previous.join(judged.select("seq"), "seq", "left_anti")
+        merged = checkpointed(verdicts.join(judged.select("seq"), "seq", "left_anti")
                               .unionByName(judged.select("seq", "reject_reason", "form")))
-        overwrite_partitions(merged, verdicts_path, ["form"])
-        passed = read_table(spark, accepted_path, PASSED_SCHEMA)
-        (judged.filter(F.col("reject_reason").isNull()).select("seq", "form")
-         .join(passed.select("seq"), "seq", "left_anti").write.mode("append").parquet(accepted_path))
+        # The verdicts come last: until they are written, a replay judges the same posts again.
+        for rows, path in ((merged.filter(F.col("reject_reason").isNull()).select("seq", "form"), accepted_path),
+                           (merged.filter(F.col("reject_reason").isNotNull()), f"{home}/quarantine"), (merged, verdicts_path)):
+            overwrite_partitions(rows, path, ["form"])
 
     run_available(source.writeStream.foreachBatch(apply_batch), checkpoint)
     deliveries = read_table(spark, deliveries_path, DELIVERY_SCHEMA).groupBy("seq").agg(
@@ -316,9 +324,10 @@ def form_posts_stream_apply(spark: SparkSession, source: DataFrame, root: str, c
         fresh = checkpointed(batch.dropDuplicates(["seq"]).join(log.select("seq"), "seq", "left_anti"))
         snapshot = f"{home}/snapshots/batch={batch_id}"
         tables, verdicts = form_posts_apply(base.with_tables(form_posts=fresh))
-        tables["form_posts"] = base.form_posts.unionByName(fresh.select(*base.form_posts.columns))
+        # The stored posts may hold the arriving ones already.
+        tables["form_posts"] = base.form_posts.unionByName(fresh.select(*base.form_posts.columns)).dropDuplicates(["seq"])
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{snapshot}/{name}")
+            (df if last else df.distinct()).write.mode("overwrite").parquet(f"{snapshot}/{name}")
         (verdicts.withColumn("snapshot", F.lit(snapshot)).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .select(*APPLIED_SCHEMA.fieldNames())
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")

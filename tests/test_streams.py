@@ -84,7 +84,9 @@ def test_validation_stream_judges_in_seq_order_not_arrival_order(spark):
     final = {r.seq: (r.reject_reason, r.deliveries) for r in run().collect()}
     assert final == {1: (None, 1), 2: ("tag_taken", 2), 5: (None, 1), 6: ("target", 1)}
     accepted = spark.read.parquet(f"{home}/out/accepted").collect()
-    assert sorted(r.seq for r in accepted) == [1, 2, 5]
+    assert sorted(r.seq for r in accepted) == [1, 5]
+    quarantine = spark.read.parquet(f"{home}/out/quarantine").collect()
+    assert sorted((r.seq, r.reject_reason) for r in quarantine) == [(2, "tag_taken"), (6, "target")]
 
 
 def test_daily_treatment_cost_stream_matches_batch(spark):
