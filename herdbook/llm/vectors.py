@@ -57,7 +57,8 @@ def search_blocks(candidates: DataFrame, queries: DataFrame, n_shards: int, n_bl
     key = ["dim", "shard", "block"]
     everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = candidates.withColumn("block", everywhere(n_blocks))
-    right = (queries.withColumn("block", F.pmod(F.hash("row_key"), F.lit(n_blocks)))
+    # Both sides come from one table: renaming tells their columns apart.
+    right = (queries.toDF(*queries.columns).withColumn("block", F.pmod(F.hash("row_key"), F.lit(n_blocks)))
              .withColumn("shard", everywhere(n_shards)))
     return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(search, HITS.format(score))
 
