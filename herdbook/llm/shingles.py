@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 from itertools import combinations
+from math import exp
 
 import numpy as np
 
@@ -62,6 +63,17 @@ def _band_ends(percent: int, upto: int) -> tuple[int, ...]:
     return tuple(ends)
 
 
+def _parts_for_many(differences: int) -> int:
+    """Partitions enough that some hold no difference.
+
+    One more than the differences always is.  Many differences dealt by hash
+    fall together, and fewer partitions do: the chance that none of n is left
+    without one is about exp(-n * exp(-differences / n)), held below 1e-12.
+    """
+    certain = differences + 2 + differences // 10
+    return next((n for n in range(differences // 16 + 1, certain) if n * exp(-differences / n) >= 28), certain)
+
+
 @lru_cache(None)
 def _dealing(differences: int) -> tuple[int, int, np.ndarray]:
     """How to deal shingles for at most so many differences: partitions, sub-partitions, and subsets of the latter."""
@@ -70,7 +82,7 @@ def _dealing(differences: int) -> tuple[int, int, np.ndarray]:
     elif differences <= 20:
         parts, subs, lost = differences // 2 + 1, 3, 1
     else:
-        parts, subs, lost = differences + 2 + differences // 10, 1, 0
+        parts, subs, lost = _parts_for_many(differences), 1, 0
     return parts, subs, np.array(list(combinations(range(subs), subs - lost)))
 
 
