@@ -26,7 +26,7 @@ PERCENT = 80
 #: Buckets of up to this many sets are compared pair by pair.
 SMALL_BUCKET = 48
 #: Larger ones are compared in blocks of about this many sets.
-BLOCK_SETS = 1_024
+BLOCK_SETS = 512
 #: Up to this many ids (a few MB) are sent to every task to pick texts; more are joined by a shuffle.
 SENT_IDS = 500_000
 
