@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from herdbook.llm import near_duplicates
 from herdbook.llm.near_duplicates import near_duplicate_groups
 from herdbook.llm.shingles import shingle_set, signatures, similar
 
@@ -70,7 +71,9 @@ def texts():
     return [(3 * k + 7, text) for k, text in enumerate(made)]
 
 
-def test_groups_equal_those_of_all_pairs(spark, texts):
+@pytest.mark.parametrize("block_sets", [near_duplicates.BLOCK_SETS, 40])
+def test_groups_equal_those_of_all_pairs(spark, texts, monkeypatch, block_sets):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block_sets)
     found = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain_groups(texts)
     assert len(found) == len(texts)
