@@ -41,7 +41,7 @@ class WordEncoder:
     ``keep`` words stay in memory; beyond that the store starts afresh.
     """
 
-    def __init__(self, model: str, keep: int = 800_000):
+    def __init__(self, model: str, keep: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -67,7 +67,7 @@ class WordEncoder:
         data = ids.tobytes()
         return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)], strict=True)]
 
-    def encode(self, texts: Iterable[str | None], at_once: int = 4_000_000) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None], at_once: int = 500_000) -> Iterator[bytes]:
         """The ids of each text; a null text counts as empty.
 
         Unseen words are encoded together for about ``at_once`` characters of text.
