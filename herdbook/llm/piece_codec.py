@@ -17,7 +17,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -130,16 +131,27 @@ class PieceCodec:
         return sorted(found)
 
     def transfer(self, text: str, start: int, stop: int) -> np.ndarray:
-        """Which state at ``start`` leads to which at ``stop``; ``text`` reaches a piece beyond both."""
+        """Which state at ``start`` leads to which at ``stop``; ``text`` reaches a piece beyond both.
+
+        No piece runs from a word into the space after it, so whole words pass
+        on what reaches them: only text up to the first gap and from the last
+        one is walked.
+        """
         entries, exits = self.states(text, start), self.states(text, stop)
         at: dict[int, dict[str, int]] = {}
         for k, (over, piece) in enumerate(entries):
             here = at.setdefault(start + over, {})
             here[piece] = here.get(piece, 0) | 1 << k
+        last_gap = text.rfind(" ", start + 1, stop)
+        while last_gap > start and text[last_gap - 1] == " ":
+            last_gap -= 1
         for position in range(start, stop):
             before = at.pop(position, None)
             if not before:
                 continue
+            if 0 < position < last_gap and text[position] == " " != text[position - 1]:
+                at = {last_gap: {text[last_gap - 1]: reduce(or_, before.values())}}
+                continue
             for end in range(position + 1, min(len(text), position + self.longest) + 1):
                 piece = text[position:end]
                 if piece in self.ids or end == position + 1:
