@@ -96,10 +96,12 @@ def randomness(word: Column) -> Column:
     spread = F.sqrt(F.greatest(F.lit(0.25), expected * (expected - 1) / (n - 1)))
     turns = F.abs(walked["turns"] - expected) / spread
     serial = F.abs(walked["products"] / walked["squares"]) * F.sqrt(n)
-    tails = [_tail(uneven), 2 * _tail(turns), 2 * _tail(serial)]
-    # Fisher's combination of three tests has a closed form.
+    # Turns and serial products both tell of the order, so the worse of the two stands for both.
+    order = F.least(F.lit(1.0), 4 * _tail(F.greatest(turns, serial)))
+    tails = [_tail(uneven), order]
+    # Fisher's combination of two tests has a closed form.
     x = -sum((F.log(F.greatest(F.lit(1e-250), p)) for p in tails), F.lit(0.0))
-    return F.exp(-x) * (1 + x + x * x / 2)
+    return F.exp(-x) * (1 + x)
 
 
 def random_runs(found: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
@@ -108,7 +110,9 @@ def random_runs(found: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     Runs without a digit are ordinary words and show how often ordinary text
     fits as well.  For each class of lengths a run is kept if, among all runs
     that fit as well or better, the expected share of ordinary ones is at most
-    ``false_share``.
+    ``false_share``.  Too few ordinary runs cannot show such a share: then the
+    runs' own p-values decide, and a run is kept unless the Benjamini-Hochberg
+    procedure rejects that it is random or the ordinary runs there are fit as well.
     """
     runs = found.select("row", F.explode("runs").alias("run")).select("row", "run.*")
     tested = checkpointed(runs.select(
@@ -119,10 +123,16 @@ def random_runs(found: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     steps = tested.groupBy("class", "misfit").agg(F.count_if("mixed").alias("mixed"), F.count_if(~F.col("mixed")).alias("plain"))
     upto = Window.partitionBy("class").orderBy("misfit")
     whole = Window.partitionBy("class")
+    from_here = Window.partitionBy("class").orderBy(F.desc("misfit"))
     # One row per class and step at most.  The 1 keeps a class with few ordinary words careful.
-    share = ((F.sum("plain").over(upto) + 1) / (F.sum("plain").over(whole) + 1) * F.sum("mixed").over(whole)
-             / F.greatest(F.lit(1), F.sum("mixed").over(upto)))
-    limits = steps.withColumn("share", share).where(F.col("share") <= false_share).groupBy("class").agg(F.max("misfit").alias("limit"))
+    ordinary = lambda more: (F.sum("plain").over(upto) + more) / F.greatest(F.lit(1), F.sum("plain").over(whole) + more)
+    share = lambda more: ordinary(more) * F.sum("mixed").over(whole) / F.greatest(F.lit(1), F.sum("mixed").over(upto))
+    # A step's p-values are at most 10^(-misfit / 4).
+    rejected = F.pow(F.lit(10.0), -F.col("misfit") / 4) * F.sum("mixed").over(whole) <= false_share * F.sum("mixed").over(from_here)
+    judged = (steps.withColumns({"careful": share(1), "seen": share(0), "rejected": F.when(rejected, F.col("misfit"))})
+              .withColumn("rejected", F.coalesce(F.min("rejected").over(whole), F.lit(_STEPS + 1))))
+    fits = (F.col("careful") <= false_share) | (F.col("seen") <= false_share) & (F.col("misfit") < F.col("rejected"))
+    limits = judged.where(fits).groupBy("class").agg(F.max("misfit").alias("limit"))
     return tested.where("mixed").join(F.broadcast(limits), "class").where("misfit <= limit").select("row", "start", "stop")
 
 

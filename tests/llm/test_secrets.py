@@ -49,6 +49,21 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert not found & set(range(100, 410))
 
 
+def test_random_strings_are_found_without_long_words_to_compare(spark):
+    rng = random.Random(40)
+    lengths = (24, 32, 40, 64, 200)  # each is a class of its own
+    key = lambda length: "7" + "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(length - 1))
+    path = lambda length: "_".join(rng.choice(WORDS[:5]) for _ in range(40))[:length - 3] + "_12"
+    rows = [(length * 1000 + k, f"value {key(length) if k < 60 else path(length)} end") for length in lengths for k in range(90)]
+    found = lambda rows: [r.doc_id for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("size(secrets) > 0").collect()]
+    every = found(rows)
+    for length in lengths:
+        own = [k % 1000 for k in every if k // 1000 == length]
+        assert sum(k < 60 for k in own) >= 54 and sum(k >= 60 for k in own) <= 3, length
+    # A random string is taken for an ordinary one with a chance of 1 in 20, also where it is the only one.
+    assert len(found([row for row in rows if row[0] % 1000 == 0])) >= 4
+
+
 def test_redacted_texts_keep_the_rest(spark):
     docs = spark.createDataFrame([(1, "🙂 passwd=abcdefghijklmnop and 0123456789abcdef0123.", "a"), (2, None, "b"), (3, "clean", None)],
                                  "doc_id long, text string, secrets string")
