@@ -3,8 +3,9 @@
 A text compresses best after text of its own language.  For each language, a
 sample of labelled text serves as a raw-content zstandard dictionary; a
 document is cut into blocks, each is compressed with every dictionary, and the
-language with the smallest total wins.  The lead over the second is the
-confidence: narrow leads are rejected.
+language with the smallest total wins.  The lead over the others, as a share of
+the compressed size, is the confidence: narrow leads are rejected, however long
+the text is.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ LEVEL = 5
 SHORT_BYTES, SHORT_LEVEL = 512, 12
 #: Compressed bits count for less than true information: part of them is overhead.
 BIT_WEIGHT = 0.25
+#: Texts compressed to more bytes than this need a lead that grows with their size: documents in
+#: a learnt language lead by 9 % and more, random letters by 4 % at most.  Leads of 6 % score 0.5 among four.
+SHORT_SIZE, LEAD_WEIGHT = 64, 26.0
 LEAST_SCORE = 0.5
 
 
@@ -79,12 +83,13 @@ class CompressionClassifier:
         return np.array([sum(len(c.compress(block)) for block in blocks) for c in chosen])
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its probability with equal priors; UNKNOWN without letters."""
+        """The language and its score, 1 for a sure one and 1 / languages for a tie; UNKNOWN without letters."""
         if not text or not self.languages:
             return UNKNOWN, 0.0
         sizes = self.sizes(text)
         best = int(sizes.argmin())
-        return self.languages[best], float(1 / np.exp2(-8 * BIT_WEIGHT * (sizes - sizes[best])).sum())
+        weight = 8 * BIT_WEIGHT if sizes[best] <= SHORT_SIZE else LEAD_WEIGHT / sizes[best]
+        return self.languages[best], float(1 / np.exp2(-weight * (sizes - sizes[best])).sum())
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:

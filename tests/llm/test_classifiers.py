@@ -1,5 +1,8 @@
 """Held-out results of the language, toxicity and quality models, and odd texts."""
 
+import random
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +32,16 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, {}).collect()} == {UNKNOWN}
 
 
+def test_gibberish_of_any_length_has_no_language(spark, sf_mid):
+    known = read_corpus(spark, sf_mid, "documents").where("lang is not null")
+    samples = language_samples(known)
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice(string.ascii_lowercase) for _ in range(rng.randrange(2, 10)))
+    made = [(k, " ".join(word() for _ in range(n))) for k, n in enumerate([20] * 50 + [200] * 50 + [2_000] * 20)]  # made-up letters
+    assert keep_identified(spark.createDataFrame(made, "doc_id long, text string"), samples).count() <= 2
+    assert keep_identified(known, samples).count() >= 0.98 * known.count()
+
+
 @pytest.mark.parametrize("job, label, recall, precision", [(score_toxicity_job, "toxic", 0.7, 0.9), (score_quality_job, "quality", 0.95, 0.95)])
 def test_labels_of_held_out_documents(spark, sf_mid, job, label, recall, precision):
     rows = job(spark, sf_mid).where("held_out").join(read_corpus(spark, sf_mid, "labels").where(f"{label} is not null"), "doc_id").collect()
