@@ -4,7 +4,8 @@ The signatures follow PartEnum.  Sets are put in bands by size.  Within a band
 two sets of the wanted similarity differ in at most k shingles, so when all
 shingles are dealt over enough partitions by hash, some partitions hold the same
 shingles in both.  Each signature is the content of one partition, or, for small
-sets, of one subset of sub-partitions.
+sets, of one subset of sub-partitions.  Where too many of these are empty to be
+sure of a common one, the shingles are dealt again.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from math import exp
 import numpy as np
 
 WIDTH = 5
+#: How often a set is dealt at most.  Each dealing leaves less than 1 similar pair in 100 without a common signature.
+DEALINGS = 8
 _ODD = [np.uint64(x | 1) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 
 
@@ -68,22 +71,29 @@ def _parts_for_many(differences: int) -> int:
 
     One more than the differences always is.  Many differences dealt by hash
     fall together, and fewer partitions do: the chance that none of n is left
-    without one is about exp(-n * exp(-differences / n)), held below 1e-12.
+    without one is about exp(-n * exp(-differences / n)), held below 1e-12 even if
+    one partition in 16 is empty.
     """
     certain = differences + 2 + differences // 10
-    return next((n for n in range(differences // 16 + 1, certain) if n * exp(-differences / n) >= 28), certain)
+    return next((n for n in range(differences // 16 + 1, certain) if n * exp(-differences / n) >= 30), certain)
 
 
 @lru_cache(None)
-def _dealing(differences: int) -> tuple[int, int, np.ndarray]:
-    """How to deal shingles for at most so many differences: partitions, sub-partitions, and subsets of the latter."""
+def _dealing(differences: int) -> tuple[int, int, np.ndarray, int]:
+    """How to deal shingles for at most so many differences.
+
+    Partitions, sub-partitions, subsets of the latter, and how many of all
+    subsets must be empty before similar sets may have no other one in common.
+    """
+    same = 1
     if differences <= 4:
         parts, subs, lost = 1, differences + 3, differences
     elif differences <= 20:
         parts, subs, lost = differences // 2 + 1, 3, 1
     else:
         parts, subs, lost = _parts_for_many(differences), 1, 0
-    return parts, subs, np.array(list(combinations(range(subs), subs - lost)))
+        same = max(parts - differences, parts // 16 + 1)
+    return parts, subs, np.array(list(combinations(range(subs), subs - lost))), same
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -98,13 +108,17 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         differences = 2 * ends[band] * (100 - percent) // (100 + percent)
         if not differences:
             continue
-        parts, subs, subsets = _dealing(differences)
-        place = (_mixed(shingles + np.uint64(band)) >> np.uint64(33)) % np.uint64(parts * subs)
-        sums = np.zeros(parts * subs, np.uint64)
-        np.add.at(sums, place.astype(np.int64), _mixed(shingles))
-        content = sums.reshape(parts, subs)[:, subsets].sum(axis=2, dtype=np.uint64)
-        salt = np.arange(content.size, dtype=np.uint64).reshape(content.shape) + np.uint64(band << 40)
-        found.append(_mixed(content + salt * _ODD[2])[content != 0])
+        parts, subs, subsets, same = _dealing(differences)
+        for deal in range(DEALINGS):
+            place = (_mixed(shingles + np.uint64(band + (deal << 32))) >> np.uint64(33)) % np.uint64(parts * subs)
+            sums = np.zeros(parts * subs, np.uint64)
+            np.add.at(sums, place.astype(np.int64), _mixed(shingles))
+            content = sums.reshape(parts, subs)[:, subsets].sum(axis=2, dtype=np.uint64)
+            salt = np.arange(content.size, dtype=np.uint64).reshape(content.shape) + np.uint64((band << 40) + (deal << 56))
+            found.append(_mixed(content + salt * _ODD[2])[content != 0])
+            # Similar sets see the same empty subsets, so both are dealt again.
+            if np.count_nonzero(content == 0) < same:
+                break
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 

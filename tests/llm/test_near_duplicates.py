@@ -102,5 +102,13 @@ def test_similar_sets_share_a_signature(size):
         assert similar(own, shorter, 80) and len(np.intersect1d(signatures(own, 80), signatures(shorter, 80)))
 
 
+@pytest.mark.parametrize("size, more", [(5, 1), (9, 2), (24, 6), (64, 16)])
+def test_many_pairs_of_small_sets_share_a_signature(size, more):
+    rng = np.random.default_rng(size)
+    for _ in range(12_000 if size < 20 else 2_000):
+        longer = rng.integers(0, 1 << 63, size + more, np.uint64)
+        assert np.isin(signatures(np.sort(longer[:size]), 80), signatures(np.sort(longer), 80)).any()
+
+
 def test_very_long_text():
     assert len(shingle_set(" ".join(map(str, range(300_000))))) == 299_996
