@@ -30,6 +30,8 @@ STEM_LENGTHS = range(4, 13)
 FUZZY_LENGTH = 5
 WINDOW = 8
 QUOTES = "\"'«»“”„‘’"
+#: Signs that stand before or after a word without being part of it.
+OPENING, CLOSING = "([{¿¡" + QUOTES, ".,;:!?)]}…" + QUOTES
 #: Words that report speech, in the corpus languages.
 REPORTING = frozenset("said says called quoted wrote sagte nannte schrieb dit disait appelle dijo llama escribió".split())
 FEATURES = ("strongest", "exact", "fuzzy", "quoted")
@@ -38,7 +40,7 @@ Term = tuple[str, bool]  # the letters, and whether any ending may follow
 
 
 class FuzzyLexicon:
-    """Finds lexicon terms in a word, exactly or with one edit after the first letter.
+    """Finds lexicon terms in a word, exactly or with one edit.
 
     A state is the set of trie nodes reachable with no or one edit.  States and
     their transitions are made when a word first needs them.
@@ -96,7 +98,7 @@ class FuzzyLexicon:
             children = self.children[node]
             if letter in children:
                 reached.add((children[letter], edits))
-            if node and not edits:
+            if not edits:
                 reached.add((node, 1))  # a letter too many
                 for child in children.values():
                     reached.add((child, 1))  # a wrong letter
@@ -109,7 +111,22 @@ class FuzzyLexicon:
         return number
 
     def find(self, word: str) -> tuple[int, int] | None:
-        """(edits, term) of the nearest lexicon term in ``word``; signs around and between letters part it."""
+        """(edits, term) of the nearest lexicon term in ``word``.
+
+        Signs part a word, and any inside it may also stand for a wrong letter or one too many.
+        """
+        best = self._find_parts(word)
+        if word.isalnum() or best and not best[0]:
+            return best
+        state = self._start
+        for letter in word.lstrip(OPENING).rstrip(CLOSING):
+            steps = self.steps[state]
+            state = steps[letter] if letter in steps else self._step(state, letter)
+            if not state:
+                return best
+        return min(filter(None, (best, self.finds[state])), default=None)
+
+    def _find_parts(self, word: str) -> tuple[int, int] | None:
         state, best = self._start, None
         for letter in word:
             if not letter.isalnum():

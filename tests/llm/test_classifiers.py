@@ -75,13 +75,20 @@ def test_lexicon_finds_what_edit_distance_finds():
     terms = ["grumble", "vexing", "snarl"]  # made-up lexicon
     lexicon = FuzzyLexicon([(t, False) for t in terms], frozenset(terms))
     for term in terms:
-        near = {term[:k] + c + term[k + d:] for k in range(1, len(term) + 1) for d in (0, 1, 2) for c in ("", "q", "e", "qe")}
+        near = {term[:k] + c + term[k + d:] for k in range(len(term) + 1) for d in (0, 1, 2) for c in ("", "q", "e", "qe")}
         for word in near:
             found = lexicon.find(word)
             distance = edits(word, term)
             assert (found[0] if found else None) == (distance if distance <= 1 else None), word
 
 
+def test_lexicon_finds_masked_letters():
+    lexicon = FuzzyLexicon([("snarl", False), ("vexing", True)], frozenset(["snarl", "vexing"]))  # made-up lexicon
+    for word in ("$narl", "5narl", "sn*rl", '"sn@rl!"', "(snar!", "sna-rl", "v€xing", "v*xingly,"):
+        assert lexicon.find(word)[0] == 1, word
+    assert lexicon.find("(snarl)")[0] == 0 and lexicon.find("sn**l") is None
+
+
 def test_quoted_terms_count_less():
     lexicon = FuzzyLexicon([("grumble", False)])
     plain, quoted = context_features("you grumble now", lexicon), context_features('she said "grumble" now', lexicon)
