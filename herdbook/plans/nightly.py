@@ -136,19 +136,33 @@ def _state_dir(spark: SparkSession, job: str, root: str) -> str:
 
 
 def _carried_forward(spark: SparkSession, snap: Ranch, last_run: str) -> Ranch:
-    """The tables the last run left, with the rows that have entered the extracts since.
+    """The tables the last run left, with the rows that are new or changed in the extracts since.
 
     An extract's new row takes the place of an applied one with its key: the
-    record system numbers the posts it has applied itself in the same way.
+    record system numbers the posts it has applied itself in the same way.  Of a
+    changed row only the changed columns are taken, so that what posts have set
+    in the others stays; where both changed a column the extract wins.  A row
+    that a post has deleted stays deleted.
     """
     left = Ranch.open(spark, f"{last_run}/tables", fmt="parquet_dir", distinct=True)
     seen = Ranch.open(spark, f"{last_run}/snapshot", fmt="parquet_dir", distinct=True)
     tables = {}
     for name in TABLES:
-        key = PRIMARY_KEYS[name]
-        new = snap.table(name).join(seen.table(name).select(key), key, "left_anti").select(*SCHEMAS[name].fieldNames())
-        kept = left.table(name).join(new.select(key), key, "left_anti").select(*SCHEMAS[name].fieldNames())
-        tables[name] = kept.unionByName(new)
+        key, columns = PRIMARY_KEYS[name], SCHEMAS[name].fieldNames()
+        new = snap.table(name).select(*columns).subtract(seen.table(name).select(*columns))
+
+        def earlier(table: DataFrame, side: str) -> DataFrame:
+            return (table.join(new.select(key), key, "left_semi").groupBy(key)
+                    .agg(F.first(F.struct(*columns)).alias(side), F.count(F.lit(1)).alias(f"{side}_rows")))
+
+        both = (new.join(earlier(seen.table(name), "_seen"), key, "left").join(earlier(left.table(name), "_left"), key, "left")
+                .filter(F.col("_seen").isNull() | F.col("_left").isNotNull()))
+        # A key that several rows share does not tell which of them has changed: the new row is taken whole.
+        single = (F.col("_seen_rows") == 1) & (F.col("_left_rows") == 1)
+        merged = both.select(*[F.when(single & F.col(c).eqNullSafe(F.col(f"_seen.{c}")), F.col(f"_left.{c}"))
+                               .otherwise(F.col(c)).alias(c) for c in columns])
+        kept = left.table(name).join(new.select(key), key, "left_anti").select(*columns)
+        tables[name] = kept.unionByName(merged)
     return Ranch(spark, None, frames=tables, distinct=True)
 
 
