@@ -16,7 +16,7 @@ from herdbook.llm.near_duplicates import near_duplicate_groups
 from herdbook.llm.packing import pack_documents
 from herdbook.llm.secret_scan import redact_secrets
 from herdbook.llm.toxicity import learn_toxicity, score_toxicity
-from herdbook.runtime import new_run_dir
+from herdbook.runtime import checkpointed, new_run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,10 +32,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by a hash of all their columns, as ids may be null or
+    repeated; of equal rows one is kept.
+    """
+    row = F.xxhash64(*docs.columns, *[F.col(name).isNull() for name in docs.columns])
+    keyed = docs.withColumn("_row", row)
+    groups = checkpointed(near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"))
+                          .groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("group"), F.count("*").alias("rows")))
+    # Only groups of several rows need their ids.
+    several = groups.groupBy("group").agg(F.count("*").alias("members")).where("members > 1").select("group")
+    members = checkpointed(groups.join(several, "group", "left_semi").select("_row", "group"))
+    first = (members.join(keyed.select("_row", "doc_id").distinct(), "_row")
+             .groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")))
+    kept = keyed.join(members.join(first, "_row", "left_anti").select("_row"), "_row", "left_anti")
+    repeated = groups.where("rows > 1").select("_row")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "_row", "left_anti").union(kept.join(repeated, "_row", "left_semi").distinct())
+    return kept.select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from herdbook.llm import near_duplicates
 from herdbook.llm.near_duplicates import near_duplicate_groups
 from herdbook.llm.shingles import shingle_set, signatures, similar
@@ -89,6 +90,13 @@ def test_repeated_rows_nulls_and_other_columns(spark):
     assert near_duplicate_groups(docs.where("doc_id > 100")).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    text, other = "one two three four five six seven", "quite another text of seven words here"
+    rows = [(4, text), (4, text), (4, other), (2, text), (None, text), (None, "a third text"), (None, "a third text"), (7, None), (8, None)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(2, text), (4, other), (None, "a third text"), (7, None), (8, None)], key=str)
+
+
 @pytest.mark.parametrize("size", [9, 10, 40, 95, 200, 500, 2_000, 20_000])
 def test_similar_sets_share_a_signature(size):
     rng = np.random.default_rng(size)
