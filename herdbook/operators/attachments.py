@@ -1,70 +1,45 @@
 """Catalogue of stored files: animal photos and trade documents.
 
 Records name their file by a relative URL (``photos/000123.jpg``,
-``docs/ventas/17.pdf``).  The file store is listed with Spark's ``binaryFile``
-source without reading file contents, and records are matched to files by
-relative path, so a missing file or a record without a URL shows up.
+``docs/ventas/17.pdf``).  The attachments table lists the stored files, and
+records are matched to them by URL, so a missing file or a record without a URL
+shows up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from herdbook.functions.text import is_blank
 from herdbook.sources.tables import Ranch
 
-ATTACHMENTS_CONF = "spark.herdbook.attachmentsDir"
 
-LISTING_SCHEMA = T.StructType([
-    T.StructField("rel_path", T.StringType()), T.StructField("file_path", T.StringType()),
-    T.StructField("file_bytes", T.LongType()), T.StructField("modified_at", T.TimestampType())])
+def _relative(url: str) -> Column:
+    return F.regexp_replace(F.trim(F.col(url)), "^/+", "")
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Paths, sizes and times of every file under ``folder``; contents are not read."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-               .select("path", "length", "modificationTime"))
-    base = folder.rstrip("/").split(":", 1)[-1].lstrip("/")
-    rel = F.regexp_replace(F.regexp_replace("path", r"^[a-zA-Z]+:/*", ""), "^" + _quote(base) + "/", "")
-    return listing.select(rel.alias("rel_path"), F.col("path").alias("file_path"),
-                          F.col("length").alias("file_bytes"), F.col("modificationTime").alias("modified_at"))
-
-
-def _quote(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
-
-
-def attachment_catalog(t: Ranch, files: DataFrame | None) -> DataFrame:
+def attachment_catalog(t: Ranch) -> DataFrame:
     """One row per animal photo and trade document with its file, and a status.
 
     status: 'linked' (file found), 'missing_file' (URL given, no such file) or
-    'no_url' (nothing recorded).
+    'no_url' (nothing recorded).  Of files stored under one URL the last one
+    counts.  Letter case matters, as it does when the file is fetched.
     """
     records = (t.animals.select(F.lit("animal_photo").alias("record_kind"), F.col("animal_id").alias("record_id"),
                                 F.col("photo_url").alias("url"))
                .unionByName(t.trades.select(F.concat(F.lit("trade_"), F.col("side"), F.lit("_document"))
                                             .alias("record_kind"), F.col("trade_id").alias("record_id"),
                                             F.col("document_url").alias("url"))))
-    if files is None:
-        files = t.spark.createDataFrame([], LISTING_SCHEMA)
-    rel = F.regexp_replace(F.trim(F.col("url")), "^/+", "")
-    joined = records.withColumn("rel_path", F.when(~is_blank("url"), rel)).join(files, "rel_path", "left")
-    status = (F.when(is_blank("url"), F.lit("no_url")).when(F.col("file_path").isNull(), F.lit("missing_file"))
+    files = (t.attachments.filter(~is_blank("url")).groupBy(_relative("url").alias("rel_path"))
+             .agg(F.max(F.struct("stored_at", "attachment_id", "size_bytes")).alias("file")))
+    joined = records.withColumn("rel_path", F.when(~is_blank("url"), _relative("url"))).join(files, "rel_path", "left")
+    status = (F.when(is_blank("url"), F.lit("no_url")).when(F.col("file").isNull(), F.lit("missing_file"))
               .otherwise(F.lit("linked")))
-    return joined.select("record_kind", "record_id", "url", "file_path", "file_bytes", "modified_at",
-                         status.alias("status"))
+    return joined.select("record_kind", "record_id", "url", "file.attachment_id",
+                         F.col("file.size_bytes").alias("file_bytes"), "file.stored_at", status.alias("status"))
 
 
 def attachment_catalog_job(spark: SparkSession, root: str) -> DataFrame:
-    """Catalogue against the file store named by ``spark.herdbook.attachmentsDir`` (else ``<root>/attachments``)."""
-    folder = spark.conf.get(ATTACHMENTS_CONF, None) or f"{root.rstrip('/')}/attachments"
-    try:
-        # Creating the reader lists the store once; the same listing feeds the catalogue.
-        files = list_files(spark, folder)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        files = None
-    return attachment_catalog(Ranch.open(spark, root), files)
+    """Animal photos and trade documents with their stored files, as the attachments table lists them."""
+    return attachment_catalog(Ranch.open(spark, root))

@@ -93,6 +93,19 @@ SCHEMAS = {
 
 TABLES = list(SCHEMAS)
 
+# Tables that label ids of the records or list stored files; no form changes them.
+SIDE_SCHEMAS = {
+    "breeds": _struct(("breed_id", LongType()), ("name", StringType())),
+    "diseases": _struct(("disease_id", LongType()), ("name", StringType()), ("is_contagious", BooleanType())),
+    "medicine_forms": _struct(
+        ("form_id", LongType()), ("medicine_class", StringType()), ("route", StringType()), ("unit", StringType()),
+    ),
+    "attachments": _struct(
+        ("attachment_id", LongType()), ("url", StringType()), ("size_bytes", LongType()),
+        ("stored_at", TimestampType()),
+    ),
+}
+
 # Primary key of each table: its first column.
 PRIMARY_KEYS = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 

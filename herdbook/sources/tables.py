@@ -13,7 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdbook.schema import SCHEMAS
+from herdbook.schema import SCHEMAS, SIDE_SCHEMAS
+
+ALL_SCHEMAS = SCHEMAS | SIDE_SCHEMAS
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -22,7 +24,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     ``fmt`` "parquet" reads ``<root>/<name>.parquet``; "parquet_dir", "json",
     "csv" or "orc" read the folder ``<root>/<name>``.
     """
-    schema = SCHEMAS[name]
+    schema = ALL_SCHEMAS[name]
     if fmt == "parquet":
         path = f"{root.rstrip('/')}/{name}.parquet"
     else:
@@ -50,7 +52,7 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, source_table: str,
 
 def conform(name: str, df: DataFrame) -> DataFrame:
     """Cast an in-memory frame to the declared schema of table ``name``."""
-    schema = SCHEMAS[name]
+    schema = ALL_SCHEMAS[name]
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -75,7 +77,7 @@ class Ranch:
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Ranch":
         """Build a ranch from in-memory frames; missing tables are empty."""
         conformed = {name: conform(name, df) for name, df in frames.items()}
-        for name, schema in SCHEMAS.items():
+        for name, schema in ALL_SCHEMAS.items():
             if name not in conformed:
                 conformed[name] = spark.createDataFrame([], schema)
         return cls(spark, None, frames=conformed)
@@ -93,10 +95,11 @@ class Ranch:
         It keeps the distinct flag unless ``distinct`` says otherwise.
         """
         merged = {name: self.table(name) for name in SCHEMAS if name in self._frames or self.root}
+        merged.update({name: self._frames[name] for name in SIDE_SCHEMAS if name in self._frames})
         merged.update(frames)
         return Ranch(self.spark, None, frames=merged, distinct=self.distinct if distinct is None else distinct)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in ALL_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)

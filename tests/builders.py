@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import Row
 
-from herdbook.schema import FORM_FIELD_NAMES, SCHEMAS
-from herdbook.sources.tables import Ranch
+from herdbook.schema import FORM_FIELD_NAMES
+from herdbook.sources.tables import ALL_SCHEMAS, Ranch
 
 D = dt.date.fromisoformat
 
@@ -24,5 +24,5 @@ def post(seq, form, staff_id=1, target_id=None, animal_ids=None, posted_at=None,
 
 
 def ranch(spark, **rows) -> Ranch:
-    frames = {name: spark.createDataFrame(data, SCHEMAS[name]) for name, data in rows.items()}
+    frames = {name: spark.createDataFrame(data, ALL_SCHEMAS[name]) for name, data in rows.items()}
     return Ranch.from_frames(spark, frames)

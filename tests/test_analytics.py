@@ -1,7 +1,6 @@
 """Approximations within their stated error, tracing against brute force, attachments, models."""
 
-import os
-import tempfile
+import datetime as dt
 from collections import defaultdict
 
 import duckdb
@@ -91,18 +90,19 @@ def test_exposure_tracing_matches_brute_force(spark):
     assert got == {1: 0, 2: 1, 3: 2}
 
 
-def test_attachment_catalog_links_files(spark):
-    store = tempfile.mkdtemp(prefix="files-")
-    os.makedirs(f"{store}/photos")
-    with open(f"{store}/photos/a.jpg", "wb") as f:
-        f.write(b"made-up image bytes")
+def test_attachment_catalog_links_files(spark, sf_small):
+    stored = lambda key, url, size: (key, url, size, dt.datetime(2024, 1, key))
     t = ranch(spark, animals=[animal(1, "A1", photo="photos/a.jpg"), animal(2, "A2", photo="photos/b.jpg"),
                               animal(3, "A3", photo=" ")],
-              trades=[(5, "sale", D("2024-01-01"), 1, 1.0, None, 1, 1)])
-    got = {(r.record_kind, r.record_id): (r.status, r.file_bytes)
-           for r in attachments.attachment_catalog(t, attachments.list_files(spark, store)).collect()}
+              trades=[(5, "sale", D("2024-01-01"), 1, 1.0, None, 1, 1)],
+              attachments=[stored(1, "photos/a.jpg", 12), stored(2, "photos/a.jpg", 19), stored(3, "photos/c.jpg", 7)])
+    rows = attachments.attachment_catalog(t).collect()
+    got = {(r.record_kind, r.record_id): (r.status, r.file_bytes) for r in rows}
+    assert len(rows) == 4
     assert got == {("animal_photo", 1): ("linked", 19), ("animal_photo", 2): ("missing_file", None),
                    ("animal_photo", 3): ("no_url", None), ("trade_sale_document", 5): ("no_url", None)}
+    found = {r.status: r["count"] for r in attachments.attachment_catalog_job(spark, sf_small).groupBy("status").count().collect()}
+    assert found["linked"] > 10 * found.get("missing_file", 0)
 
 
 def test_growth_model_holdout_error(spark, mid):
