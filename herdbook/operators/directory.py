@@ -56,10 +56,9 @@ FROM staff WHERE staff_id > 1
 def lookup_lists(t: Ranch) -> DataFrame:
     """Code lists for form pick lists as (list, id, label).
 
-    Statuses, origins and counterparty types carry their labels; medicines are
-    listed by name from their table; breed, disease and medicine-form ids are
-    listed as they occur in the records, without labels, as the extracts carry
-    no label tables.
+    Statuses, origins and counterparty types carry their labels; medicines,
+    diseases and breeds are listed by name and medicine forms by class, each from
+    its table.  Ids of the last three that only records hold have no label.
     """
     from herdbook.schema import ORIGIN_NAMES, STATUS_NAMES
 
@@ -69,11 +68,16 @@ def lookup_lists(t: Ranch) -> DataFrame:
     labelled = spark.createDataFrame(fixed, "list string, id long, label string")
     medicines = t.medicines.select(F.lit("medicine").alias("list"), F.col("medicine_id").alias("id"),
                                    F.col("name").alias("label"))
+    named = (t.breeds.select(F.lit("breed").alias("list"), F.col("breed_id").alias("id"), F.col("name").alias("label"))
+             .unionByName(t.diseases.select(F.lit("disease").alias("list"), F.col("disease_id").alias("id"),
+                                            F.col("name").alias("label")))
+             .unionByName(t.medicine_forms.select(F.lit("medicine_form").alias("list"), F.col("form_id").alias("id"),
+                                                  F.col("medicine_class").alias("label"))).distinct())
     observed = (t.animals.select(F.lit("breed").alias("list"), F.col("breed_id").alias("id"))
                 .unionByName(t.treatments.select(F.lit("disease").alias("list"), F.col("disease_id").alias("id")))
                 .unionByName(t.medicine_packs.select(F.lit("medicine_form").alias("list"), F.col("form_id").alias("id")))
-                .distinct().withColumn("label", F.lit(None).cast("string")))
-    rows = labelled.unionByName(medicines).unionByName(observed)
+                .distinct().join(named, ["list", "id"], "left_anti").withColumn("label", F.lit(None).cast("string")))
+    rows = labelled.unionByName(medicines).unionByName(named).unionByName(observed)
     return number_rows(rows, ["list", "label", "id"]).select("position", "list", "id", "label")
 
 
@@ -87,8 +91,14 @@ WITH r AS (
                         ('origin', 1, 'home-bred'), ('origin', 2, 'bought'),
                         ('counterparty_type', 1, 'person'), ('counterparty_type', 2, 'company')) v(list, id, label)
   UNION ALL SELECT 'medicine', medicine_id, name FROM medicines
-  UNION ALL SELECT DISTINCT * FROM (SELECT 'breed', breed_id, CAST(NULL AS VARCHAR) FROM animals
-                                    UNION ALL SELECT 'disease', disease_id, NULL FROM treatments
-                                    UNION ALL SELECT 'medicine_form', form_id, NULL FROM medicine_packs))
+  UNION ALL SELECT DISTINCT 'breed', breed_id, name FROM breeds
+  UNION ALL SELECT DISTINCT 'disease', disease_id, name FROM diseases
+  UNION ALL SELECT DISTINCT 'medicine_form', form_id, medicine_class FROM medicine_forms
+  UNION ALL SELECT DISTINCT 'breed', breed_id, NULL FROM animals a
+            WHERE NOT EXISTS (SELECT 1 FROM breeds b WHERE b.breed_id = a.breed_id)
+  UNION ALL SELECT DISTINCT 'disease', disease_id, NULL FROM treatments t
+            WHERE NOT EXISTS (SELECT 1 FROM diseases d WHERE d.disease_id = t.disease_id)
+  UNION ALL SELECT DISTINCT 'medicine_form', form_id, NULL FROM medicine_packs p
+            WHERE NOT EXISTS (SELECT 1 FROM medicine_forms f WHERE f.form_id = p.form_id))
 SELECT ROW_NUMBER() OVER (ORDER BY list COLLATE "C", label COLLATE "C" NULLS FIRST, id), list, CAST(id AS BIGINT), label FROM r
 """

@@ -8,12 +8,12 @@ import os
 
 import duckdb
 
-from herdbook.schema import TABLES
+from herdbook.schema import SIDE_SCHEMAS, TABLES
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in [*TABLES, *SIDE_SCHEMAS]:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
