@@ -28,8 +28,8 @@ LEVEL = 5
 SHORT_BYTES, SHORT_LEVEL = 512, 12
 #: Compressed bits count for less than true information: part of them is overhead.
 BIT_WEIGHT = 0.25
-#: Texts compressed to more bytes than this need a lead that grows with their size: documents in
-#: a learnt language lead by 9 % and more, random letters by 4 % at most.  Leads of 6 % score 0.5 among four.
+#: Texts compressed to more bytes than this need a lead that grows with their size: 99 % of documents in a
+#: learnt language lead by 9 % or more, random letters mostly by under 4 %.  Leads of 6 % score 0.5 among four.
 SHORT_SIZE, LEAD_WEIGHT = 64, 26.0
 LEAST_SCORE = 0.5
 
