@@ -3,14 +3,17 @@
 Equal sets count once.  Sets that share a signature (see ``shingles``) form a
 bucket.  First every set is compared with one hub of each of its buckets: the
 set that meets most others, such as the original of many copies.  What is then
-still apart is compared in full, in small buckets pair by pair, in large ones
-by a matrix of overlaps, so that no link between different groups is missed and
-the copies of one text are never paired with each other.
+still apart is compared in full, in small buckets pair by pair.  Sets of large
+buckets are first dealt anew by their rarest shingles, one of which similar sets
+must share; what still is a large list is compared by matrices of overlaps, each
+set outside the list's main group with all others.  So no link between different
+groups is missed, and the copies of one text are never paired with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,8 @@ PERCENT = 80
 SMALL_BUCKET = 48
 #: Larger ones are compared in blocks of about this many sets.
 BLOCK_SETS = 512
+#: Lists of sets by rare shingles also part them by size, in steps of this factor.
+SIZE_STEP = 1.05
 #: Up to this many ids (a few MB) are sent to every task to pick texts; more are joined by a shuffle.
 SENT_IDS = 500_000
 
@@ -117,22 +122,72 @@ def _similar_pairs(pairs: DataFrame, docs: DataFrame, first: DataFrame, percent:
     return checkpointed(_with_both(likely, checkpointed(sets), "shingles").mapInArrow(compare, "a long, b long"))
 
 
-def _links_in_large(buckets: DataFrame, docs: DataFrame, first: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs from different groups in large buckets, block against block."""
-    sets = checkpointed(_shingles_of(docs, buckets.select("set_id"), first))
-    blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
-    own = F.pmod(F.hash("set_id"), F.col("blocks"))
-    rows = (buckets.join(sets, "set_id").withColumn("blocks", blocks).withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+def _by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(signature, set_id, label): lists of ``sets`` (set_id, label, shingles) in which any similar ones with different labels meet.
+
+    All sets order their shingles alike, by how many sets have them, and a list
+    holds sets by one of their rarest shingles.  What comes before the first
+    shingle that two sets share limits how similar they can be, and so which sizes
+    a set's partners have: lists are kept by size as well.  Sets that differ too
+    much from the many copies of one text thus do not meet these.
+    """
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.array([len(s.as_buffer()) // 8 for s in batch["shingles"]], np.int64)
+            values = np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["set_id"].to_numpy(), sizes)), pa.array(values)], ["set_id", "shingle"])
+
+    each = sets.select("set_id", "shingles").mapInArrow(single, "set_id long, shingle long")
+    known = each.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    common = each.join(known, "shingle").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("common"))
+    size, share = F.length("shingles") / 8, percent / 100
+    # Shingles that no other set has come first.  Of the larger of two similar sets, one of the first ``reach`` is shared.
+    sized = (sets.join(common, "set_id").select("set_id", "label", "common", size.alias("own_size"), (size - F.size("common")).alias("alone"))
+             .withColumn("reach", F.col("own_size") - F.ceil(F.col("own_size") * share - 1e-6) + 1 - F.col("alone")).where("reach > 0"))
+    entries = (sized.select("set_id", "label", "own_size", "alone", F.posexplode(F.slice("common", 1, F.col("reach").cast("int"))).alias("at", "next"))
+               .select("set_id", "label", "own_size", (F.col("alone") + F.col("at")).alias("before"), F.col("next.shingle").alias("signature")))
+    entries = checkpointed(_still_apart(entries).drop("main", "others"))
+    band = lambda n: F.floor(F.log(F.greatest(F.lit(1.0), n)) / log(SIZE_STEP)).cast("int")
+    n, before = F.col("own_size"), F.col("before")
+    least = F.ceil(n * share - 1e-6)
+    most = F.least(n, F.floor((n - before) * (1 + 1 / share) - n + 1e-6))
+    listed = lambda bands: bands.select(F.xxhash64("signature", "band").alias("signature"), "set_id", "label")
+    own = listed(entries.where(before <= n - F.ceil(n * 2 * share / (1 + share) - 1e-6)).withColumn("band", band(n)))
+    # Each set looks for partners of its own size or less, where there are any.
+    looking = listed(entries.where(most >= least).withColumn("band", F.explode(F.sequence(band(least), band(most)))))
+    return looking.join(own.select("signature").distinct(), "signature", "left_semi").union(own).distinct()
+
+
+def _still_apart(lists: DataFrame) -> DataFrame:
+    """The ``lists`` (signature, set_id, label, ...) that hold several labels, with their size, main label and how many rows have another one."""
+    counts = lists.groupBy("signature", "label").agg(F.count("*").alias("n"))
+    sizes = (counts.groupBy("signature").agg(F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("main"))
+             .select("signature", "size", F.col("main.label").alias("main"), (F.col("size") - F.col("main.n")).alias("others")))
+    return lists.join(sizes.where("others > 0"), "signature")
+
+
+def _rows_to_compare(lists: DataFrame) -> DataFrame:
+    """Rows of large ``lists`` dealt over blocks, so that each set without the main label meets every other one once."""
+    parts = lambda size: F.ceil(F.col(size) / BLOCK_SETS).cast("int")
+    place = lambda count: F.pmod(F.hash("set_id"), count)
+    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+    row = ["signature", "set_id", "label"]
+    return (lists.select(*row, place(parts("size")).alias("one"), every(parts("others")).alias("two"))
+            .union(lists.where("label != main").select(*row, every(parts("size")), place(parts("others")))).distinct())
+
+
+def _links_in_large(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """A similar pair for any two labels with one in the same large list, block against block."""
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table["set_id"].to_numpy()
-        found = links_within([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], table["label"].to_numpy(), percent)
+        ids, labels = table["set_id"].to_numpy(), table["label"].to_numpy()
+        found = links_within([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], labels, percent)
+        found = list({(labels[a], labels[b]): (a, b) for a, b in found}.values())  # one link joins two groups
         return pa.table({c: pa.array([ids[pair[k]] for pair in found], pa.int64()) for k, c in enumerate("ab")})
 
-    return (rows.select("signature", "low", "high", "set_id", "label", "shingles")
-            .groupBy("signature", "low", "high").applyInArrow(compare, "a long, b long"))
+    return (_rows_to_compare(lists).join(sets.select("set_id", "shingles"), "set_id")
+            .groupBy("signature", "one", "two").applyInArrow(compare, "a long, b long"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -185,12 +240,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     apart = (buckets.join(labels, "set_id", "left").select("signature", "set_id", "size", label.alias("label"))
              .withColumns({"least": F.min("label").over(alike), "most": F.max("label").over(alike)}).where("least < most"))
     apart = checkpointed(apart.drop("least", "most"))
-    small = apart.where(F.col("size") <= SMALL_BUCKET)
+    small = apart.where(F.col("size") <= SMALL_BUCKET).select("signature", "set_id", "label")
+    large = checkpointed(apart.where(F.col("size") > SMALL_BUCKET).select("set_id", "label").distinct())
+    more = None
+    if not large.isEmpty():
+        sets = checkpointed(_shingles_of(docs, large.select("set_id"), first).join(large, "set_id"))
+        lists = checkpointed(_still_apart(_by_rare_shingles(sets, percent)))
+        small = small.union(lists.where(F.col("size") <= SMALL_BUCKET).select("signature", "set_id", "label"))
+        more = _links_in_large(lists.where(F.col("size") > SMALL_BUCKET), sets, percent)
     others = small.select("signature", F.col("set_id").alias("b"), F.col("label").alias("label_b"))
     rest = (small.join(others, "signature").where("set_id < b and label != label_b").select(F.col("set_id").alias("a"), "b")
             .distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = _similar_pairs(rest, docs, first, percent).union(
-        _links_in_large(apart.where(F.col("size") > SMALL_BUCKET), docs, first, percent))
+    rest = _similar_pairs(rest, docs, first, percent)
+    more = rest.union(more) if more else rest
     more = checkpointed(more)
     if not more.isEmpty():
         labels = connected(links.union(more))

@@ -7,7 +7,7 @@ import pytest
 
 from corpus_pipeline import drop_near_duplicates
 from herdbook.llm import near_duplicates
-from herdbook.llm.near_duplicates import near_duplicate_groups
+from herdbook.llm.near_duplicates import _by_rare_shingles, _rows_to_compare, _still_apart, near_duplicate_groups
 from herdbook.llm.shingles import shingle_set, signatures, similar
 
 
@@ -80,6 +80,37 @@ def test_groups_equal_those_of_all_pairs(spark, texts, monkeypatch, block_sets):
     assert len(found) == len(texts)
 
 
+def near_copies(n):
+    """Sets with a label: n copies of one text, most like it and one group, every fourth too different and a group of its own."""
+    rng = np.random.default_rng(n)
+    base = rng.integers(0, 1 << 62, 150, np.uint64)
+    rows = []
+    for k in range(n):
+        swapped = rng.integers(18, 28) if k % 4 == 0 else rng.integers(1, 14)
+        own = np.concatenate([rng.choice(base, 150 - swapped, replace=False), rng.integers(0, 1 << 62, swapped, np.uint64)])
+        rows.append((k + 1, k + 1 if k % 4 == 0 else 0, bytearray(np.unique(own).tobytes())))
+    return rows
+
+
+def test_compared_rows_grow_in_proportion_to_a_group(spark):
+    compared = []
+    for n in (1_000, 2_000, 4_000):
+        sets = spark.createDataFrame(near_copies(n), "set_id long, label long, shingles binary")
+        compared.append(_rows_to_compare(_still_apart(_by_rare_shingles(sets, 80))).count())
+    assert compared[1] < 2.6 * compared[0] and compared[2] < 2.6 * compared[1]
+
+
+def test_lists_of_rare_shingles_miss_no_link(spark):
+    rows = [(k, k, s) for k, _, s in near_copies(300)]
+    lists = _by_rare_shingles(spark.createDataFrame(rows, "set_id long, label long, shingles binary"), 80).collect()
+    held = {}
+    for r in lists:
+        held.setdefault(r.set_id, set()).add(r.signature)
+    sets = {k: np.frombuffer(s, np.uint64) for k, _, s in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and similar(sets[a], sets[b], 80)]
+    assert len(links) > 1_000 and all(held[a] & held[b] for a, b in links)
+
+
 def test_repeated_rows_nulls_and_other_columns(spark):
     rows = [(4, "one two three four five six", "x"), (4, "one two three four five six", "x"), (2, "one two three four five six", None),
             (None, None, "y"), (9, None, "z")]
