@@ -150,12 +150,17 @@ def with_features(docs: DataFrame) -> DataFrame:
     return docs.select(*names, F.col("text").cast("string")).mapInArrow(measure, schema)
 
 
-def learn_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> AdditiveModel:
-    """Fit the model to ``labelled`` (doc_id, text, label 0 or 1), or to a sample of about ``sample_rows`` of them."""
-    rows = labelled.where(F.col("label").isin(0, 1))
+def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> AdditiveModel:
+    """Fit the model to the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label 0 or 1) marks.
+
+    Of more than ``sample_rows`` labels about so many are used, picked before any
+    text is read.  Without labelled texts every text scores one half.
+    """
+    rows = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label")
     share = min(1.0, sample_rows / max(1, rows.count()))
     chance = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) / 1_000_000
-    sample = with_features(rows.where(chance < share).select("doc_id", "label", "text")).orderBy("doc_id").collect()
+    picked = docs.select("doc_id", "text").join(F.broadcast(rows.where(chance < share)), "doc_id")
+    sample = sorted(with_features(picked.select("doc_id", "label", "text")).collect())
     features = np.array([r.features for r in sample] or [(0.0,) * len(FEATURES)])
     return fit_additive_model(features, np.array([float(r.label) for r in sample] or [0.5]))
 
@@ -184,5 +189,5 @@ def score_quality_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, labels = read_corpus(spark, sf_dir, "documents"), read_corpus(spark, sf_dir, "labels")
     held_out = fold("doc_id", 5) == 0
     known = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    model = learn_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = learn_quality(docs, known)
     return score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model)

@@ -49,11 +49,11 @@ class WaveletMatrix:
         tokens = tokens.astype(np.uint16 if bits <= 16 else np.uint32)
         zeros, planes = [], []
         for shift in range(bits - 1, -1, -1):
-            ones = (tokens & tokens.dtype.type(1 << shift)).astype(bool)
+            ones = (tokens & tokens.dtype.type(1 << shift)) != 0
             planes.append(np.packbits(ones, bitorder="little").tobytes())
-            low = tokens[~ones]
+            low = np.compress(~ones, tokens)
             zeros.append(len(low))
-            tokens = np.concatenate([low, tokens[ones]])
+            tokens = np.concatenate([low, np.compress(ones, tokens)])
         return cls(len(tokens), zeros, planes)
 
     def _bits(self, plane: int) -> np.ndarray:

@@ -50,7 +50,7 @@ def test_labels_of_held_out_documents(spark, sf_mid, job, label, recall, precisi
     assert hits / sum(r.predicted for r in rows) >= precision
 
 
-@pytest.mark.parametrize("learn, score", [(learn_toxicity, score_toxicity), (learn_quality, score_quality)])
+@pytest.mark.parametrize("learn, score", [(learn_toxicity, score_toxicity), (lambda known: learn_quality(known, known), score_quality)])
 def test_models_take_odd_rows(spark, learn, score):
     labelled = spark.createDataFrame([(k, text, k % 2) for k, text in enumerate(["good text here", "bad", None, "", "more words"] * 4)],
                                      "doc_id long, text string, label int")
