@@ -2,9 +2,10 @@
 
 Forms are validated as a whole batch, but with the result of applying them one
 at a time in ``seq`` order: a business key (ear tag, registry code, feeding
-date and lot) already claimed by a lower-seq post that passes every other rule
-counts as taken.  Rather than replaying posts, the lowest such seq per key is
-found with one aggregate and joined back, so the batch stays distributed.
+date and lot) already claimed by a lower-seq valid post counts as taken, unless
+both posts are about the same record.  Rather than replaying posts, the first
+valid post per key is found with one aggregate and joined back, so the batch
+stays distributed.
 
 Every validator returns the distinct posts of its forms (a re-delivered seq is
 one post) with the typed fields parsed and ``reject_reason``: NULL when the
@@ -64,32 +65,50 @@ def _passes(rules: list[tuple[str, Column]]) -> Column:
     return ok
 
 
-def _claimed_earlier(posts: DataFrame, key: str, eligible: str) -> DataFrame:
-    """Add ``_claimed``: a lower-seq post with ``eligible`` true has the same ``key``."""
-    first = (posts.filter(F.col(eligible)).groupBy(key).agg(F.min("seq").alias("_first_seq")))
+def _claimed_earlier(posts: DataFrame, key: str, eligible: str, owner: str = "seq") -> DataFrame:
+    """Add ``_claimed``: a lower-seq post with ``eligible`` true and another ``owner`` has the same ``key``.
+
+    Later posts of other owners are refused, so all valid posts of a key have the first one's owner.
+    """
+    first = (posts.filter(F.col(eligible)).groupBy(key).agg(F.min(F.struct("seq", F.col(owner).alias("owner"))).alias("_first")))
     return (posts.join(first, key, "left")
-            .withColumn("_claimed", F.coalesce(F.col("seq") > F.col("_first_seq"), F.lit(False)))
-            .drop("_first_seq"))
+            .withColumn("_claimed", F.coalesce((F.col("seq") > F.col("_first.seq")) & (F.col(owner) != F.col("_first.owner")), F.lit(False)))
+            .drop("_first"))
 
 
-def _held_by_others(posts: DataFrame, holders: DataFrame, key: str, holder_id: str) -> DataFrame:
+def _held_by_others(posts: DataFrame, holders: DataFrame, key: str) -> DataFrame:
     """Add ``_held``: a stored row other than the post's target carries ``key``.
 
     ``posts`` must carry ``_target_key``, the key value of the target row.
     """
-    counts = holders.groupBy(key).agg(F.count(F.lit(1)).alias("_holders"))
-    own = F.when(F.col("_target_key") == F.col(key), 1).otherwise(0)
+    stored = holders.filter(F.col("since") < 0) if "since" in holders.columns else holders
+    counts = stored.groupBy(key).agg(F.count(F.lit(1)).alias("_holders"))
+    own = F.when((F.col("_target_key") == F.col(key)) & (F.col("_since") < 0), 1).otherwise(0)
     return (posts.join(counts, key, "left")
             .withColumn("_held", (F.coalesce(F.col("_holders"), F.lit(0)) - own) > 0)
             .drop("_holders"))
 
 
 def _targets(posts: DataFrame, table: DataFrame, id_col: str, key_col: str | None = None) -> DataFrame:
-    """Join each post to the row its ``target_id`` names; ``_target_found`` marks a hit."""
-    cols = [F.col(id_col).alias("target_id"), F.lit(True).alias("_target_found")]
+    """Join each post to the row its ``target_id`` names; ``_target_found`` marks a hit.
+
+    A table with the columns ``since`` and ``until`` holds rows that posts of the
+    same log add or remove: the seqs of these posts (-1 for stored rows, NULL for
+    rows that stay).  Such a row is found only by posts between the two.
+    """
+    lived = "since" in table.columns
+    cols = [F.col(id_col).alias("target_id"), (F.col("since") if lived else F.lit(-1)).cast("long").alias("_since"),
+            (F.col("until") if lived else F.lit(None)).cast("long").alias("_until")]
     if key_col is not None:
         cols.append(F.col(key_col).alias("_target_key"))
-    return posts.join(table.select(*cols), "target_id", "left")
+    there = (F.col("_since") < F.col("seq")) & (F.col("_until").isNull() | (F.col("seq") < F.col("_until")))
+    return posts.join(table.select(*cols), "target_id", "left").withColumn("_target_found", F.when(there, F.lit(True)))
+
+
+def _owner(new_form: str) -> Column:
+    """The record a post is about: its target, or the record that it or an earlier post of the log adds."""
+    return (F.when(F.col("form") == new_form, -1 - F.col("seq")).when(F.col("_since") >= 0, -1 - F.col("_since"))
+            .otherwise(F.col("target_id")))
 
 
 def _finish(df: DataFrame, rules: list[tuple[str, Column]], keep: list[str]) -> DataFrame:
@@ -116,8 +135,9 @@ def animal_posts(t: Ranch) -> DataFrame:
         ("origin", ~F.coalesce(field("origin_id").isin("1", "2"), F.lit(False))),
         ("photo", (F.col("form") == "animal_new") & is_blank(field("photo_url"))),
     ]
-    posts = posts.withColumn("_eligible", _passes(before + after))
-    posts = _held_by_others(_claimed_earlier(posts, "tag", "_eligible"), t.animals, "tag", "animal_id")
+    posts = _held_by_others(posts, t.animals, "tag")
+    posts = posts.withColumns({"_eligible": _passes(before + after) & ~F.col("_held"), "_owner": _owner("animal_new")})
+    posts = _claimed_earlier(posts, "tag", "_eligible", "_owner")
     rules = before + [("tag_taken", F.col("_held") | F.col("_claimed"))] + after
     posts = posts.withColumns({
         "name": field("name"), "breed_id": ascii_integer(field("breed_id")),
@@ -147,9 +167,9 @@ def counterparty_posts(t: Ranch) -> DataFrame:
         ("surname", person & is_blank(field("surname"))),
         ("tax_id", is_blank(field("tax_id"))),
     ]
-    posts = posts.withColumn("_eligible", _passes(before + after))
-    posts = _held_by_others(_claimed_earlier(posts, "registry_code", "_eligible"), t.counterparties,
-                            "registry_code", "counterparty_id")
+    posts = _held_by_others(posts, t.counterparties, "registry_code")
+    posts = posts.withColumns({"_eligible": _passes(before + after) & ~F.col("_held"), "_owner": _owner("counterparty_new")})
+    posts = _claimed_earlier(posts, "registry_code", "_eligible", "_owner")
     rules = before + [("registry_taken", F.col("_held") | F.col("_claimed"))] + after
     type_id = ascii_integer(field("type_id"))
     posts = posts.select(
@@ -421,17 +441,18 @@ def _keyed_sql(forms, table, id_col, key, field_key, before, after, taken_name):
     flags = ", ".join(f"COALESCE({c}, FALSE) AS f{i}" for i, (_, c) in enumerate(before + after))
     ok = " AND ".join(f"NOT f{i}" for i in range(len(before + after)))
     rules = ([(n, f"f{i}") for i, (n, _) in enumerate(before)]
-             + [(taken_name, f"(COALESCE(h.n, 0) - CASE WHEN q.target_key = q.k THEN 1 ELSE 0 END > 0) "
-                             f"OR COALESCE(q.seq > m.first, FALSE)")]
+             + [(taken_name, "held OR COALESCE(q.seq > m.first AND q.owner <> m.owner, FALSE)")]
              + [(n, f"f{i + len(before)}") for i, (n, _) in enumerate(after)])
     return f"""
 WITH {_posts(forms)},
 q0 AS (SELECT p.*, p.fields.{field_key} AS k, x.{id_col} IS NOT NULL AS found, x.{key} AS target_key
        FROM p LEFT JOIN {table} x ON x.{id_col} = p.target_id),
-q AS (SELECT q0.*, {flags} FROM q0),
-m AS (SELECT k, MIN(seq) AS first FROM q WHERE {ok} GROUP BY k),
-h AS (SELECT {key} AS k, COUNT(*) AS n FROM {table} GROUP BY 1)
-SELECT q.seq, q.form, {_case(rules)} FROM q LEFT JOIN m USING (k) LEFT JOIN h USING (k)
+h AS (SELECT {key} AS k, COUNT(*) AS n FROM {table} GROUP BY 1),
+q AS (SELECT q0.*, {flags}, CASE WHEN form LIKE '%_new' THEN -1 - seq ELSE target_id END AS owner,
+             COALESCE(h.n, 0) - CASE WHEN q0.target_key = q0.k THEN 1 ELSE 0 END > 0 AS held
+      FROM q0 LEFT JOIN h USING (k)),
+m AS (SELECT k, MIN(seq) AS first, ARG_MIN(owner, seq) AS owner FROM q WHERE {ok} AND NOT held GROUP BY k)
+SELECT q.seq, q.form, {_case(rules)} FROM q LEFT JOIN m USING (k)
 """
 
 

@@ -36,6 +36,15 @@ def test_animal_posts_first_failing_rule_and_tag_claims(spark):
                    9: "target", 10: "tag_blank", 11: "photo", 12: None, 13: "born_on", 14: "origin"}
 
 
+def test_tags_belong_to_the_record_that_claims_them(spark):
+    edit = lambda seq, target, tag, **more: post(seq, "animal_edit", target_id=target, **{**ANIMAL_OK, "tag": tag, **more})
+    t = ranch(spark, animals=[animal(1, "T1"), animal(2, "T2"), animal(3, "T3")],
+              form_posts=[edit(1, 1, "N1"), edit(2, 1, "N1"), edit(3, 2, "N1"),    # both edits of one animal may carry the tag
+                          post(4, "animal_new", **{**ANIMAL_OK, "tag": "T3"}),      # refused, so it claims nothing
+                          edit(5, 3, "T3"), edit(6, 3, "T3")])
+    assert verdicts(V.validate_animal_posts(t)) == {1: None, 2: None, 3: "tag_taken", 4: "tag_taken", 5: None, 6: None}
+
+
 def test_feeding_duplicates_follow_seq_order(spark):
     t = ranch(spark,
               feed_lots=[(1, "Heno", 2.0, 100.0, D("2024-01-01")), (2, "Heno", 3.0, 100.0, D("2024-02-01")),
