@@ -43,6 +43,11 @@ def field(name: str) -> Column:
     return F.col(f"fields.{name}")
 
 
+def all_posts(t: Ranch) -> DataFrame:
+    """Distinct posts, one per seq."""
+    return t.form_posts if t.distinct else t.form_posts.dropDuplicates(["seq"])
+
+
 def posts_of(t: Ranch, *forms: str) -> DataFrame:
     """Distinct posts (one per seq) of the given forms."""
     posts = t.form_posts.filter(F.col("form").isin(*forms))
@@ -201,21 +206,29 @@ def feed_lot_posts(t: Ranch) -> DataFrame:
 
 # ----------------------------------------------------------------- feedings
 
-def feeding_posts(t: Ranch) -> DataFrame:
-    posts = posts_of(t, "feeding_new")
-    fed_on = iso_day(field("fed_on"))
-    lot_id = ascii_integer(field("lot_id"))
-    quantity = plain_decimal(field("quantity_kg"))
-    current = broadcast_if_small(current_feed_lots(t).select(F.col("lot_id").alias("_lot"),
-                                                            F.lit(True).alias("_current")))
-    posts = (posts.withColumn("fed_on", fed_on).withColumn("lot_id", lot_id).withColumn("quantity_kg", quantity)
-             .join(current, F.col("lot_id") == F.col("_lot"), "left").drop("_lot"))
-    others = [
+def _typed_feedings(posts: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """Feeding posts with their parsed fields, and the rules that need no table."""
+    posts = posts.withColumns({"fed_on": iso_day(field("fed_on")), "lot_id": ascii_integer(field("lot_id")),
+                               "quantity_kg": plain_decimal(field("quantity_kg"))})
+    return posts, [
         ("fed_on", F.col("fed_on").isNull()),
         ("lot", ~is_positive_digits(field("lot_id"))),
         ("quantity", F.col("quantity_kg").isNull()),
-        ("not_current", F.col("_current").isNull()),
     ]
+
+
+def feeding_rules(posts: DataFrame) -> DataFrame:
+    """First broken rule of feeding posts, among those that need no table."""
+    posts, rules = _typed_feedings(posts)
+    return _finish(posts, rules, ["fed_on", "lot_id", "quantity_kg"])
+
+
+def feeding_posts(t: Ranch) -> DataFrame:
+    posts, typed = _typed_feedings(posts_of(t, "feeding_new"))
+    current = broadcast_if_small(current_feed_lots(t).select(F.col("lot_id").alias("_lot"),
+                                                            F.lit(True).alias("_current")))
+    posts = posts.join(current, F.col("lot_id") == F.col("_lot"), "left").drop("_lot")
+    others = [*typed, ("not_current", F.col("_current").isNull())]
     keyed = F.col("fed_on").isNotNull() & F.col("lot_id").isNotNull()
     stored = (t.feedings.select("fed_on", "lot_id").distinct().withColumn("_stored", F.lit(True)))
     posts = (posts.withColumn("_eligible", keyed & _passes(others))
@@ -247,10 +260,14 @@ def medicine_posts(t: Ranch) -> DataFrame:
 
 # --------------------------------------------------------------- treatments
 
-def treatment_posts(t: Ranch) -> DataFrame:
-    posts = _targets(posts_of(t, "treatment_new", "treatment_edit"), t.treatments, "treatment_id")
-    owners = (t.animals.groupBy("tag").agg(F.min("animal_id").alias("animal_id")))
-    posts = posts.withColumn("tag", field("tag")).join(owners, "tag", "left")
+def treatment_posts(t: Ranch, owners: DataFrame | None = None) -> DataFrame:
+    """``owners`` (seq, animal_id) may say which animal had each post's tag; then targets are not looked up either."""
+    posts = posts_of(t, "treatment_new", "treatment_edit").withColumn("tag", field("tag"))
+    if owners is None:
+        posts = _targets(posts, t.treatments, "treatment_id")
+        posts = posts.join(t.animals.groupBy("tag").agg(F.min("animal_id").alias("animal_id")), "tag", "left")
+    else:
+        posts = posts.join(owners, "seq", "left").withColumn("_target_found", F.lit(True))
     rules = [
         ("target", (F.col("form") == "treatment_edit") & F.col("_target_found").isNull()),
         ("tag", is_blank("tag")),
@@ -271,8 +288,9 @@ def treatment_posts(t: Ranch) -> DataFrame:
 
 # ---------------------------------------------------------------- weighings
 
-def weighing_posts(t: Ranch) -> DataFrame:
-    posts = _targets(posts_of(t, "weighing_new", "weighing_edit"), t.weighings, "weighing_id")
+def weighing_posts(t: Ranch, find_target: bool = True) -> DataFrame:
+    posts = posts_of(t, "weighing_new", "weighing_edit")
+    posts = _targets(posts, t.weighings, "weighing_id") if find_target else posts.withColumn("_target_found", F.lit(True))
     size = plain_decimal(field("size_m"))
     weight = plain_decimal(field("weight_kg"))
     rules = [

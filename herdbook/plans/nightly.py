@@ -1,14 +1,8 @@
 """Applying every submitted form, and the scheduled nightly run.
 
-``form_posts_apply`` applies the forms kind by kind in a fixed order: staff,
-counterparties, feed lots, medicines, animals, weighings, treatments,
-feedings, trades, then deaths and deletions.  Within one kind the posts take
-effect in seq order; each kind sees the tables as left by the kinds before it
-(a new animal can be treated by its tag in the same batch).  An animal's
-status and assignment, which several kinds set, end as the highest-seq
-accepted post of any of those kinds leaves them.  The tables a stage changes are
-checkpointed before the next stage, so plans stay short and a lost executor
-never replays earlier stages.
+``form_posts_apply`` judges and applies all posts in seq order, across all forms
+(see :mod:`herdbook.operators.log`); the nightly run chains it between the ingest
+of the extracts and the dashboard and reports.
 """
 
 from __future__ import annotations
@@ -19,9 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdbook.functions.text import ascii_integer
-from herdbook.operators import changes as C
 from herdbook.operators import validation as V
+from herdbook.operators.log import apply_log
 from herdbook.operators.trade import purchase_ledger, sales_ledger
 from herdbook.operators.feed import feeding_report
 from herdbook.operators.health import medical_report
@@ -29,87 +22,15 @@ from herdbook.plans.ingest import clustered, snapshot_checks, write_snapshot
 from herdbook.plans.refresh import dashboard_refresh
 from herdbook.plans.reports import animal_dossiers
 from herdbook.runtime import checkpointed, new_run_dir, output_root, path_exists, report_date
-from herdbook.schema import AVAILABLE, BOUGHT, DEAD, PRIMARY_KEYS, SCHEMAS, SOLD, TABLES
+from herdbook.schema import PRIMARY_KEYS, SCHEMAS, TABLES
 from herdbook.sources.tables import Ranch
 
-# Stages in order, each with the forms it applies.
-STAGES = [
-    (C.register_staff, ("staff_new",)), (C.toggle_staff, ("staff_toggle",)),
-    (C.upsert_counterparties, ("counterparty_new", "counterparty_edit")),
-    (C.upsert_feed_lots, ("feed_lot_new", "feed_lot_edit")), (C.receive_medicines, ("medicine_new",)),
-    (C.update_medicines, ("medicine_edit",)), (C.register_animals, ("animal_new",)),
-    (C.update_animals, ("animal_edit",)), (C.record_weighings, ("weighing_new",)),
-    (C.update_weighings, ("weighing_edit",)), (C.upsert_treatments, ("treatment_new", "treatment_edit")),
-    (C.allocate_feed, ("feeding_new",)), (C.void_feedings, ("feeding_void",)),
-    (C.record_purchases, ("purchase_new",)), (C.record_sales, ("sale_new",)),
-    (C.void_purchases, ("purchase_void",)), (C.void_sales, ("sale_void",)), (C.mark_dead, ("animal_dead",)),
-    (C.delete_animals, ("animal_delete",)),
-]
-
 
 def form_posts_apply(t: Ranch) -> tuple[dict[str, DataFrame], DataFrame]:
     """Apply every post of ``t.form_posts``; returns the new tables and one verdict per seq."""
-    tables = {name: t.table(name) for name in TABLES}
-    # At most one value per form kind: which stages have work.
-    present = {r.form for r in t.form_posts.select("form").distinct().collect()}
-    rejects = [t.spark.createDataFrame([], "seq long, form string, reject_reason string")]
-    for stage, forms in STAGES:
-        if not present.intersection(forms):
-            continue
-        changes = stage(Ranch(t.spark, None, frames=tables, distinct=t.distinct))
-        # Rewritten tables are materialised so that later stages do not replay
-        # this one; appended rows already come from checkpointed, numbered
-        # frames, so a table that only grew keeps its short lineage.
-        for name, table in changes.rewritten.items():
-            tables[name] = table.select(*SCHEMAS[name].fieldNames())
-        for name, rows in changes.appended.items():
-            tables[name] = tables[name].unionByName(rows.select(*SCHEMAS[name].fieldNames()))
-        for name in changes.rewritten:
-            tables[name] = checkpointed(tables[name])
-        rejects.append(changes.rejects)
-    tables["animals"] = checkpointed(_last_post_wins(t, tables["animals"]))
-    quarantined = reduce(DataFrame.unionByName, rejects).dropDuplicates(["seq"])
-    posts = t.form_posts.select("seq", "form").dropDuplicates(["seq"])
-    log = posts.join(quarantined.select("seq", "reject_reason"), "seq", "left")
-    return tables, log
-
-
-def _last_post_wins(t: Ranch, animals: DataFrame) -> DataFrame:
-    """Status and assignment of each animal from its highest-seq accepted post of any kind.
-
-    Sales (sold), sale voids (available) and deaths (dead) all set the status,
-    purchases, purchase voids and edits to a bought animal the assignment; stages run kind by kind, so
-    the last word across kinds is settled here by seq.  Only trades stored
-    before the batch can be voided (new trades get new ids).
-    """
-    trades = t.trades.select("trade_id", "side")
-    lines = t.trade_lines.select("trade_id", "animal_id")
-
-    def voided(form: str, side: str, value: int | bool) -> DataFrame:
-        posts = V.posts_of(t, form).join(trades.filter(F.col("side") == side)
-                                         .select(F.col("trade_id").alias("target_id")), "target_id", "left_semi")
-        return (posts.join(lines.withColumnRenamed("trade_id", "target_id"), "target_id")
-                .select("animal_id", "seq", F.lit(value).alias("v")))
-
-    def recorded(form: str, value: int | bool) -> DataFrame:
-        posts = V.trade_posts(t, (form,)).filter(F.col("reject_reason").isNull())
-        return posts.select(F.explode("animal_ids").alias("animal_id"), "seq", F.lit(value).alias("v"))
-
-    deaths = (V.posts_of(t, "animal_dead").join(t.animals.select(F.col("animal_id").alias("target_id")), "target_id",
-                                                "left_semi")
-              .select(F.col("target_id").alias("animal_id"), "seq", F.lit(DEAD).alias("v")))
-    status = (recorded("sale_new", SOLD).unionByName(voided("sale_void", "sale", AVAILABLE)).unionByName(deaths)
-              .groupBy("animal_id").agg(F.max(F.struct("seq", "v"))["v"].cast("bigint").alias("_status")))
-    # An animal edited to be a bought one awaits its purchase record again.
-    edited = (V.animal_posts(t).filter((F.col("form") == "animal_edit") & F.col("reject_reason").isNull()
-                                       & (ascii_integer(V.field("origin_id")) == BOUGHT))
-              .select(F.col("target_id").alias("animal_id"), "seq", F.lit(False).alias("v")))
-    assigned = (recorded("purchase_new", True).unionByName(voided("purchase_void", "purchase", False)).unionByName(edited)
-                .groupBy("animal_id").agg(F.max(F.struct("seq", "v"))["v"].alias("_assigned")))
-    return (animals.join(status, "animal_id", "left").join(assigned, "animal_id", "left")
-            .withColumn("status_id", F.coalesce("_status", "status_id"))
-            .withColumn("is_assigned", F.coalesce("_assigned", "is_assigned"))
-            .select(*SCHEMAS["animals"].fieldNames()))
+    applied = apply_log(t)
+    posts = V.all_posts(t).select("seq", "form")
+    return applied.tables, posts.join(applied.verdicts.select("seq", "reject_reason"), "seq", "left")
 
 
 def write_tables(tables: dict[str, DataFrame], path: str) -> None:
