@@ -1,43 +1,37 @@
-"""Display columns for printed reports: money, units, long dates and placeholders.
+"""How values are shown to readers of printed reports.
 
-Money is shown as ``C$ 1,234.50``, measures with their unit (``350.00 kg``,
-``1.45 m``), dates as ``15 de June 2024`` (day, the word "de", month name, year)
-and empty notes as a placeholder.  All of it is built-in expressions, so
-formatting stays inside generated code.
+Money is shown as ``C$ 1,234.50``, other numbers with two decimals and commas,
+rounded half up, dates as ``15 de June 2024`` in headings and ``2024-06-15`` in
+lines, and empty notes as a placeholder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from herdbook.functions.text import col
+
 CURRENCY = "C$"
-EMPTY_NOTE = "Sin comentario"
+
+
+def two_decimals(c) -> Column:
+    """A number with comma thousands and two decimals, halves rounded away from zero."""
+    return F.format_number(F.round(col(c).cast("double").cast("decimal(38,10)"), 2), 2)
 
 
 def money(c) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.isNotNull(), F.concat(F.lit(CURRENCY + " "), F.format_number(c.cast("double"), 2)))
+    return F.concat(F.lit(CURRENCY + " "), two_decimals(c))
 
 
 def measure(c, unit: str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.isNotNull(), F.concat(F.format_number(c.cast("double"), 2), F.lit(" " + unit)))
+    return F.concat(two_decimals(c), F.lit(" " + unit))
 
 
 def long_date(c) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.date_format(c, "dd 'de' MMMM yyyy")
+    return F.date_format(col(c), "dd 'de' MMMM yyyy")
 
 
-def or_placeholder(c, placeholder: str = EMPTY_NOTE) -> Column:
+def or_placeholder(c, placeholder: str) -> Column:
     """The text, or the placeholder when it is NULL or empty."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.nullif(c, F.lit("")), F.lit(placeholder))
-
-
-def format_report(df: DataFrame, spec: dict[str, str]) -> DataFrame:
-    """Add ``<column>_shown`` display columns; ``spec`` maps a column to money, kg, m, date or note."""
-    kinds = {"money": money, "kg": lambda c: measure(c, "kg"), "m": lambda c: measure(c, "m"),
-             "date": long_date, "note": or_placeholder}
-    return df.withColumns({f"{c}_shown": kinds[kind](c) for c, kind in spec.items()})
+    return F.coalesce(F.nullif(col(c), F.lit("")), F.lit(placeholder))

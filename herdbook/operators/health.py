@@ -50,14 +50,18 @@ def dose_parse_failures(t: Ranch) -> DataFrame:
                  F.min("treated_on").alias("first_on"), F.max("treated_on").alias("last_on")))
 
 
-def medical_report(t: Ranch, ids: DataFrame | None = None) -> DataFrame:
-    """Every treatment of an existing animal and medicine, by date then id; ``ids`` narrows the animals."""
+def medical_lines(t: Ranch, ids: DataFrame | None = None) -> DataFrame:
+    """Every treatment of an existing animal and medicine, in no order; ``ids`` narrows the animals."""
     medicines = broadcast_if_small(t.medicines.select("medicine_id", F.col("name").alias("medicine_name")))
     animals = narrowed(t.animals, ids).select("animal_id", "tag", F.col("name").alias("animal_name"))
-    rows = (t.treatments.join(animals, "animal_id").join(medicines, "medicine_id")
+    return (t.treatments.join(animals, "animal_id").join(medicines, "medicine_id")
             .select("treatment_id", "tag", "animal_name", "disease_id", "treated_on", "medicine_name",
                     "dose", "diagnosis"))
-    return number_rows(rows, ["treated_on", "treatment_id"]).select(
+
+
+def medical_report(t: Ranch, ids: DataFrame | None = None) -> DataFrame:
+    """The medical lines numbered by date, then id."""
+    return number_rows(medical_lines(t, ids), ["treated_on", "treatment_id"]).select(
         "position", "treatment_id", "tag", "animal_name", "disease_id", "treated_on", "medicine_name",
         "dose", "diagnosis")
 

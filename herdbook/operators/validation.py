@@ -318,7 +318,7 @@ def trade_posts(t: Ranch, forms: tuple[str, ...] = ("purchase_new", "sale_new"))
                                                                                       F.lit(False))
     rules = [
         ("traded_on", iso_day(field("traded_on")).isNull()),
-        ("counterparty", ascii_integer(field("counterparty_id")).isNull()),
+        ("counterparty", ~F.coalesce(field("counterparty_id").rlike(ASCII_DIGITS), F.lit(False))),
         ("amount", amount.isNull()),
         ("document", is_empty(field("document_url"))),
         ("animals", ~animals_ok),
@@ -560,7 +560,7 @@ VALIDATE_TRADE_POSTS_SQL = f"""
 WITH {_posts("'purchase_new', 'sale_new'")}
 SELECT seq, form, {_case([
     ("traded_on", f"{_day('fields.traded_on')} IS NULL"),
-    ("counterparty", f"{_int('fields.counterparty_id')} IS NULL"),
+    ("counterparty", "NOT COALESCE(regexp_full_match(fields.counterparty_id, '[0-9]+'), FALSE)"),
     ("amount", f"{_dec('fields.amount')} IS NULL"),
     ("document", _empty("fields.document_url")),
     ("animals", "NOT (COALESCE(fields.kind = 'single' AND len(animal_ids) = 1, FALSE) "

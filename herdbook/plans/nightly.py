@@ -63,7 +63,8 @@ def _carried_forward(spark: SparkSession, snap: Ranch, last_run: str) -> Ranch:
     record system numbers the posts it has applied itself in the same way.  Of a
     changed row only the changed columns are taken, so that what posts have set
     in the others stays; where both changed a column the extract wins.  A row
-    that a post has deleted stays deleted.
+    that a post has deleted stays deleted, and one that the extracts no longer
+    hold goes.
     """
     left = Ranch.open(spark, f"{last_run}/tables", fmt="parquet_dir", distinct=True)
     seen = Ranch.open(spark, f"{last_run}/snapshot", fmt="parquet_dir", distinct=True)
@@ -82,7 +83,8 @@ def _carried_forward(spark: SparkSession, snap: Ranch, last_run: str) -> Ranch:
         single = (F.col("_seen_rows") == 1) & (F.col("_left_rows") == 1)
         merged = both.select(*[F.when(single & F.col(c).eqNullSafe(F.col(f"_seen.{c}")), F.col(f"_left.{c}"))
                                .otherwise(F.col(c)).alias(c) for c in columns])
-        kept = left.table(name).join(new.select(key), key, "left_anti").select(*columns)
+        dropped = seen.table(name).select(key).join(snap.table(name).select(key), key, "left_anti")
+        kept = left.table(name).join(new.select(key).union(dropped), key, "left_anti").select(*columns)
         tables[name] = kept.unionByName(merged)
     return Ranch(spark, None, frames=tables, distinct=True)
 

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Per-key stream state (latest weighing per animal) grows with the herd:
     # keep it in RocksDB on local disk, not on the executor heap.
     "spark.sql.streaming.stateStore.providerClass":

@@ -248,6 +248,10 @@ def form_posts_validation_stream(spark: SparkSession, source: DataFrame, stored:
         for rows, path in ((merged.filter(F.col("reject_reason").isNull()).select("seq", "form"), accepted_path),
                            (merged.filter(F.col("reject_reason").isNotNull()), f"{home}/quarantine"), (merged, verdicts_path)):
             overwrite_partitions(rows, path, ["form"])
+            # A form whose last row has moved to the other table leaves an empty partition.
+            filled = {r.form for r in rows.select("form").distinct().collect()}
+            for form in set(forms) - filled:
+                rows.filter(F.col("form") == form).drop("form").write.mode("overwrite").parquet(f"{path}/form={form}")
 
     run_available(source.writeStream.foreachBatch(apply_batch), checkpoint)
     deliveries = read_table(spark, deliveries_path, DELIVERY_SCHEMA).groupBy("seq").agg(

@@ -44,14 +44,13 @@ def test_iso_day_needs_a_real_day(spark):
     assert got == [dt.date(2024, 6, 15), None, None, None, None, None]
 
 
-def test_format_report(spark):
-    from herdbook.functions.display import format_report
-    df = spark.createDataFrame([(1234.5, 350.0, 1.456, dt.date(2024, 6, 15), ""), (None, None, None, None, "ok")],
-                               "amount double, w double, s double, d date, note string")
-    got = format_report(df, {"amount": "money", "w": "kg", "s": "m", "d": "date", "note": "note"}).collect()
-    assert [got[0].amount_shown, got[0].w_shown, got[0].s_shown, got[0].d_shown, got[0].note_shown] == [
-        "C$ 1,234.50", "350.00 kg", "1.46 m", "15 de June 2024", "Sin comentario"]
-    assert [got[1].amount_shown, got[1].d_shown, got[1].note_shown] == [None, None, "ok"]
+def test_shown_values(spark):
+    from herdbook.functions.display import long_date, measure, money, or_placeholder
+    df = spark.createDataFrame([(1234.5, 0.125, dt.date(2024, 6, 15), ""), (-1234567.875, 2.5, dt.date(2024, 1, 5), "ok"), (-0.001, None, None, None)],
+                               "amount double, w double, d date, note string")
+    got = [tuple(r) for r in df.select(money("amount"), measure("w", "kg"), long_date("d"), or_placeholder("note", "-")).collect()]
+    assert got == [("C$ 1,234.50", "0.13 kg", "15 de June 2024", "-"), ("C$ -1,234,567.88", "2.50 kg", "05 de January 2024", "ok"),
+                   ("C$ 0.00", None, None, "-")]
 
 
 def test_positive_digits_have_no_upper_bound(spark):
