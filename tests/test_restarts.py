@@ -76,6 +76,12 @@ def test_sister_forms_claim_keys_across_batches(spark):
 
     assert run(post(1, "animal_new", **typed)) == {1: None}
     assert run(post(2, "animal_edit", target_id=1, **typed)) == {1: None, 2: "tag_taken"}
+    # The only accepted edit loses its tag to an earlier post that comes late: it is in one table alone.
+    other = typed | {"tag": "T9"}
+    assert run(post(7, "animal_edit", target_id=1, **other))[7] is None
+    assert run(post(5, "animal_new", **other))[7] == "tag_taken"
+    seqs = lambda name: {r.seq for r in spark.read.parquet(f"{home}/out/{name}").collect()}
+    assert (seqs("accepted"), seqs("quarantine")) == ({1, 5}, {2, 7})
 
 
 def test_delete_without_a_target_is_quarantined(spark):
