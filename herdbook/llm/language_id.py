@@ -20,17 +20,13 @@ from pyspark.sql import functions as F
 from herdbook.llm.common import fold, read_corpus
 
 UNKNOWN = "und"
-#: Labelled documents sampled for each language, and the characters taken from each.
+#: Labelled documents sampled for each language, and the characters taken from each, from any place in its text.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 400, 1_000
 BLOCK_BYTES = 4_096
 LEVEL = 5
-#: Short texts have few matches to show: they get a level that finds the shortest ones too.
-SHORT_BYTES, SHORT_LEVEL = 512, 12
-#: Compressed bits count for less than true information: part of them is overhead.
-BIT_WEIGHT = 0.25
-#: Texts compressed to more bytes than this need a lead that grows with their size: 99 % of documents in a
-#: learnt language lead by 9 % or more, random letters mostly by under 4 %.  Leads of 6 % score 0.5 among four.
-SHORT_SIZE, LEAD_WEIGHT = 64, 26.0
+#: What a lead counts, as a share of the compressed size: 99 % of documents in a learnt language lead by 9 % or
+#: more, random letters mostly by under 4 %.  Leads of 6 % score 0.5 among four.
+LEAD_WEIGHT = 26.0
 LEAST_SCORE = 0.5
 
 
@@ -54,7 +50,9 @@ def language_samples(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, cha
         share = F.when(F.col("lang") == lang, min(1.0, documents / n)).otherwise(share)
     chance = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) / 1_000_000
     found: dict[str, list[str]] = {lang: [] for lang in sizes}
-    for row in rows.where(chance < share).select("lang", F.substring(letters(), 1, chars).alias("text")).collect():
+    picked = rows.where(chance < share).select("lang", "doc_id", letters().alias("text"))
+    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.lit(1), F.length("text") - chars + 1))
+    for row in picked.select("lang", F.substring(F.col("text"), start.cast("int"), F.lit(chars)).alias("text")).collect():
         if row.text:
             found[row.lang].append(row.text)
     return {lang: " ".join(sorted(texts)).encode() for lang, texts in sorted(found.items()) if texts}
@@ -65,8 +63,7 @@ class CompressionClassifier:
 
     def __init__(self, samples: dict[str, bytes], level: int = LEVEL):
         self.languages = list(samples)
-        self._usual = [self._compressor(sample, level) for sample in samples.values()]
-        self._short = [self._compressor(sample, SHORT_LEVEL) for sample in samples.values()]
+        self._compressors = [self._compressor(sample, level) for sample in samples.values()]
 
     @staticmethod
     def _compressor(sample: bytes, level: int):
@@ -79,8 +76,7 @@ class CompressionClassifier:
     def sizes(self, text: str) -> np.ndarray:
         data = text.encode()
         blocks = [data[a:a + BLOCK_BYTES] for a in range(0, len(data), BLOCK_BYTES)]
-        chosen = self._short if len(data) <= SHORT_BYTES else self._usual
-        return np.array([sum(len(c.compress(block)) for block in blocks) for c in chosen])
+        return np.array([sum(len(c.compress(block)) for block in blocks) for c in self._compressors])
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its score, 1 for a sure one and 1 / languages for a tie; UNKNOWN without letters."""
@@ -88,15 +84,15 @@ class CompressionClassifier:
             return UNKNOWN, 0.0
         sizes = self.sizes(text)
         best = int(sizes.argmin())
-        weight = 8 * BIT_WEIGHT if sizes[best] <= SHORT_SIZE else LEAD_WEIGHT / sizes[best]
-        return self.languages[best], float(1 / np.exp2(-weight * (sizes - sizes[best])).sum())
+        return self.languages[best], float(1 / np.exp2(-LEAD_WEIGHT * (sizes / sizes[best] - 1)).sum())
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     """Add lang_pred and score to ``docs``, judging the whole text of each.
 
     A null text, or one without letters, is UNKNOWN with score 0.  Ties go to
-    the language that sorts first.  Other columns stay as they are, apart from
+    the language that sorts first.  Repeated rows stay, and an empty table gives an
+    empty one.  Other columns stay as they are, apart from
     earlier ones named lang_pred or score.
     """
     docs = docs.drop("lang_pred", "score")

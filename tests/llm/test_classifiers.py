@@ -37,7 +37,7 @@ def test_gibberish_of_any_length_has_no_language(spark, sf_mid):
     samples = language_samples(known)
     rng = random.Random(3)
     word = lambda: "".join(rng.choice(string.ascii_lowercase) for _ in range(rng.randrange(2, 10)))
-    made = [(k, " ".join(word() for _ in range(n))) for k, n in enumerate([20] * 50 + [200] * 50 + [2_000] * 20)]  # made-up letters
+    made = [(k, " ".join(word() for _ in range(n))) for k, n in enumerate([4] * 50 + [20] * 50 + [200] * 50 + [2_000] * 20)]  # made-up letters
     assert keep_identified(spark.createDataFrame(made, "doc_id long, text string"), samples).count() <= 2
     assert keep_identified(known, samples).count() >= 0.98 * known.count()
 
