@@ -24,6 +24,8 @@ HEX = r"[0-9a-f]{16,}"
 #: What the battery looks at: unbroken text of at least this many symbols.
 LEAST_SYMBOLS = 20
 RUN = r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_SYMBOLS
+#: Ordinary words have no digit, and no capital after a small letter.
+UNUSUAL = "[0-9]|[a-z][A-Z]"
 KINDS = ("assign", "access", "hex", "random")
 FALSE_SHARE = 0.05
 _STEPS = 40
@@ -107,8 +109,8 @@ def randomness(word: Column) -> Column:
 def random_runs(found: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     """(row, start, stop) of the runs in ``found`` (row, runs) that look random.
 
-    Runs without a digit are ordinary words and show how often ordinary text
-    fits as well.  For each class of lengths a run is kept if, among all runs
+    Runs shaped like words (see UNUSUAL) show how often ordinary text fits as
+    well.  For each class of lengths a run is kept if, among all runs
     that fit as well or better, the expected share of ordinary ones is at most
     ``false_share``.  Too few ordinary runs cannot show such a share: then the
     runs' own p-values decide, and a run is kept unless the Benjamini-Hochberg
@@ -116,7 +118,7 @@ def random_runs(found: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     """
     runs = found.select("row", F.explode("runs").alias("run")).select("row", "run.*")
     tested = checkpointed(runs.select(
-        "row", "start", "stop", F.col("word").rlike("[0-9]").alias("mixed"),
+        "row", "start", "stop", F.col("word").rlike(UNUSUAL).alias("mixed"),
         F.least(F.lit(8), F.floor(F.log2(F.length("word") / LEAST_SYMBOLS) * 2)).cast("int").alias("class"),
         F.floor(-F.log10(F.greatest(F.lit(1e-200), randomness(F.col("word")))) * 4).cast("int").alias("misfit"))
         .withColumn("misfit", F.least(F.lit(_STEPS), F.greatest(F.lit(0), "misfit"))))

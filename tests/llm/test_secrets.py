@@ -71,3 +71,14 @@ def test_redacted_texts_keep_the_rest(spark):
     assert rows[1].text == "🙂 [secret] and [secret]." and rows[1].secrets == "a"
     assert rows[2].text is None and rows[3].text == "clean"
     assert redact_secrets(docs.where("doc_id > 5")).count() == 0
+
+
+def test_keys_of_letters_are_found_and_hide_no_others(spark):
+    rng = random.Random(11)
+    made = lambda symbols: "".join(rng.choice(symbols) for _ in range(40))  # made-up keys
+    mixed = [made(string.ascii_letters + string.digits) for _ in range(60)]
+    plain = [made(string.ascii_letters) for _ in range(60)]
+    for keys in (mixed, mixed + plain):
+        docs = spark.createDataFrame([(k, f"see {key} here") for k, key in enumerate(keys)], "doc_id long, text string")
+        found = {r.doc_id for r in scan_secrets(docs).collect() if any(s.start == 4 and s.stop == 44 for s in r.secrets)}
+        assert len(found) >= 0.95 * len(keys)
