@@ -34,13 +34,13 @@ def test_second_night_keeps_the_first_and_applies_late_posts_once(spark):
 
 def test_second_night_takes_changed_rows(spark):
     first, second = (ranch(spark, animals=rows, staff=[(1, "Ana", "Paz", "apaz", True, True)], form_posts=posts) for rows, posts in (
-        ([animal(k, f"T{k}", weight=300.0) for k in (1, 2, 3)], [post(5, "animal_dead", target_id=1), post(6, "animal_delete", target_id=3)]),
+        ([animal(k, f"T{k}", weight=300.0) for k in (1, 2, 3, 4)], [post(5, "animal_dead", target_id=1), post(6, "animal_delete", target_id=3)]),
         ([animal(1, "T1", weight=310.0), animal(2, "T2", name="Lola", weight=300.0), animal(3, "T3", weight=320.0)], [])))
     last_run, night = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
     nightly.write_snapshot(spark, first, last_run)
     nightly.write_tables(nightly.form_posts_apply(first)[0] | {"form_posts": first.form_posts}, f"{last_run}/tables")
     found = nightly._carried_forward(spark, nightly.write_snapshot(spark, second, night), last_run).animals.collect()
-    # The post's status stays beside the corrected weight, and the deleted animal stays away.
+    # The post's status stays beside the corrected weight; the deleted animal and the one gone from the extracts stay away.
     assert sorted((r.animal_id, r.name, r.weight_kg, r.status_id) for r in found) == [(1, "Luna", 310.0, 3), (2, "Lola", 300.0, 1)]
 
 
