@@ -4,7 +4,6 @@ import random
 import string
 
 import pytest
-from pyspark.sql import functions as F
 
 from herdbook.llm.common import read_corpus
 from herdbook.llm.language_id import UNKNOWN, identify_languages, identify_languages_job, keep_identified, language_samples
