@@ -289,6 +289,7 @@ def treatment_posts(t: Ranch, owners: DataFrame | None = None) -> DataFrame:
 # ---------------------------------------------------------------- weighings
 
 def weighing_posts(t: Ranch, find_target: bool = True) -> DataFrame:
+    """With ``find_target`` false, edits are not asked whether their weighing exists."""
     posts = posts_of(t, "weighing_new", "weighing_edit")
     posts = _targets(posts, t.weighings, "weighing_id") if find_target else posts.withColumn("_target_found", F.lit(True))
     size = plain_decimal(field("size_m"))
