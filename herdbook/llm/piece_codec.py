@@ -6,8 +6,10 @@ pieces, and its encoding the one way through it.  A giant document is cut into
 chunks of equal size, wherever that falls.  The states at a cut are the pieces
 that may lie across it or end there.  Each chunk yields a matrix that says which
 state at its start can lead to which at its end: 0 or minus infinity, in
-max-plus terms.  The matrices of a document are multiplied in order, which fixes
-the piece at every cut, and each chunk is then encoded on its own.
+max-plus terms.  The order in which neighbouring matrices are multiplied does not
+matter, so blocks of chunks are multiplied side by side.  The products fix the
+piece at every border of blocks, these the pieces at the cuts inside each block,
+and each chunk is then encoded on its own.
 """
 
 from __future__ import annotations
@@ -31,13 +33,15 @@ from herdbook.runtime import checkpointed
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_CHARS = 32_768
+#: Chunks whose matrices one task multiplies; the longest text that Spark can hold has as many such blocks.
+BLOCK_CHUNKS = 256
 _WORD = re.compile(r" *[^ ]+| +\Z")
 
 #: (end of the piece, counted from the cut; the piece)
 State = tuple[int, str]
 START: State = (0, "")
 
-ENCODED = "doc_id long, chunk int, n_ids long, ids binary, text string"
+ENCODED = "doc_id long, row long, chunk int, n_ids long, ids binary, text string"
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -176,16 +180,16 @@ def codec(model: bytes) -> PieceCodec:
     return _codecs[key]
 
 
-def settle_cuts(matrices: list[np.ndarray]) -> list[int]:
-    """The number of the state at each cut of a document, the first and last included.
+def settle_cuts(matrices: list[np.ndarray], first: int = 0, last: int | None = None) -> list[int]:
+    """The number of the state at each cut from state ``first`` to ``last``, both included.
 
     Products from the left say what can be reached, and going back from the end
-    leaves one state at each cut.
+    leaves one state at each cut.  Without ``last`` any state may be the end.
     """
-    reached = [np.ones(1, bool)]
+    reached = [np.arange(len(matrices[0])) == first]
     for matrix in matrices:
         reached.append(reached[-1] @ matrix)
-    state = int(np.flatnonzero(reached[-1])[0])
+    state = int(np.flatnonzero(reached[-1])[0]) if last is None else last
     found = [state]
     for matrix, here in zip(reversed(matrices), reversed(reached[:-1])):
         state = int(np.flatnonzero(here & matrix[:, state])[0])
@@ -194,9 +198,26 @@ def settle_cuts(matrices: list[np.ndarray]) -> list[int]:
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * 5
-    types = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.string())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "chunk", "n_ids", "ids", "text"])
+    columns = list(zip(*rows)) or [()] * 6
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.string())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "row", "chunk", "n_ids", "ids", "text"])
+
+
+_MATRICES = pa.schema([("row", pa.int64()), ("block", pa.int32()), ("chunk", pa.int32()), ("height", pa.int32()), ("width", pa.int32()),
+                       ("matrix", pa.binary())])
+
+
+def _packed(matrix: np.ndarray) -> dict:
+    return dict(height=matrix.shape[0], width=matrix.shape[1], matrix=np.packbits(matrix).tobytes())
+
+
+def _matrix(row: dict) -> np.ndarray:
+    bits = np.unpackbits(np.frombuffer(row["matrix"], np.uint8), count=row["height"] * row["width"])
+    return bits.reshape(row["height"], row["width"]).astype(bool)
+
+
+def _in_order(table: pa.Table) -> list[dict]:
+    return sorted(table.to_pylist(), key=lambda x: x["chunk"] if "chunk" in x else x["block"])
 
 
 def _encode_whole(docs: DataFrame, model: bytes) -> DataFrame:
@@ -206,12 +227,12 @@ def _encode_whole(docs: DataFrame, model: bytes) -> DataFrame:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 texts = [" " + t if t else "" for t in part["text"].to_pylist()]
-                yield _rows([(d, 0, len(ids) // 4, ids, t) for d, t, ids in zip(part["doc_id"].to_pylist(), texts, pieces.encode(texts))])
+                yield _rows([(d, None, 0, len(ids) // 4, ids, t) for d, t, ids in zip(part["doc_id"].to_pylist(), texts, pieces.encode(texts))])
 
     return docs.mapInArrow(encode, ENCODED)
 
 
-def _encode_giant(docs: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
+def _encode_giant(docs: DataFrame, model: bytes, chunk_chars: int, block_chunks: int) -> DataFrame:
     around = codec(model).longest
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,20 +259,32 @@ def _encode_giant(docs: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
                 matrix = pieces.transfer(x["text"], x["start"], x["stop"])
                 if x["last"]:  # the document's last piece ends with it
                     matrix = matrix & np.array([over == 0 for over, _ in pieces.states(x["text"], x["stop"])])
-                rows.append(dict(row=x["row"], chunk=x["chunk"], width=matrix.shape[1], matrix=np.packbits(matrix).tobytes(), height=matrix.shape[0]))
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("row", pa.int64()), ("chunk", pa.int32()), ("width", pa.int32()),
-                                                              ("matrix", pa.binary()), ("height", pa.int32())]))
-
-    def settle(table: pa.Table) -> pa.Table:
-        rows = sorted(table.to_pylist(), key=lambda x: x["chunk"])
-        states = settle_cuts([np.unpackbits(np.frombuffer(x["matrix"], np.uint8), count=x["height"] * x["width"])
-                              .reshape(x["height"], x["width"]).astype(bool) for x in rows])
+                rows.append(dict(row=x["row"], block=x["chunk"] // block_chunks, chunk=x["chunk"], **_packed(matrix)))
+            yield pa.RecordBatch.from_pylist(rows, _MATRICES)
+
+    def multiply(table: pa.Table) -> pa.Table:
+        rows = _in_order(table)
+        product = reduce(np.matmul, map(_matrix, rows))
+        return pa.Table.from_pylist([dict(row=rows[0]["row"], block=rows[0]["block"], chunk=rows[0]["chunk"], **_packed(product))], _MATRICES)
+
+    def settle_blocks(table: pa.Table) -> pa.Table:
+        rows = _in_order(table)
+        states = settle_cuts(list(map(_matrix, rows)))
+        return pa.table({"row": pa.array([x["row"] for x in rows], pa.int64()), "block": pa.array([x["block"] for x in rows], pa.int32()),
+                         "first": pa.array(states[:-1], pa.int32()), "last": pa.array(states[1:], pa.int32())})
+
+    def settle_chunks(table: pa.Table) -> pa.Table:
+        rows = _in_order(table)
+        states = settle_cuts(list(map(_matrix, rows)), rows[0]["first"], rows[0]["last"])
         return pa.table({"row": pa.array([x["row"] for x in rows], pa.int64()), "chunk": pa.array([x["chunk"] for x in rows], pa.int32()),
                          "entry": pa.array(states[:-1], pa.int32()), "exit": pa.array(states[1:], pa.int32())})
 
-    states = (chunks.select("row", "chunk", "start", "stop", "last", "text")
-              .mapInArrow(transfer, "row long, chunk int, width int, matrix binary, height int")
-              .groupBy("row").applyInArrow(settle, "row long, chunk int, entry int, exit int"))
+    schema = "row long, block int, chunk int, height int, width int, matrix binary"
+    matrices = checkpointed(chunks.select("row", "chunk", "start", "stop", "last", "text").mapInArrow(transfer, schema))
+    borders = (matrices.groupBy("row", "block").applyInArrow(multiply, schema)
+               .groupBy("row").applyInArrow(settle_blocks, "row long, block int, first int, last int"))
+    states = (matrices.join(borders, ["row", "block"]).groupBy("row", "block")
+              .applyInArrow(settle_chunks, "row long, chunk int, entry int, exit int"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = codec(model)
@@ -262,26 +295,33 @@ def _encode_giant(docs: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
                 begin = start + pieces.states(text, start)[x["entry"]][0]
                 own = text[begin:stop + pieces.states(text, stop)[x["exit"]][0]]
                 ids = pieces.encode([own])[0]
-                rows.append((x["doc_id"], x["chunk"], len(ids) // 4, ids, own))
+                rows.append((x["doc_id"], x["row"], x["chunk"], len(ids) // 4, ids, own))
             yield _rows(rows)
 
     return chunks.join(states, ["row", "chunk"]).mapInArrow(encode, ENCODED)
 
 
-def encode_documents(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def _by_length(docs: DataFrame, chunk_chars: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` (doc_id, text) of up to ``chunk_chars`` characters, and the longer ones."""
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
+    return docs.where(~giant), docs.where(giant)
+
+
+def encode_documents(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, block_chunks: int = BLOCK_CHUNKS) -> DataFrame:
     """ENCODED rows of ``docs`` (doc_id, text): the ids of each document in chunks, with the text they stand for.
 
-    Documents of up to ``chunk_chars`` characters have one chunk.  The chunks of
-    longer ones, in order, give the same ids as the whole text would.  Null and
-    empty texts have no ids; repeated rows are encoded as often as they occur.
+    Documents of up to ``chunk_chars`` characters have one chunk and a null
+    ``row``.  The chunks of longer ones, in order, give the same ids as the whole
+    text would; ``row`` tells repeated rows apart.  Null and empty texts have no
+    ids; repeated rows are encoded as often as they occur; no rows give no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
-    return _encode_whole(docs.where(~giant), model).union(_encode_giant(docs.where(giant), model, chunk_chars))
+    whole, giant = _by_length(docs, chunk_chars)
+    return _encode_whole(whole, model).union(_encode_giant(giant, model, chunk_chars, block_chunks))
 
 
 def check_decoding(encoded: DataFrame, model: bytes) -> DataFrame:
-    """Decode ENCODED rows: doc_id, chunk, n_ids, ids_crc32, and whether the text came back."""
+    """Decode ENCODED rows: doc_id, row, chunk, n_ids, ids_crc32, and whether the text came back."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = codec(model)
@@ -289,13 +329,37 @@ def check_decoding(encoded: DataFrame, model: bytes) -> DataFrame:
             ids = [x.as_py() for x in batch["ids"]]
             same = [pieces.decode(x) == text.as_py().replace("▁", " ") for x, text in zip(ids, batch["text"])]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["chunk"], batch["n_ids"], pa.array(map(zlib.crc32, ids), pa.int64()), pa.array(same, pa.bool_())],
-                ["doc_id", "chunk", "n_ids", "ids_crc32", "round_trip"])
+                [*(batch[c] for c in ("doc_id", "row", "chunk", "n_ids")), pa.array(map(zlib.crc32, ids), pa.int64()), pa.array(same, pa.bool_())],
+                ["doc_id", "row", "chunk", "n_ids", "ids_crc32", "round_trip"])
+
+    return encoded.mapInArrow(decode, "doc_id long, row long, chunk int, n_ids long, ids_crc32 long, round_trip boolean")
+
+
+def joined_crc32(parts: list[tuple[int, int]]) -> int:
+    """The crc32 of joined data from each part's crc32 and length in bytes."""
+    whole = 0
+    for own, length in parts:
+        zeros = bytes(length)
+        whole = own ^ zlib.crc32(zeros, whole) ^ zlib.crc32(zeros)
+    return whole
+
+
+def encode_and_decode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, block_chunks: int = BLOCK_CHUNKS) -> DataFrame:
+    """One row per document: doc_id, n_ids, ids_crc32 of all its ids, and whether its text came back."""
+
+    def join(table: pa.Table) -> pa.Table:  # a few numbers for each chunk of one document
+        rows = _in_order(table)
+        return pa.table({"doc_id": pa.array([rows[0]["doc_id"]], pa.int64()), "n_ids": pa.array([sum(x["n_ids"] for x in rows)], pa.int64()),
+                         "ids_crc32": pa.array([joined_crc32([(x["ids_crc32"], 4 * x["n_ids"]) for x in rows])], pa.int64()),
+                         "round_trip": pa.array([all(x["round_trip"] for x in rows)])})
 
-    return encoded.mapInArrow(decode, "doc_id long, chunk int, n_ids long, ids_crc32 long, round_trip boolean")
+    whole, giant = _by_length(docs, chunk_chars)
+    columns = ["doc_id", "n_ids", "ids_crc32", "round_trip"]
+    return (check_decoding(_encode_whole(whole, model), model).select(*columns)
+            .union(check_decoding(_encode_giant(giant, model, chunk_chars, block_chunks), model)
+                   .groupBy("row").applyInArrow(join, "doc_id long, n_ids long, ids_crc32 long, round_trip boolean")))
 
 
 def encode_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Encode and decode the whole corpus: one row per document, or per chunk of a giant one."""
-    model = read_model()
-    return check_decoding(encode_documents(read_corpus(spark, sf_dir, "documents"), model), model)
+    """Encode and decode the whole corpus: one row per document."""
+    return encode_and_decode(read_corpus(spark, sf_dir, "documents"), read_model())

@@ -9,7 +9,7 @@ import pytest
 
 from herdbook.llm.bpe import TOKENIZER_FILE, read_tokenizer
 from herdbook.llm.packing import pack_documents
-from herdbook.llm.piece_codec import MODEL_FILE, check_decoding, encode_documents, read_model
+from herdbook.llm.piece_codec import MODEL_FILE, check_decoding, encode_and_decode, encode_documents, read_model
 from herdbook.llm.wavelet_store import WaveletMatrix, count_token, read_documents, write_store
 
 
@@ -101,10 +101,21 @@ def test_pieces_of_split_documents_equal_those_of_whole_ones(spark, texts):
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    encoded = encode_documents(spark.createDataFrame(texts, "doc_id long, text string"), read_model(), chunk_chars=157)
+    encoded = encode_documents(spark.createDataFrame(texts, "doc_id long, text string"), read_model(), chunk_chars=157, block_chunks=8)
     found = {}
     for r in sorted(encoded.collect(), key=lambda r: (r.doc_id, r.chunk)):
         found.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
     assert found == {doc_id: processor.encode(text or "") for doc_id, text in texts}
     assert check_decoding(encoded, read_model()).where("not round_trip").count() == 0
     assert encode_documents(spark.createDataFrame([], "doc_id long, text string"), read_model()).count() == 0
+
+
+def test_round_trip_has_one_row_for_each_document(spark, texts):
+    from sentencepiece import SentencePieceProcessor
+
+    processor = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    rows = texts + texts[-2:]  # repeated rows stay apart, also those of split documents
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = encode_and_decode(docs, read_model(), chunk_chars=157, block_chunks=8).collect()
+    ids = [(doc_id, processor.encode(text or "")) for doc_id, text in rows]
+    assert sorted(map(tuple, found)) == sorted((doc_id, len(x), crc(x), True) for doc_id, x in ids)
