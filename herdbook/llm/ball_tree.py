@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.llm.common import read_corpus
-from herdbook.llm.vectors import (BLOCK_ROWS, SHARD_ROWS, best, hits_table, in_shards, matrix, parts_of, search_blocks,
+from herdbook.llm.vectors import (SHARD_ROWS, SPAN_ROWS, best, hits_table, in_shards, matrix, parts_of, search_shards,
                                   usable_vectors)
 from herdbook.runtime import checkpointed
 
@@ -51,7 +51,9 @@ class BallTree:
 class BlockSearch:
     """The k best rows of a shard for a block of queries, from known k-th scores upwards."""
 
-    def __init__(self, data: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, floor: np.ndarray, k: int):
+    def __init__(self, tree: BallTree, data: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray,
+                 floor: np.ndarray, k: int):
+        self.tree = tree
         largest = float(np.abs(data).max(initial=0)) * float(np.abs(queries).max(initial=0)) * data.shape[1]
         self.exact = np.float64 if largest < EXACT else np.int64  # the fast product while it is exact
         self.data, self.ids, self.own, self.k = data.astype(self.exact), ids, own, k
@@ -79,7 +81,7 @@ class BlockSearch:
 
     def run(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
         """(query row, ids, scores) with at most k of each query's best rows, ties to the smaller id."""
-        self.visit(BallTree(self.data), np.arange(len(self.queries)))
+        self.visit(self.tree, np.arange(len(self.queries)))
         if not self.found:
             return []
         query, row, score = (np.concatenate(x) for x in zip(*self.found))
@@ -102,25 +104,29 @@ def top_inner_products(table: DataFrame, is_query, k: int = 10, scale: int = SCA
     """
     vectors = checkpointed(usable_vectors(table, lambda x: F.floor(F.lit(float(scale)) * x).cast("long")))
     queries = vectors.where(is_query)
-    n_shards, n_blocks = parts_of(vectors.count(), shard_rows), parts_of(queries.count(), BLOCK_ROWS)
+    n_shards, n_spans = parts_of(vectors.count(), shard_rows), parts_of(queries.count(), SPAN_ROWS)
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        hits = []
-        if shard.num_rows and block.num_rows:
+    def index(shard: pa.Table):
+        ids, data = shard["vec_id"].to_numpy(), matrix(shard)
+        tree = BallTree(data.astype(float))
+
+        def search(block: pa.Table) -> pa.Table:
             floor = block["floor"].to_numpy(zero_copy_only=False).astype(float)
-            hits = BlockSearch(matrix(shard), shard["vec_id"].to_numpy(), matrix(block), block["vec_id"].to_numpy(),
+            hits = BlockSearch(tree, data, ids, matrix(block), block["vec_id"].to_numpy(),
                                np.where(np.isnan(floor), -np.inf, floor), k).run()
-        return hits_table(block, hits, pa.int64())
+            return hits_table(block, hits, pa.int64())
+
+        return search
 
     shards = in_shards(vectors, n_shards)
-    first = checkpointed(search_blocks(shards.where("shard = 0"), queries.withColumn("floor", F.lit(None).cast("double")),
-                                       1, n_blocks, search, "long"))
+    first = checkpointed(search_shards(shards.where("shard = 0"), queries.withColumn("floor", F.lit(None).cast("double")),
+                                       1, n_spans, index, "long"))
     if n_shards == 1:
         return best(first, k).select("query_id", "rank", "vec_id", "score")
     # A k-th score found in one shard is a lower bound for all of them.
     floors = (first.groupBy("query_key").agg(F.count("*").alias("n"), F.min("score").alias("least"))
               .select(F.col("query_key").alias("row_key"), F.when(F.col("n") >= k, F.col("least")).cast("double").alias("floor")))
-    rest = search_blocks(shards.where("shard > 0"), queries.join(floors, "row_key", "left"), n_shards, n_blocks, search, "long")
+    rest = search_shards(shards.where("shard > 0"), queries.join(floors, "row_key", "left"), n_shards, n_spans, index, "long")
     return best(first.unionByName(rest), k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.llm.common import read_corpus
-from herdbook.llm.vectors import (BLOCK_ROWS, SHARD_ROWS, best, hits_table, in_shards, matrix, parts_of, search_blocks,
+from herdbook.llm.vectors import (SHARD_ROWS, SPAN_ROWS, best, hits_table, in_shards, matrix, parts_of, search_shards,
                                   usable_vectors)
 from herdbook.runtime import checkpointed
 
-PIVOTS = 128
-ORDER_LENGTH = 48
-#: The share of a shard that is ranked again by true inner product, and its least size.
-RERANKED, LEAST_RERANKED = 0.25, 500
+PIVOTS = 256
+ORDER_LENGTH = 96
+#: The share of a shard that is ranked again by true inner product; at least so many rows for each wanted one.
+RERANKED, LEAST_RERANKED = 0.05, 5
 
 
 class PermutationIndex:
@@ -71,30 +71,34 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 20, pivots: int = PI
     """
     vectors = checkpointed(usable_vectors(table).where(F.exists("vector", lambda x: x != 0)))
     queries = vectors.where(is_query)
-    n_shards, n_blocks = parts_of(vectors.count(), shard_rows), parts_of(queries.count(), BLOCK_ROWS)
+    n_shards, n_spans = parts_of(vectors.count(), shard_rows), parts_of(queries.count(), SPAN_ROWS)
     sample = {}  # at most `pivots` rows; vectors of another length have pivots of their own
     for row in vectors.orderBy("row_key").limit(pivots).collect():
         sample.setdefault(row.dim, []).append(row.vector)
     sample = {dim: np.array(rows) for dim, rows in sample.items()}
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        hits = []
-        if shard.num_rows and block.num_rows:
-            ids, data, wanted = shard["vec_id"].to_numpy(), matrix(shard), matrix(block)
-            index = PermutationIndex(data, sample.get(data.shape[1], data[:pivots]))
-            count = max(LEAST_RERANKED, int(RERANKED * len(ids)))
-            for row, (own, order) in enumerate(zip(block["vec_id"].to_numpy(), index.orders(wanted))):
-                found = index.nearest(order, count)
+    def index(shard: pa.Table):
+        ids, data = shard["vec_id"].to_numpy(), matrix(shard)
+        postings = PermutationIndex(data, sample.get(data.shape[1], data[:pivots]))
+        count = max(LEAST_RERANKED * k, int(RERANKED * len(ids)))
+
+        def search(block: pa.Table) -> pa.Table:
+            hits, wanted = [], matrix(block)
+            for row, (own, order) in enumerate(zip(block["vec_id"].to_numpy(), postings.orders(wanted))):
+                found = postings.nearest(order, count)
                 found = found[ids[found] != own]
-                scores = data[found] @ wanted[row]
+                # Summed row by row: equal vectors get equal scores wherever they stand.
+                scores = (data[found] * wanted[row]).sum(axis=1)
                 if len(found) > k:
                     kept = scores >= np.partition(scores, -k)[-k]
                     found, scores = found[kept], scores[kept]
                 first = np.lexsort((ids[found], -scores))[:k]
                 hits.append((row, ids[found[first]], scores[first]))
-        return hits_table(block, hits, pa.float64())
+            return hits_table(block, hits, pa.float64())
+
+        return search
 
-    found = search_blocks(in_shards(vectors, n_shards), queries, n_shards, n_blocks, search, "double")
+    found = search_shards(in_shards(vectors, n_shards), queries, n_shards, n_spans, index, "double")
     return best(found, k).select("query_id", "rank", "vec_id", "score")
 
 

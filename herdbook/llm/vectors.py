@@ -1,13 +1,14 @@
-"""Searching a table of vectors with many queries, block against block.
+"""Searching a table of vectors with many queries, shard by shard.
 
-The candidates are dealt over shards and the queries over blocks, both of
-bounded size.  Every pair of a shard and a block is one task's work, so no side
-is ever broadcast and no task holds more than one shard and one block.
+The candidates are dealt over shards and the queries over spans, both of bounded
+size.  A task indexes one shard once and then reads one span of the queries in
+small blocks, so no side is ever broadcast and no task holds more than one shard
+and one block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 16_384
-BLOCK_ROWS = 4_096
+SPAN_ROWS = 262_144
 
 HITS = "query_id long, query_key long, vec_id long, score {}"
 
@@ -48,19 +49,40 @@ def hits_table(queries: pa.Table, hits: list[tuple[int, np.ndarray, np.ndarray]]
                      "vec_id": pa.array(join(1, np.int64), pa.int64()), "score": pa.array(join(2, np.float64), score)})
 
 
-def search_blocks(candidates: DataFrame, queries: DataFrame, n_shards: int, n_blocks: int,
-                  search: Callable[[pa.Table, pa.Table], pa.Table], score: str) -> DataFrame:
-    """Run ``search(shard, block)`` for every shard of candidates and block of queries.
+def search_shards(candidates: DataFrame, queries: DataFrame, n_shards: int, n_spans: int,
+                  index: Callable[[pa.Table], Callable[[pa.Table], pa.Table]], score: str) -> DataFrame:
+    """Search every shard of ``candidates`` with all ``queries``, which come past its index in blocks.
 
-    Vectors of different length never meet.
+    ``index(shard)`` gives the function that searches it with one block.  A task
+    has one shard and one of ``n_spans`` parts of the queries.  Vectors of
+    different length never meet.
     """
-    key = ["dim", "shard", "block"]
     everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = candidates.withColumn("block", everywhere(n_blocks))
     # Both sides come from one table: renaming tells their columns apart.
-    right = (queries.toDF(*queries.columns).withColumn("block", F.pmod(F.hash("row_key"), F.lit(n_blocks)))
-             .withColumn("shard", everywhere(n_shards)))
-    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(search, HITS.format(score))
+    asked = (queries.toDF(*queries.columns).withColumn("span", F.pmod(F.hash("row_key"), F.lit(n_spans)))
+             .withColumn("shard", everywhere(n_shards)).withColumn("asks", F.lit(True)))
+    rows = (candidates.withColumn("span", everywhere(n_spans)).withColumn("asks", F.lit(False))
+            .unionByName(asked, allowMissingColumns=True)
+            .repartitionById(n_shards * n_spans, F.col("shard") * n_spans + F.col("span"))
+            .sortWithinPartitions("dim", "asks"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, dim, search = [], None, None
+        for batch in batches:
+            dims, asks = batch["dim"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(np.diff(2 * dims + asks, prepend=-1)).tolist()
+            for start, stop in zip(starts, [*starts[1:], len(dims)]):
+                part = pa.Table.from_batches([batch.slice(start, stop - start)])
+                if not asks[start]:
+                    if dims[start] != dim:
+                        held, dim, search = [], dims[start], None
+                    held.append(part)
+                elif dims[start] == dim:
+                    if search is None:
+                        search, held = index(pa.concat_tables(held)), []
+                    yield from search(part).to_batches()
+
+    return rows.mapInArrow(run, HITS.format(score))
 
 
 def in_shards(vectors: DataFrame, n_shards: int) -> DataFrame:

@@ -44,6 +44,7 @@ def test_top_products_are_exact(spark, rows):
 
 
 def test_neighbours_reach_the_wanted_recall(spark, rows):
+    """Only 100 of each shard's 750 rows are ranked by true product, so a poor order of candidates fails."""
     table = spark.createDataFrame(rows + ODD + [(2_100, [0.0] * 16, None)], SCHEMA)
     hits = nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=20, shard_rows=800).collect()
     data = np.array([r[1] for r in rows])
