@@ -8,6 +8,7 @@ looked up rather than encoded.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -34,6 +35,12 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+def vocabulary_size(model: str) -> int:
+    """One more than the largest id that a tokenizer file's content can give."""
+    content = json.loads(model)
+    return 1 + max([*content["model"]["vocab"].values(), *(x["id"] for x in content["added_tokens"])])
+
+
 class WordEncoder:
     """Encodes whole texts to ids, as little-endian unsigned 32-bit integers.
 

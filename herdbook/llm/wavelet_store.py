@@ -1,10 +1,11 @@
 """Token ids of a corpus in wavelet matrices, written and read as Parquet.
 
-The documents are sorted by id and cut into shards of about a million tokens.
-Each shard is one row of the written table: the bit planes of its wavelet
-matrix, the number of zeros in each plane, and its documents' ids and lengths.
-The planes alone answer which token stands at a position, how often a token
-occurs before a position, and where its k-th occurrence is.
+The documents are encoded where they are read, and their ids, which take less room
+than the texts, are sorted by doc_id and cut into shards of about a million tokens.
+Each shard is one row of the written table: the bit planes of its wavelet matrix,
+the number of zeros in each plane, running counts of ones, and its documents' ids
+and lengths.  Planes and counts answer which token stands at a position, how often
+a token occurs before a position, and where its k-th occurrence is.
 """
 
 from __future__ import annotations
@@ -18,43 +19,48 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from herdbook.llm.bpe import encoder, read_tokenizer
+from herdbook.llm.bpe import encoder, read_tokenizer, vocabulary_size
 from herdbook.llm.common import read_corpus
 from herdbook.runtime import new_run_dir
 
 END_ID = 2
 SHARD_TOKENS = 1 << 20
+#: Bytes of a plane between two running counts of its ones.
+RANK_BYTES = 256
 
 SHARDS = ("part int, shard int, start_in_part long, n_tokens long, doc_ids array<long>, lengths array<long>, "
-          "zeros array<int>, planes array<binary>")
+          "zeros array<int>, planes array<binary>, ranks array<binary>")
 _ARROW = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("start_in_part", pa.int64()), ("n_tokens", pa.int64()),
                     ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-                    ("zeros", pa.list_(pa.int32())), ("planes", pa.list_(pa.binary()))])
+                    ("zeros", pa.list_(pa.int32())), ("planes", pa.list_(pa.binary())), ("ranks", pa.list_(pa.binary()))])
 
 
 class WaveletMatrix:
     """A sequence of token ids as bit planes, highest bit first.
 
     Each plane holds one bit of every token, in an order where tokens with a 0
-    in the plane above come first.
+    in the plane above come first.  ``ranks`` holds, for each plane, how many ones
+    stand before every RANK_BYTES bytes of it, as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, n: int, zeros: list[int], planes: list[bytes]):
-        self.n, self.zeros, self.planes = n, zeros, planes
-        self._ranks: list[np.ndarray] | None = None
+    def __init__(self, n: int, zeros: list[int], planes: list[bytes], ranks: list[bytes]):
+        self.n, self.zeros, self.planes, self.ranks = n, zeros, planes, ranks
 
     @classmethod
     def build(cls, tokens: np.ndarray) -> "WaveletMatrix":
         bits = max(1, int(tokens.max(initial=0)).bit_length())
         tokens = tokens.astype(np.uint16 if bits <= 16 else np.uint32)
-        zeros, planes = [], []
+        zeros, planes, ranks = [], [], []
         for shift in range(bits - 1, -1, -1):
             ones = (tokens & tokens.dtype.type(1 << shift)) != 0
-            planes.append(np.packbits(ones, bitorder="little").tobytes())
+            plane = np.packbits(ones, bitorder="little")
+            planes.append(plane.tobytes())
+            blocks = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), RANK_BYTES), dtype=np.uint32) if len(plane) else plane
+            ranks.append((np.cumsum(blocks, dtype="<u4") - blocks).astype("<u4").tobytes())
             low = np.compress(~ones, tokens)
             zeros.append(len(low))
             tokens = np.concatenate([low, np.compress(ones, tokens)])
-        return cls(len(tokens), zeros, planes)
+        return cls(len(tokens), zeros, planes, ranks)
 
     def _bits(self, plane: int) -> np.ndarray:
         return np.unpackbits(np.frombuffer(self.planes[plane], np.uint8), count=self.n, bitorder="little").view(bool)
@@ -70,12 +76,13 @@ class WaveletMatrix:
         return found
 
     def _ones_before(self, plane: int, position: int) -> int:
-        """The number of ones before ``position``: whole bytes from a running count, then the rest."""
-        if self._ranks is None:
-            counts = [np.bitwise_count(np.frombuffer(p, np.uint8)) for p in self.planes]
-            self._ranks = [np.concatenate([[0], np.cumsum(c, dtype=np.uint32)]) for c in counts]
-        byte, rest = divmod(position, 8)
-        return int(self._ranks[plane][byte]) + ((self.planes[plane][byte] & ((1 << rest) - 1)).bit_count() if rest else 0)
+        """The number of ones before ``position``: the last running count before it, and the bits from there."""
+        block, bits = divmod(position, 8 * RANK_BYTES)
+        if not bits:  # the count may lie behind the last block
+            block, bits = (block - 1, 8 * RANK_BYTES) if block else (0, 0)
+        count = int.from_bytes(self.ranks[plane][4 * block:4 * block + 4], "little")
+        part = int.from_bytes(self.planes[plane][RANK_BYTES * block:RANK_BYTES * (block + 1)], "little")
+        return count + (part & ((1 << bits) - 1)).bit_count()
 
     def access(self, position: int) -> int:
         """The token at ``position``."""
@@ -114,19 +121,23 @@ class WaveletMatrix:
         return low
 
 
-def _shards(docs: Iterable[tuple[int | None, bytes]], part: int, size: int) -> Iterator[pa.RecordBatch]:
-    """Rows of SHARDS; a document is never split, so a longer one has a shard of its own size."""
+def _shards(docs: Iterable[tuple[int | None, bytes]], kind: str, part: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Rows of SHARDS from doc_ids and token ids of the given kind.
+
+    A document is never split, so a longer one has a shard of its own size.
+    """
+    width = np.dtype(kind).itemsize
     ids, lengths, data, filled, shard, start = [], [], [], 0, 0, 0
 
     def row() -> pa.RecordBatch:
-        matrix = WaveletMatrix.build(np.frombuffer(b"".join(data), "<u4"))
+        matrix = WaveletMatrix.build(np.frombuffer(b"".join(data), kind))
         return pa.RecordBatch.from_pylist([dict(
             part=part, shard=shard, start_in_part=start, n_tokens=filled, doc_ids=ids, lengths=lengths,
-            zeros=matrix.zeros, planes=matrix.planes)], _ARROW)
+            zeros=matrix.zeros, planes=matrix.planes, ranks=matrix.ranks)], _ARROW)
 
     for doc_id, tokens in docs:
         ids.append(doc_id)
-        lengths.append(len(tokens) // 4)
+        lengths.append(len(tokens) // width)
         data.append(tokens)
         filled += lengths[-1]
         if filled >= size:
@@ -142,31 +153,42 @@ def write_store(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID
 
     Each document ends with ``end_id``.  Null or empty texts hold that id
     alone; a null doc_id sorts first; repeated rows are written as often as
-    they occur.
+    they occur, all rows of a doc_id by one task.  No rows give an empty store.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     end = np.array([end_id], "<u4").tobytes()
+    kind = "<u2" if max(vocabulary_size(tokenizer) - 1, end_id) < 1 << 16 else "<u4"
+    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Only the ids are read to find the borders of the parts.
+    borders = docs.agg(F.percentile_approx("doc_id", [k / n_parts for k in range(1, n_parts)] or [0.5], 100 * n_parts)).first()[0]
+    borders = np.unique(np.array(borders or [], np.int64))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
-
-        def documents() -> Iterator[tuple[int | None, bytes]]:
-            for batch in batches:
-                texts = (text.as_py() for text in batch["text"])
-                for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(texts)):
-                    yield doc_id, ids + end
-
-        yield from _shards(documents(), TaskContext.get().partitionId(), shard_tokens)
-
-    key = [F.col("doc_id"), F.crc32(F.coalesce("text", F.lit("")).cast("binary"))]
-    (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-     .repartitionByRange(*key).sortWithinPartitions(*key)
-     .mapInArrow(encode, SHARDS)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                rows = batch.slice(start, 256)
+                found = [ids + end for ids in words.encode(text.as_py() for text in rows["text"])]
+                data = np.frombuffer(b"".join(found), "<u4").astype(kind)
+                stops = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4 * data.itemsize
+                tokens = pa.Array.from_buffers(pa.large_binary(), len(found), [None, pa.py_buffer(stops), pa.py_buffer(data)])
+                # A null doc_id stands in the first part, before all others.
+                part = np.searchsorted(borders, rows["doc_id"].fill_null(-1 << 63).to_numpy(), "left")
+                yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), rows["doc_id"], tokens.cast(pa.binary())], ["part", "doc_id", "tokens"])
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((doc_id, tokens.as_py()) for batch in batches for doc_id, tokens in zip(batch["doc_id"].to_pylist(), batch["tokens"]))
+        yield from _shards(rows, kind, TaskContext.get().partitionId(), shard_tokens)
+
+    (docs.mapInArrow(encode, "part int, doc_id long, tokens binary")
+     .repartitionById(n_parts, "part").select("doc_id", "tokens").sortWithinPartitions("doc_id", "tokens")
+     .mapInArrow(build, SHARDS)
      .write.option("compression", "zstd").parquet(path))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a store: doc_id, start, n_tokens and the crc32 of their ids."""
-    store = spark.read.schema(SHARDS).parquet(path)
+    store = spark.read.schema(SHARDS).parquet(path).drop("ranks")
     # One row per written part; the scan reads two small columns.
     parts = store.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -176,7 +198,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):  # one shard's planes at a time
                 x = batch.slice(row, 1).to_pylist()[0]
-                data = memoryview(WaveletMatrix(x["n_tokens"], x["zeros"], x["planes"]).tokens().astype("<u4")).cast("B")
+                data = memoryview(WaveletMatrix(x["n_tokens"], x["zeros"], x["planes"], []).tokens().astype("<u4")).cast("B")
                 stops = np.cumsum(x["lengths"])
                 starts = stops - x["lengths"]
                 sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(starts.tolist(), stops.tolist())]
@@ -195,12 +217,12 @@ def count_token(spark: SparkSession, path: str, token: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(x["part"], x["shard"], WaveletMatrix(x["n_tokens"], x["zeros"], x["planes"]).rank(token, x["n_tokens"]))
+            rows = [(x["part"], x["shard"], WaveletMatrix(x["n_tokens"], x["zeros"], x["planes"], x["ranks"]).rank(token, x["n_tokens"]))
                     for row in range(batch.num_rows) for x in batch.slice(row, 1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int64()))], ["part", "shard", "n"])
 
-    store = spark.read.schema(SHARDS).parquet(path).select("part", "shard", "n_tokens", "zeros", "planes")
+    store = spark.read.schema(SHARDS).parquet(path).select("part", "shard", "n_tokens", "zeros", "planes", "ranks")
     return store.mapInArrow(count, "part int, shard int, n long")
 
 

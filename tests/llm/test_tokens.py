@@ -84,17 +84,19 @@ def test_store_of_no_rows(spark, tmp_path):
     assert read_documents(spark, f"{tmp_path}/store").count() == 0
 
 
-@pytest.mark.parametrize("top", [1, 2, 50_000, 70_000])
-def test_wavelet_matrix_queries(top):
-    tokens = np.random.default_rng(top).integers(0, top, 900)
+@pytest.mark.parametrize("top, size", [(1, 900), (2, 4_096), (50_000, 5_000), (70_000, 900)])
+def test_wavelet_matrix_queries(top, size):
+    tokens = np.random.default_rng(top).integers(0, top, size)
     tokens[::3] = top - 1
     matrix = WaveletMatrix.build(tokens)
     assert matrix.tokens().tolist() == tokens.tolist()
-    assert [matrix.access(k) for k in range(0, 900, 7)] == tokens[::7].tolist()
+    assert [matrix.access(k) for k in range(0, size, 7)] == tokens[::7].tolist()
     for token in (0, top - 1, int(tokens[5]), top + 9):
         places = np.flatnonzero(tokens == token).tolist()
-        assert [matrix.rank(token, k) for k in (0, 1, 450, 900)] == [sum(p < k for p in places) for k in (0, 1, 450, 900)]
-        assert [matrix.select(token, k) for k in range(len(places) + 1)] == places + [-1]
+        prefixes = (0, 1, 450, size // 2, size)
+        assert [matrix.rank(token, k) for k in prefixes] == [sum(p < k for p in places) for k in prefixes]
+        some = range(0, len(places), 1 + len(places) // 300)
+        assert [matrix.select(token, k) for k in some] == [places[k] for k in some] and matrix.select(token, len(places)) == -1
 
 
 def test_pieces_of_split_documents_equal_those_of_whole_ones(spark, texts):
