@@ -19,7 +19,7 @@ from dataclasses import dataclass, field as dc_field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdbook.functions.joins import broadcast_if_small
+from herdbook.functions.joins import KEY_ROWS, broadcast_if_small
 from herdbook.functions.ordering import assign_keys
 from herdbook.functions.text import is_empty, iso_day
 from herdbook.operators import validation as V
@@ -247,19 +247,27 @@ def allocate_feed(t: Ranch) -> Changes:
                    appended={"feedings": _cast_like(keyed, "feedings")})
 
 
+def voided_events(t: Ranch, voids: DataFrame) -> DataFrame:
+    """The stored feeding events (fed_on, lot_id) that ``voids`` (seq, fed_on, name) name, each with the lowest seq.
+
+    Starting from the events keeps out the many lots of a name that were not fed that day.
+    """
+    named = voids.groupBy("fed_on", "name").agg(F.min("seq").alias("seq"))
+    return (t.feedings.select("fed_on", "lot_id").distinct().join(t.feed_lots.select("lot_id", "name"), "lot_id")
+            .join(named, ["fed_on", "name"]).groupBy("fed_on", "lot_id").agg(F.min("seq").alias("seq")))
+
+
 def void_feedings(t: Ranch) -> Changes:
     """Remove every share of a date and feed name, over all lots of that name."""
     posts = V.posts_of(t, "feeding_void")
     fed_on = iso_day(V.field("fed_on"))
     counting = fed_on.isNotNull() & ~is_empty(V.field("name"))
     judged = posts.withColumn("reject_reason", F.when(~counting, F.lit("invalid")))
-    voids = (judged.filter(F.col("reject_reason").isNull())
-             .select("seq", fed_on.alias("fed_on"), V.field("name").alias("name"))
-             .join(t.feed_lots.select("lot_id", "name"), "name")
-             .groupBy("fed_on", "lot_id").agg(F.min("seq").alias("seq")))
+    named = judged.filter(F.col("reject_reason").isNull()).select("seq", fed_on.alias("fed_on"), V.field("name").alias("name"))
+    voids = broadcast_if_small(checkpointed(voided_events(t, named)), KEY_ROWS)
     removed = (t.feedings.join(voids, ["fed_on", "lot_id"]).dropDuplicates(["feeding_id"])
                .select("feeding_id", "seq", "fed_on", "lot_id", "animal_id", _d("quantity_kg"), _d("cost")))
-    kept = t.feedings.join(voids.select("fed_on", "lot_id"), ["fed_on", "lot_id"], "left_anti")
+    kept = t.feedings.join(voids, ["fed_on", "lot_id"], "left_anti")
     return Changes(removed, _rejects(judged), rewritten={"feedings": kept.select(*t.feedings.columns)})
 
 

@@ -66,6 +66,14 @@ def test_update_weighings_keeps_size_and_overwrites_note(spark):
         D("2024-01-02"), 8, 1.5, 310.0, "", 4)
 
 
+def test_voids_meet_only_the_lots_fed_on_their_day(spark):
+    days = [f"2024-03-{d:02d}" for d in range(1, 31)]
+    t = ranch(spark, feed_lots=[(lot, "Heno", 1.0, 10.0, D("2024-01-01")) for lot in range(1, 31)],
+              feedings=[(1, 1.0, 1.0, D("2024-03-01"), 7, 1), (2, 1.0, 1.0, D("2024-03-01"), 7, 2), (3, 1.0, 1.0, D("2024-03-09"), 8, 1)])
+    voids = spark.createDataFrame([(2 * i + k, D(day), "Heno") for i, day in enumerate(days) for k in (1, 2)], "seq long, fed_on date, name string")
+    assert sorted(map(tuple, C.voided_events(t, voids).collect())) == [(D("2024-03-01"), 7, 1), (D("2024-03-09"), 8, 17)]
+
+
 def test_void_feedings_covers_every_lot_of_the_name(spark):
     t = ranch(spark, feed_lots=[(1, "Heno", 1.0, 1.0, D("2024-01-01")), (2, "Heno", 1.0, 1.0, D("2024-01-02")),
                                 (3, "heno", 1.0, 1.0, D("2024-01-02"))],
