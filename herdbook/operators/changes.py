@@ -135,20 +135,23 @@ def mark_dead(t: Ranch) -> Changes:
 def delete_animals(t: Ranch) -> Changes:
     """Delete animals with their feedings, treatments and weighings, unless on a trade line."""
     posts = V.posts_of(t, "animal_delete")
-    targets = posts.select(F.col("target_id").alias("animal_id")).distinct()
-    exists = t.animals.select("animal_id", F.lit(True).alias("_exists"))
-    traded = t.trade_lines.select("animal_id").distinct().withColumn("_traded", F.lit(True))
+    targets = checkpointed(posts.select(F.col("target_id").alias("animal_id")).distinct())
+    named = broadcast_if_small(targets, KEY_ROWS)
+    exists = t.animals.select("animal_id").join(named, "animal_id", "left_semi").withColumn("_exists", F.lit(True))
+    traded = t.trade_lines.select("animal_id").join(named, "animal_id", "left_semi").distinct().withColumn("_traded", F.lit(True))
     judged = (targets.join(exists, "animal_id", "left").join(traded, "animal_id", "left")
               .withColumn("outcome", F.when(F.col("_exists").isNull(), "unknown")
                           .when(F.col("_traded").isNotNull(), "blocked").otherwise("deleted")))
-    deleted = judged.filter(F.col("outcome") == "deleted").select("animal_id")
+    judged = checkpointed(judged.select("animal_id", "outcome"))
+    # Few ids go to the large tables, not these to the ids.
+    deleted = broadcast_if_small(judged.filter(F.col("outcome") == "deleted").select("animal_id"), KEY_ROWS)
     feed = (t.feedings.join(deleted, "animal_id", "left_semi").groupBy("animal_id")
             .agg(F.count_distinct("feeding_id").alias("feedings_removed")))
     treat = (t.treatments.join(deleted, "animal_id", "left_semi").groupBy("animal_id")
              .agg(F.count(F.lit(1)).alias("treatments_removed")))
     weigh = (t.weighings.join(deleted, "animal_id", "left_semi").groupBy("animal_id")
              .agg(F.count(F.lit(1)).alias("weighings_removed")))
-    result = (judged.select("animal_id", "outcome").join(feed, "animal_id", "left").join(treat, "animal_id", "left")
+    result = (judged.join(feed, "animal_id", "left").join(treat, "animal_id", "left")
               .join(weigh, "animal_id", "left")
               .select("animal_id", "outcome", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
                                                  ["feedings_removed", "treatments_removed", "weighings_removed"]]))

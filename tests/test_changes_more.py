@@ -1,5 +1,7 @@
 # Names, tags, staff and counterparties in these tests are made up for the test.
+import io
 import tempfile
+from contextlib import redirect_stdout
 
 from herdbook.operators import changes as C
 from herdbook.schema import SCHEMAS
@@ -89,6 +91,27 @@ def test_void_feedings_covers_every_lot_of_the_name(spark):
     assert [r.reject_reason for r in ch.rejects.collect()] == ["invalid"]
 
 
+def _plan(df, spark):
+    """The physical plan without the broadcasts that only small tables get."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with redirect_stdout(io.StringIO()) as out:
+            df.select("*").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    return out.getvalue()
+
+
+def test_few_deletions_leave_the_records_where_they_lie(spark):
+    t = ranch(spark, animals=[animal(1, "A1"), animal(2, "A2")], feedings=[(i, 1.0, 1.0, D("2024-03-01"), 7, i) for i in (1, 2)],
+              form_posts=[post(1, "animal_delete", target_id=1)])
+    ch = C.delete_animals(t)
+    for name in ("animals", "feedings", "treatments", "weighings"):
+        assert "Exchange hashpartitioning" not in _plan(ch.rewritten[name], spark)
+    assert [r.animal_id for r in ch.rewritten["feedings"].collect()] == [2]
+
+
 def test_mark_dead_and_purchases(spark):
     ok = dict(traded_on="2024-01-01", counterparty_id="1", amount="100", document_url="d.pdf")
     t = ranch(spark, animals=[animal(1, "A1", status_id=2), animal(2, "A2", is_assigned=False, origin_id=2)],
