@@ -4,6 +4,7 @@ import tempfile
 from contextlib import redirect_stdout
 
 from herdbook.operators import changes as C
+from herdbook.operators.feed import duplicate_feed_events
 from herdbook.schema import SCHEMAS
 from herdbook.streaming import jobs as J
 from herdbook.streaming.common import table_stream
@@ -112,6 +113,15 @@ def test_few_deletions_leave_the_records_where_they_lie(spark):
     assert [r.animal_id for r in ch.rewritten["feedings"].collect()] == [2]
 
 
+def test_duplicate_feed_events_deal_the_shares_once(spark):
+    day = D("2024-03-01")
+    rows = [(1, 1.0, 5.0, day, 7, 1), (1, 1.0, 5.0, day, 7, 1), (2, 1.0, 3.0, day, 7, 1), (3, 1.0, 4.0, day, 7, 2), (4, 1.0, 4.0, day, 8, 2),
+            (4, 1.0, 4.0, day, 8, 2)]
+    found = duplicate_feed_events(ranch(spark, feedings=rows))
+    assert _plan(found, spark).count("Exchange hashpartitioning") == 2
+    assert list(map(tuple, found.collect())) == [(day, 7, 3, 2, 1, 3.0)]
+
+
 def test_mark_dead_and_purchases(spark):
     ok = dict(traded_on="2024-01-01", counterparty_id="1", amount="100", document_url="d.pdf")
     t = ranch(spark, animals=[animal(1, "A1", status_id=2), animal(2, "A2", is_assigned=False, origin_id=2)],
