@@ -5,6 +5,7 @@ from contextlib import redirect_stdout
 
 from herdbook.operators import changes as C
 from herdbook.operators.feed import duplicate_feed_events
+from herdbook.operators.log import voids_of
 from herdbook.schema import SCHEMAS
 from herdbook.streaming import jobs as J
 from herdbook.streaming.common import table_stream
@@ -122,6 +123,14 @@ def test_duplicate_feed_events_deal_the_shares_once(spark):
     assert list(map(tuple, found.collect())) == [(day, 7, 3, 2, 1, 3.0)]
 
 
+def test_voids_in_a_log_follow_the_names_that_lots_had(spark):
+    events = spark.createDataFrame([(D("2024-03-01"), 7), (D("2024-03-02"), 8)], "fed_on date, lot_id long")
+    lots = spark.createDataFrame([(7, "Heno", -1, 5), (7, "Sal", 5, None), (8, "Heno", -1, None), (9, "Heno", -1, None)],
+                                 "lot_id long, name string, since long, until long")
+    voids = spark.createDataFrame([(seq, D("2024-03-01"), "Heno") for seq in (3, 4, 6)], "seq long, fed_on date, name string")
+    assert [(r.lot_id, sorted(r.voids)) for r in voids_of(events, lots, voids).collect()] == [(7, [3, 4])]
+
+
 def test_mark_dead_and_purchases(spark):
     ok = dict(traded_on="2024-01-01", counterparty_id="1", amount="100", document_url="d.pdf")
     t = ranch(spark, animals=[animal(1, "A1", status_id=2), animal(2, "A2", is_assigned=False, origin_id=2)],
