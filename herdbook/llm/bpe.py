@@ -1,9 +1,9 @@
 """Byte-level BPE token ids, with the ids of each distinct word kept for reuse.
 
 A byte-level BPE tokenizer never lets a token run across the gap between a
-word and the space after it.  A text can therefore be cut before its spaces,
-and the ids of each part joined again.  Words repeat, so most of a text is
-looked up rather than encoded.
+word and the space after it, nor from a letter to a sign after it.  A text can
+therefore be cut there, and the ids of each part joined again.  Words repeat, so
+most of a text is looked up rather than encoded.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ SPACE = "\u0120"
 _WIDE_GAP = re.compile(r"\s \s|\s \Z")
 _PLAIN_GAP = re.compile(r"(?<=\S) (?=\S)")
 
+# A sign right after a letter.  The part that it starts is marked: no space stands before it.
+_SIGNS = re.compile(r"[.,;:!?#$%&*)\n](?<=[A-Za-zÀ-ÖØ-öø-ÿ].)", re.DOTALL)
+JOINED = "\0"
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The tokenizer file's content, to be shipped to the tasks.
@@ -44,11 +48,12 @@ def vocabulary_size(model: str) -> int:
 class WordEncoder:
     """Encodes whole texts to ids, as little-endian unsigned 32-bit integers.
 
-    Strings of special tokens that stand in a text are ordinary text.  At most
-    ``keep`` words stay in memory; beyond that the store starts afresh.
+    Strings of special tokens that stand in a text are ordinary text.  About
+    twice ``keep`` words stay in memory at most: beyond ``keep`` those not met
+    since the last time are forgotten.
     """
 
-    def __init__(self, model: str, keep: int = 250_000):
+    def __init__(self, model: str, keep: int = 180_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -58,6 +63,7 @@ class WordEncoder:
         self._spaced[[i for token, i in self._tokenizer.get_vocab().items() if token[0] == SPACE]] = True
         self._keep = keep
         self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -82,22 +88,30 @@ class WordEncoder:
         held, size = [], 0
         for text in texts:
             text = text or ""
-            held.append(_PLAIN_GAP.split(text) if _WIDE_GAP.search(text) else text.split(" "))
             size += len(text)
+            if JOINED in text:
+                held.append([text])
+            else:
+                cut = _SIGNS.sub(f" {JOINED}\\g<0>", text)
+                held.append(_PLAIN_GAP.split(cut) if _WIDE_GAP.search(text) else cut.split(" "))
             if size >= at_once:
                 yield from self._look_up(held)
                 held, size = [], 0
         yield from self._look_up(held)
 
     def _look_up(self, held: list[list[str]]) -> Iterator[bytes]:
-        words = self._words
         firsts = self._encode([parts.pop(0) for parts in held])
-        new = set().union(*held).difference(words)
-        if new and len(words) + len(new) > self._keep:
-            words.clear()
-            new = set().union(*held)
-        if new:
-            new = list(new)
+        met = set().union(*held)
+        new = met.difference(self._words)
+        if new and len(self._words) + len(new) > self._keep:
+            self._words, self._older, new = {}, self._words, met
+        words = self._words
+        known = self._older.keys() & new
+        words.update((word, self._older[word]) for word in known)
+        new -= known
+        joined = [word for word in new if word.startswith(JOINED)]
+        words.update(zip(joined, self._encode([word[1:] for word in joined]), strict=True))
+        if new := list(new.difference(joined)):
             words.update(zip(new, self._encode_words(new), strict=True))
         for first, parts in zip(firsts, held):
             yield first + b"".join(map(words.__getitem__, parts))

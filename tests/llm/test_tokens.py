@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from herdbook.llm.bpe import TOKENIZER_FILE, read_tokenizer
+from herdbook.llm.bpe import TOKENIZER_FILE, WordEncoder, read_tokenizer
 from herdbook.llm.packing import pack_documents
 from herdbook.llm.piece_codec import MODEL_FILE, check_decoding, encode_and_decode, encode_documents, read_model
 from herdbook.llm.wavelet_store import WaveletMatrix, count_token, read_documents, write_store
@@ -35,6 +35,24 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def test_word_store_gives_the_ids_of_whole_texts(texts, plain):
+    made = [text for _, text in texts] + ["a\0b \0c, \0, d", "one,two.  three)\n four:\n\nfive ;six", "año; año, l'été's. x.5 5.x $$$ y$$$"]
+    for keep in (1, 50, 1_000_000):
+        words = WordEncoder(read_tokenizer(), keep)
+        for _ in range(2):
+            assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(made, at_once=300)] == [plain(text) for text in made]
+
+
+def test_known_words_are_not_encoded_again():
+    words, seen = WordEncoder(read_tokenizer(), keep=4), []
+    encode_words = words._encode_words
+    words._encode_words = lambda new: seen.extend(new) or encode_words(new)
+    # Made-up texts: the same word before different signs, and in use while others come and go.
+    for text in ("- herd herd, herd. herd!", "- herd one two", "- herd three four", "- herd five six"):
+        list(words.encode([text]))
+    assert seen.count("herd") == 1 and not any(word.startswith("herd") and word != "herd" for word in seen)
+
+
 def test_packed_pieces_hold_every_token_once(spark, texts, plain):
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
     rows = pack_documents(docs, read_tokenizer()).collect()
