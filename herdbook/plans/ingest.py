@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdbook.functions.ordering import first_of_each
 from herdbook.operators.quality import orphan_references
 from herdbook.runtime import new_run_dir
 from herdbook.schema import NULLABLE, PRIMARY_KEYS, REFERENCES, SCHEMAS, TABLES
@@ -25,22 +26,27 @@ CLUSTER_BY = {"weighings": "weighed_on", "feedings": "fed_on", "treatments": "tr
               "form_posts": "seq"}
 
 
-def clustered(name: str, df: DataFrame) -> DataFrame:
+def clustered(name: str, df: DataFrame, distinct: bool = False) -> DataFrame:
     """``df`` range-partitioned and sorted by its date, ties split by the table key.
 
-    The key keeps a date holding many rows from landing in one task.
+    The key keeps a date holding many rows from landing in one task.  With
+    ``distinct`` equal rows are collapsed; they share a range, so the one
+    shuffle serves both.
     """
     column = CLUSTER_BY.get(name)
     if column is None:
-        return df
+        return df.distinct() if distinct else df
     order = [column] if column == PRIMARY_KEYS[name] else [column, PRIMARY_KEYS[name]]
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(*order)
+    if distinct:
+        ranged = first_of_each(ranged, *order, *(c for c in df.columns if c not in order))
+    return ranged.sortWithinPartitions(*order)
 
 
 def write_snapshot(spark: SparkSession, source: Ranch, run_dir: str) -> Ranch:
     """Write each table's distinct rows under ``run_dir/snapshot`` and open the snapshot."""
     for name in TABLES:
-        clustered(name, source.table(name).distinct()).write.mode("errorifexists").parquet(
+        clustered(name, source.table(name), distinct=True).write.mode("errorifexists").parquet(
             f"{run_dir}/snapshot/{name}")
     return Ranch.open(spark, f"{run_dir}/snapshot", fmt="parquet_dir", distinct=True)
 

@@ -2,8 +2,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from herdbook.functions.costs import distinct_shares
 from herdbook.functions.ordering import number_rows
 from herdbook.functions.text import dose_amount, is_alphabetic, is_blank, is_measure, iso_day, plain_decimal
+from herdbook.plans.ingest import clustered
+from tests.builders import D, ranch
 
 
 def test_number_rows_is_consecutive_across_partitions(spark):
@@ -18,6 +21,41 @@ def test_number_rows_keeps_order_with_ties_broken_by_key(spark):
     assert got == [(1, "a", 1), (2, "a", 3), (3, "b", 1), (4, "b", 2)]
 
 
+def _shuffles(df) -> int:
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("Initial Plan")[0].count(" Exchange ")
+
+
+# Made-up shares of 20 animals: every one delivered twice, in different partitions.
+def _shares(spark):
+    rows = [(k, float(k % 7), 1.0, D(f"2024-01-{1 + k % 9:02}"), 1 + k % 2, k % 20) for k in range(500)]
+    return ranch(spark, feedings=rows + rows).feedings.repartition(5)
+
+
+def test_copies_are_dropped_while_rows_are_numbered(spark):
+    shares = _shares(spark).select("fed_on", "feeding_id", "cost")
+    rows = number_rows(shares, ["fed_on", "feeding_id"], distinct=False).collect()
+    known = sorted(D(f"2024-01-{1 + k % 9:02}").toordinal() * 1000 + k for k in range(500))
+    assert sorted((r.position, r.fed_on.toordinal() * 1000 + r.feeding_id) for r in rows) == list(enumerate(known, 1))
+
+
+def test_shares_dealt_by_animal_are_grouped_without_another_shuffle(spark):
+    feedings = _shares(spark).localCheckpoint()
+    per_animal = distinct_shares(feedings, "animal_id", "quantity_kg", dealt_by="animal_id").groupBy("animal_id").agg(
+        F.count("*").alias("n"), F.sum("quantity_kg").alias("kg"))
+    assert {(r.animal_id, r.n, r.kg) for r in per_animal.collect()} == {
+        (a, 25, sum(float(k % 7) for k in range(a, 500, 20))) for a in range(20)}
+    assert _shuffles(per_animal) == 1
+
+
+def test_clustering_collapses_equal_rows_in_the_same_shuffle(spark):
+    feedings = _shares(spark).localCheckpoint()
+    kept = clustered("feedings", feedings, distinct=True)
+    assert sorted(kept.collect()) == sorted(feedings.distinct().collect())
+    assert _shuffles(kept) == 1
+
+
 def test_dose_amount(spark):
     doses = ["10 ml", "10  ml", "4", "5ml", " 3 ml", "2,5 ml", "dos ml", "", "-1.5 ml", "1e400 ml", ".5 ml", None]
     df = spark.createDataFrame([(d,) for d in doses], "dose string")
