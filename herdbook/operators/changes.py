@@ -348,26 +348,29 @@ def upsert_treatments(t: Ranch) -> Changes:
 
 def record_weighings(t: Ranch) -> Changes:
     """Append weighings; the last entered one sets the animal's size and weight."""
-    posts = checkpointed(V.weighing_posts(t).filter(F.col("form") == "weighing_new"))
+    # A new weighing names no stored one, so the posts are not looked up among these.
+    posts = V.weighing_posts(t, find_target=False).filter(F.col("form") == "weighing_new").drop("fields", "animal_ids")
     exists = t.animals.select("animal_id", F.lit(True).alias("_exists"))
-    judged = (posts.join(exists, "animal_id", "left")
-              .withColumn("reject_reason", F.coalesce(
-                  F.col("reject_reason"), F.when(F.col("_exists").isNull(), F.lit("unknown_animal")))))
+    judged = checkpointed(posts.join(exists, "animal_id", "left")
+                          .withColumn("reject_reason", F.coalesce(
+                              F.col("reject_reason"), F.when(F.col("_exists").isNull(), F.lit("unknown_animal")))))
     valid = judged.filter(F.col("reject_reason").isNull())
     note = F.when(is_empty("note"), F.lit(None).cast("string")).otherwise(F.col("note"))
     added = _with_new_keys(valid.select("seq", "weighed_on", "size_m", "weight_kg", note.alias("note"),
                                         "animal_id", "staff_id"), ["seq"], "weighing_id", t.weighings, "weighing_id")
-    per = (valid.groupBy("animal_id")
-           .agg(_last("size_m", "weight_kg").alias("l"), _last_given("note").alias("new_note"),
-                F.count(F.lit(1)).alias("weighings_added")))
+    per = checkpointed(valid.groupBy("animal_id")
+                       .agg(_last("size_m", "weight_kg").alias("l"), _last_given("note").alias("new_note"),
+                            F.count(F.lit(1)).alias("weighings_added")))
     result = (per.join(t.animals.select("animal_id", F.col("note").alias("old_note")), "animal_id")
               .select("animal_id", F.col("l.size_m").alias("size_m"), F.col("l.weight_kg").alias("weight_kg"),
                       F.coalesce("new_note", "old_note").alias("note"), "weighings_added"))
-    changed = (t.animals.drop("size_m", "weight_kg", "note")
-               .join(result.drop("weighings_added"), "animal_id"))
+    # One join sets the new values in place: each further one would sort the herd again in the same task.
+    animals = t.animals.join(per.select("animal_id", "l", "new_note"), "animal_id", "left").withColumns({
+        "size_m": F.coalesce("l.size_m", "size_m"), "weight_kg": F.coalesce("l.weight_kg", "weight_kg"),
+        "note": F.coalesce("new_note", "note")})
     return Changes(result, _rejects(judged),
                    appended={"weighings": _cast_like(added, "weighings")},
-                   rewritten={"animals": _replace_rows(t.animals, "animal_id", _cast_like(changed, "animals"))})
+                   rewritten={"animals": _cast_like(animals, "animals")})
 
 
 def update_weighings(t: Ranch) -> Changes:

@@ -149,3 +149,12 @@ def test_record_weighings_last_entered_wins(spark):
     row = ch.result.collect()[0]
     assert (row.size_m, row.weight_kg, row.note, row.weighings_added) == (1.2, 200.0, "fat", 2)
     assert [r.reject_reason for r in ch.rejects.collect()] == ["unknown_animal"]
+
+
+def test_record_weighings_sets_the_herd_in_place(spark):
+    weighed = post(1, "weighing_new", weighed_on="2024-05-01", animal_id="1", size_m="1.25", weight_kg="200", note="")
+    t = ranch(spark, animals=[animal(1, "A1", note="old"), animal(1, "A1", note="old"), animal(2, "A2")], form_posts=[weighed])
+    herd = C.record_weighings(t).rewritten["animals"]
+    # A repeated row stays as often as it was.
+    assert sorted((r.animal_id, r.size_m, r.weight_kg, r.note) for r in herd.collect()) == [
+        (1, 1.25, 200.0, "old"), (1, 1.25, 200.0, "old"), (2, 1.5, 300.0, None)]
