@@ -19,11 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from herdbook.llm.common import fold, read_corpus
 
 #: The labelled rows that the lexicon and the model are fitted on, at most about this many.
 SAMPLE_ROWS = 40_000
+#: So many counted terms take some 20 MB of a task's memory.
+HELD_TERMS = 100_000
 TOXIC = 0.7
 STEM_LENGTHS = range(4, 13)
 #: Terms from this length on are also found with one letter wrong, missing or too many.
@@ -232,8 +235,11 @@ def choose_terms(texts: list[tuple[int, set[Term]]], least: int = 6, least_share
     return chosen
 
 
-def learn_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn lexicon and weights from ``labelled`` (doc_id, text, label 0 or 1), or from a sample of about ``sample_rows``."""
+def learn_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, held_terms: int = HELD_TERMS) -> ToxicityModel:
+    """Learn lexicon and weights from ``labelled`` (doc_id, text, label 0 or 1), or from a sample of about ``sample_rows``.
+
+    A task counts about ``held_terms`` terms at a time; Spark adds up the counts.
+    """
     rows = labelled.where(F.col("label").isin(0, 1) & F.col("text").isNotNull())
     share = min(1.0, sample_rows / max(1, rows.count()))
     chance = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) / 1_000_000
@@ -242,14 +248,21 @@ def learn_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Toxic
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for label, terms in seen.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([t[0] for t in terms], pa.string()), pa.array([t[1] for t in terms], pa.bool_()),
+                     pa.array([n if label else 0 for n in terms.values()], pa.int64()),
+                     pa.array([0 if label else n for n in terms.values()], pa.int64())], ["term", "is_stem", "toxic", "clean"])
+                terms.clear()
+
         for batch in batches:
             for label, text in zip(batch["label"].to_pylist(), batch["text"]):
                 seen[label].update(_candidates(text.as_py()))
-        for label, terms in seen.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([t[0] for t in terms], pa.string()), pa.array([t[1] for t in terms], pa.bool_()),
-                 pa.array([n if label else 0 for n in terms.values()], pa.int64()),
-                 pa.array([0 if label else n for n in terms.values()], pa.int64())], ["term", "is_stem", "toxic", "clean"])
+                if len(seen[0]) + len(seen[1]) > held_terms:
+                    yield from counted()
+        yield from counted()
 
     counts = (sample.mapInArrow(count, "term string, is_stem boolean, toxic long, clean long")
               .groupBy("term", "is_stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
@@ -307,17 +320,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, toxic: float = TOXIC)
     docs = docs.drop("score", "predicted")
     names = docs.columns
     lexicon = model.terms, model.fuzzy
+    # The texts are most of the data: they go to the tasks once, and a second time only if they need a cast.
+    if docs.schema["text"].dataType == StringType():
+        sent, at = docs, names.index("text")
+    else:
+        sent, at = docs.withColumn("_text", F.col("text").cast("string")), len(names)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = FuzzyLexicon(*lexicon)
         for batch in batches:
-            texts = batch.column(len(names))
-            score = model.score(np.array([context_features(t.as_py(), finder) for t in texts]).reshape(-1, len(FEATURES)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(score), pa.array((score >= toxic).astype(np.int32))],
+            score = model.score(np.array([context_features(t.as_py(), finder) for t in batch.column(at)]).reshape(-1, len(FEATURES)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(names)], pa.array(score), pa.array((score >= toxic).astype(np.int32))],
                                              [*names, "score", "predicted"])
 
     schema = docs.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)}).schema
-    return docs.select(*names, F.col("text").cast("string").alias("_text")).mapInArrow(judge, schema)
+    return sent.mapInArrow(judge, schema)
 
 
 def score_toxicity_job(spark: SparkSession, sf_dir: str) -> DataFrame:

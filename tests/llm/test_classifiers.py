@@ -61,6 +61,17 @@ def test_models_take_odd_rows(spark, learn, score):
     assert score(docs.where("doc_id > 5"), learn(labelled)).count() == 0
 
 
+def test_terms_counted_in_parts_make_the_same_lexicon(spark):
+    # Random words made up for the test; one more marks the toxic texts.
+    rng = random.Random(3)
+    words = lambda: ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(20)]
+    rows = [(k, " ".join(words() + ["grobbly"] * (k % 2)), k % 2) for k in range(60)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, label int").coalesce(1)
+    whole, parts = learn_toxicity(known), learn_toxicity(known, held_terms=50)
+    assert whole.terms == parts.terms == [("grobbly", False)]
+    assert whole.weights == pytest.approx(parts.weights)
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
