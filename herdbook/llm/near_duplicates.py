@@ -32,6 +32,8 @@ SMALL_BUCKET = 48
 BLOCK_SETS = 512
 #: Lists of sets by rare shingles also part them by size, in steps of this factor.
 SIZE_STEP = 1.05
+#: How rare a shingle is, is told by how often those with the same remainder by this number are used.
+USE_BINS = 1 << 20
 #: Up to this many ids (a few MB) are sent to every task to pick texts; more are joined by a shuffle.
 SENT_IDS = 500_000
 
@@ -122,31 +124,50 @@ def _similar_pairs(pairs: DataFrame, docs: DataFrame, first: DataFrame, percent:
     return checkpointed(_with_both(likely, checkpointed(sets), "shingles").mapInArrow(compare, "a long, b long"))
 
 
+def _uses(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all ``sets`` fall in each of USE_BINS bins: a table of a few MB, whatever their number."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins, n = np.unique(_use_bin(np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.uint64)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(bins), pa.array(n)], ["bin", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    uses = np.zeros(USE_BINS, np.uint32)
+    uses[found["bin"].to_numpy()] = np.minimum(found["n"].to_numpy(), (1 << 32) - 1)
+    return uses
+
+
+def _use_bin(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(USE_BINS)).astype(np.int64)
+
+
 def _by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """(signature, set_id, label): lists of ``sets`` (set_id, label, shingles) in which any similar ones with different labels meet.
 
-    All sets order their shingles alike, by how many sets have them, and a list
-    holds sets by one of their rarest shingles.  What comes before the first
-    shingle that two sets share limits how similar they can be, and so which sizes
-    a set's partners have: lists are kept by size as well.  Sets that differ too
-    much from the many copies of one text thus do not meet these.
+    All sets order their shingles alike, by how often those of the same bin are
+    used, and a list holds sets by one of their rarest shingles.  What comes before
+    the first shingle that two sets share limits how similar they can be, and so
+    which sizes a set's partners have: lists are kept by size as well.  Sets that
+    differ too much from the many copies of one text thus do not meet these.
     """
+    uses = _uses(sets)
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.array([len(s.as_buffer()) // 8 for s in batch["shingles"]], np.int64)
-            values = np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["set_id"].to_numpy(), sizes)), pa.array(values)], ["set_id", "shingle"])
-
-    each = sets.select("set_id", "shingles").mapInArrow(single, "set_id long, shingle long")
-    known = each.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
-    common = each.join(known, "shingle").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("common"))
-    size, share = F.length("shingles") / 8, percent / 100
-    # Shingles that no other set has come first.  Of the larger of two similar sets, one of the first ``reach`` is shared.
-    sized = (sets.join(common, "set_id").select("set_id", "label", "common", size.alias("own_size"), (size - F.size("common")).alias("alone"))
-             .withColumn("reach", F.col("own_size") - F.ceil(F.col("own_size") * share - 1e-6) + 1 - F.col("alone")).where("reach > 0"))
-    entries = (sized.select("set_id", "label", "own_size", "alone", F.posexplode(F.slice("common", 1, F.col("reach").cast("int"))).alias("at", "next"))
-               .select("set_id", "label", "own_size", (F.col("alone") + F.col("at")).alias("before"), F.col("next.shingle").alias("signature")))
+            for set_id, label, data in zip(*(batch[c].to_pylist() for c in ("set_id", "label", "shingles"))):
+                shingles = np.frombuffer(data, np.uint64)
+                n, met = len(shingles), uses[_use_bin(shingles)]
+                # Of either of two similar sets, one of the first shingles is shared; one alone in its bin is not.
+                first = np.lexsort((shingles, met))[:n + 1 + -n * percent // 100]
+                before = np.flatnonzero(met[first] > 1)
+                same = lambda value: pa.array(np.full(len(before), value, np.int64))
+                yield pa.RecordBatch.from_arrays([same(set_id), same(label), same(n), pa.array(before), pa.array(shingles[first[before]].view(np.int64))],
+                                                 ["set_id", "label", "own_size", "before", "signature"])
+
+    share = percent / 100
+    entries = sets.select("set_id", "label", "shingles").mapInArrow(
+        rarest, "set_id long, label long, own_size long, before long, signature long")
     entries = checkpointed(_still_apart(entries).drop("main", "others"))
     band = lambda n: F.floor(F.log(F.greatest(F.lit(1.0), n)) / log(SIZE_STEP)).cast("int")
     n, before = F.col("own_size"), F.col("before")

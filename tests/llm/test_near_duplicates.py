@@ -7,7 +7,7 @@ import pytest
 
 from corpus_pipeline import drop_near_duplicates
 from herdbook.llm import near_duplicates
-from herdbook.llm.near_duplicates import _by_rare_shingles, _rows_to_compare, _still_apart, near_duplicate_groups
+from herdbook.llm.near_duplicates import _by_rare_shingles, _rows_to_compare, _still_apart, _uses, near_duplicate_groups
 from herdbook.llm.shingles import shingle_set, signatures, similar
 
 
@@ -111,6 +111,14 @@ def test_lists_of_rare_shingles_miss_no_link(spark):
     assert len(links) > 1_000 and all(held[a] & held[b] for a, b in links)
 
 
+def test_uses_count_the_shingles_of_all_tasks(spark):
+    rows = near_copies(200)
+    uses = _uses(spark.createDataFrame(rows, "set_id long, label long, shingles binary").repartition(5))
+    values = np.concatenate([np.frombuffer(s, np.uint64) for _, _, s in rows])
+    expected = np.bincount((values % np.uint64(near_duplicates.USE_BINS)).astype(np.int64), minlength=near_duplicates.USE_BINS)
+    assert (uses == expected).all()
+
+
 def test_repeated_rows_nulls_and_other_columns(spark):
     rows = [(4, "one two three four five six", "x"), (4, "one two three four five six", "x"), (2, "one two three four five six", None),
             (None, None, "y"), (9, None, "z")]
