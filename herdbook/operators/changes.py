@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.joins import KEY_ROWS, broadcast_if_small
-from herdbook.functions.ordering import assign_keys
+from herdbook.functions.ordering import assign_keys, assign_pair_keys
 from herdbook.functions.text import is_empty, iso_day
 from herdbook.operators import validation as V
 from herdbook.operators.feed import current_feed_lots
@@ -242,11 +242,11 @@ def allocate_feed(t: Ranch) -> Changes:
                   F.col("reject_reason"), F.when(F.col("n") == 0, F.lit("no_available_animals")))))
     events = judged.filter(F.col("reject_reason").isNull()).select("seq", "fed_on", "lot_id", "quantity_kg", "price",
                                                                      "n")
-    shares = herd.crossJoin(broadcast_if_small(events)).select(
-        "seq", "animal_id", "fed_on", "lot_id", (F.col("quantity_kg") / F.col("n")).alias("quantity_kg"),
+    largest = t.feedings.agg(F.coalesce(F.max("feeding_id"), F.lit(0))).scalar()
+    keyed = assign_pair_keys(events, herd, "animal_id", "feeding_id", largest).select(
+        "feeding_id", "seq", "animal_id", "fed_on", "lot_id", (F.col("quantity_kg") / F.col("n")).alias("quantity_kg"),
         (F.col("price") * F.col("quantity_kg") / F.col("n")).alias("cost"))
-    keyed = _with_new_keys(shares, ["seq", "animal_id"], "feeding_id", t.feedings, "feeding_id")
-    return Changes(shares, _rejects(judged),
+    return Changes(keyed.drop("feeding_id"), _rejects(judged),
                    appended={"feedings": _cast_like(keyed, "feedings")})
 
 

@@ -26,9 +26,12 @@ from herdbook.schema import PRIMARY_KEYS, SCHEMAS, TABLES
 from herdbook.sources.tables import Ranch
 
 
-def form_posts_apply(t: Ranch) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Apply every post of ``t.form_posts``; returns the new tables and one verdict per seq."""
-    applied = apply_log(t)
+def form_posts_apply(t: Ranch, collapse: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Apply every post of ``t.form_posts``; returns the new tables and one verdict per seq.
+
+    With ``collapse`` repeated rows of the stored feedings are kept once.
+    """
+    applied = apply_log(t, collapse)
     posts = V.all_posts(t).select("seq", "form")
     return applied.tables, posts.join(applied.verdicts.select("seq", "reject_reason"), "seq", "left")
 

@@ -327,11 +327,12 @@ def form_posts_stream_apply(spark: SparkSession, source: DataFrame, root: str, c
                 else Ranch.open(spark, root))
         fresh = checkpointed(batch.dropDuplicates(["seq"]).join(log.select("seq"), "seq", "left_anti"))
         snapshot = f"{home}/snapshots/batch={batch_id}"
-        tables, verdicts = form_posts_apply(base.with_tables(form_posts=fresh))
+        tables, verdicts = form_posts_apply(base.with_tables(form_posts=fresh), collapse=not last)
         # The stored posts may hold the arriving ones already.
         tables["form_posts"] = base.form_posts.unionByName(fresh.select(*base.form_posts.columns)).dropDuplicates(["seq"])
         for name, df in tables.items():
-            (df if last else df.distinct()).write.mode("overwrite").parquet(f"{snapshot}/{name}")
+            # The feedings are distinct already: new shares may be many times the stored ones and are not compared.
+            (df if last or name == "feedings" else df.distinct()).write.mode("overwrite").parquet(f"{snapshot}/{name}")
         (verdicts.withColumn("snapshot", F.lit(snapshot)).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .select(*APPLIED_SCHEMA.fieldNames())
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from herdbook.functions.costs import distinct_shares
-from herdbook.functions.ordering import number_rows
+from herdbook.functions.ordering import assign_pair_keys, number_rows
 from herdbook.functions.text import dose_amount, is_alphabetic, is_blank, is_measure, iso_day, plain_decimal
 from herdbook.plans.ingest import clustered
 from tests.builders import D, ranch
@@ -27,6 +27,23 @@ def _shuffles(df) -> int:
     return plan.split("Initial Plan")[0].count(" Exchange ")
 
 
+def test_pairs_are_keyed_in_order_without_a_shuffle(spark):
+    events = spark.createDataFrame([(7, "b"), (None, "a"), (9, "c")], "seq long, what string")
+    herd = spark.range(300).select((F.col("id") * 7 % 300).alias("k"), (F.col("id") % 9).alias("since")).repartition(5)
+    some = F.col("seq").isNull() | (F.col("since") < F.col("seq"))
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        pairs = assign_pair_keys(events, herd, "k", "key", 100, some)
+        assert _shuffles(pairs) == 0
+        got = sorted((r.key, r.what, r.k) for r in pairs.collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    since = {i * 7 % 300: i % 9 for i in range(300)}
+    known = [(what, k) for what, upto in (("a", 9), ("b", 7), ("c", 9)) for k in range(300) if since[k] < upto]
+    assert got == [(key, *pair) for key, pair in enumerate(known, 101)]
+
+
 # Made-up shares of 20 animals: every one delivered twice, in different partitions.
 def _shares(spark):
     rows = [(k, float(k % 7), 1.0, D(f"2024-01-{1 + k % 9:02}"), 1 + k % 2, k % 20) for k in range(500)]
